@@ -135,7 +135,9 @@ def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType) -> tu
            .csv(path))
     ok = F.col(CORRUPT).isNull()
     accepted = raw.where(ok).select(*schema.fieldNames())
-    rejected = raw.where(~ok).select(F.col(CORRUPT).alias("line"),
+    # The parsed fields stay next to the raw line: Spark refuses a CSV query
+    # that reads nothing but the corrupt-record column.
+    rejected = raw.where(~ok).select(F.col(CORRUPT).alias("line"), *schema.fieldNames(),
                                      F.lit("malformed row").alias("reason"))
     return accepted, rejected
 

@@ -32,3 +32,28 @@ def load_sql(name: str, **params) -> str:
     """Read churnlens/plans/sql/<name>.sql and fill its {placeholders}."""
     text = resources.files("churnlens.plans").joinpath("sql", f"{name}.sql").read_text()
     return text.format(**params) if params else text
+
+
+def panel_sql(start=PANEL_START, end=PANEL_END) -> str:
+    """Check SQL of the labelled panel (first-of-month dates only)."""
+    return load_sql("churn_training_table", start=start, end=end)
+
+
+def snapshot_sql(d=REF_DATE) -> str:
+    return load_sql("seller_feature_snapshot", **window_params(d))
+
+
+def sale_lines_sql(d=REF_DATE) -> str:
+    return load_sql("sale_lines", **window_params(d))
+
+
+def active_sellers_sql(d=REF_DATE) -> str:
+    return load_sql("active_sellers_at", **window_params(d))
+
+
+def future_orders_sql(d=REF_DATE) -> str:
+    return load_sql("future_order_counts", **window_params(d))
+
+
+def current_status_sql() -> str:
+    return load_sql("current_order_status")

@@ -26,9 +26,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def training_rows(spark: SparkSession, data_dir: str, start=P.PANEL_START, end=P.PANEL_END) -> DataFrame:
-    """The rows and columns the tree is fitted on, without the null seller."""
-    return tree.training_rows(churn_training_table(spark, data_dir, start, end))
+def training_rows(spark: SparkSession, data_dir: str, start=P.PANEL_START, end=P.PANEL_END,
+                  missing: str = "error") -> DataFrame:
+    """The rows and columns the tree is fitted on, without the null seller.
+
+    By default a known seller with a null feature is an error; the fitting
+    jobs pass missing="sentinel" and let the model encode it.
+    """
+    return tree.training_rows(churn_training_table(spark, data_dir, start, end), missing)
 
 
 def model_path(store: str) -> str:
@@ -45,7 +50,8 @@ class TrainResult:
 
 def train_from_saved_panel(spark: SparkSession, store: str, start, end, file_type: str = "table",
                            max_depth: int = P.TRAIN_DEPTH, max_bins: int = P.MAX_BINS,
-                           seed: int = P.SEED, path: str | None = None) -> TrainResult:
+                           seed: int = P.SEED, path: str | None = None,
+                           missing: str = P.MISSING) -> TrainResult:
     """Read a saved panel (table or CSV), fit the tree, save it and report importances."""
     panel_dates(start, end)
     if file_type == "table":
@@ -56,8 +62,8 @@ def train_from_saved_panel(spark: SparkSession, store: str, start, end, file_typ
         panel, _ = storage.read_panel_csv(spark, source)
     else:
         raise ValueError("file_type must be 'table' or 'csv'")
-    rows = materialize(tree.training_rows(panel))
-    model = tree.fit_tree(rows, max_depth, max_bins, seed)
+    rows = materialize(tree.training_rows(panel, missing))
+    model = tree.fit_tree(rows, max_depth, max_bins, seed, missing)
     path = path or model_path(store)
     tree.save_model(model, path)
     return TrainResult(model, tree.feature_importances(spark, model), path, source)
@@ -102,9 +108,9 @@ def score_history(spark: SparkSession, data_dir: str, dates=None,
     return scored.select("ref_date", "seller_id", "churn_prob", LABEL)
 
 
-def _fitted(spark, data_dir, start, end, max_depth):
-    rows = materialize(training_rows(spark, data_dir, start, end))
-    return rows, tree.fit_tree(rows, max_depth, P.MAX_BINS, P.SEED)
+def _fitted(spark, data_dir, start, end, max_depth, missing=P.MISSING):
+    rows = materialize(training_rows(spark, data_dir, start, end, missing))
+    return rows, tree.fit_tree(rows, max_depth, P.MAX_BINS, P.SEED, missing)
 
 
 def predict_churn_class(spark: SparkSession, data_dir: str, start=P.PANEL_START, end=P.PANEL_END,
@@ -126,12 +132,13 @@ def leaf_churn_shares(spark: SparkSession, data_dir: str, start=P.PANEL_START, e
 def best_first_split(spark: SparkSession, data_dir: str, start=P.PANEL_START,
                      end=P.PANEL_END) -> DataFrame:
     """The exact best root split over all thresholds of all ten features."""
-    return splits.best_first_split(training_rows(spark, data_dir, start, end))
+    return splits.best_first_split(training_rows(spark, data_dir, start, end, P.MISSING)
+                                   .fillna(tree.MISSING_VALUE, subset=FEATURES))
 
 
 def score_metrics(spark: SparkSession, data_dir: str, start=P.PANEL_START, end=P.PANEL_END) -> DataFrame:
     """Exact accuracy and AUC of a stand-in score, 1 - active_month_ratio * 6 / 7, against churn."""
-    rows = training_rows(spark, data_dir, start, end)
+    rows = training_rows(spark, data_dir, start, end, P.MISSING)
     stand_in = F.lit(1.0) - F.col("active_month_ratio") * F.lit(6.0) / F.lit(7.0)
     return metrics.score_metrics(rows.select(stand_in.alias("churn_prob"), LABEL))
 
@@ -141,10 +148,10 @@ def tree_depth_sweep(spark: SparkSession, data_dir: str, start=P.PANEL_START, en
     """In-sample accuracy, AUC and leaf count of trees of several depths on one panel."""
     if not depths:
         raise ValueError("at least one depth is required")
-    rows = materialize(training_rows(spark, data_dir, start, end))
+    rows = materialize(training_rows(spark, data_dir, start, end, P.MISSING))
     results = []
     for depth in depths:
-        model = tree.fit_tree(rows, int(depth), P.MAX_BINS, P.SEED)
+        model = tree.fit_tree(rows, int(depth), P.MAX_BINS, P.SEED, P.MISSING)
         m = metrics.score_metrics(tree.predict(model, rows))
         results.append(m.select(F.lit(int(depth)).cast("int").alias("max_depth"), "accuracy", "auc",
                                 F.lit(tree.leaf_count(model)).cast("long").alias("leaves")))
@@ -162,8 +169,8 @@ def evaluate_churn_model(spark: SparkSession, data_dir: str, dates=None,
     """Base churn rate over all panel rows, and in-sample accuracy, AUC and importances of a tree."""
     dates = dates or monthly_calendar(P.PANEL_START, P.PANEL_END)
     panel = materialize(features.seller_panel(spark, load_shop_tables(spark, data_dir), dates))
-    rows = materialize(tree.training_rows(panel))
-    model = tree.fit_tree(rows, max_depth, P.MAX_BINS, P.SEED)
+    rows = materialize(tree.training_rows(panel, P.MISSING))
+    model = tree.fit_tree(rows, max_depth, P.MAX_BINS, P.SEED, P.MISSING)
     fitted = metrics.score_metrics(tree.predict(model, rows)).withColumn("_k", F.lit(0))
     rate = summary.churn_rate(panel).withColumn("_k", F.lit(0))
     joined = rate.join(fitted, "_k").select("churn_rate", "accuracy", "auc")

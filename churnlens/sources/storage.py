@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from churnlens.functions.dates import parse_date
 from churnlens.schema import PANEL, PANEL_COLUMNS, SCORES, SNAPSHOT, SNAPSHOT_COLUMNS
-from churnlens.session import store_root
+from churnlens.session import ensure_checkpoint_dir, store_root
 
 STAGES = ("train", "predict")
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -133,12 +133,15 @@ def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType) -> tu
            .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
            .option("dateFormat", "yyyy-MM-dd")
            .csv(path))
+    # Spark refuses a plan over raw CSV that needs only the corrupt-record
+    # column (a count of rejected rows, say), so the parsed rows are
+    # checkpointed to the shared folder once and both sides read that copy.
+    ensure_checkpoint_dir(spark)
+    parsed = raw.checkpoint(eager=True)
     ok = F.col(CORRUPT).isNull()
-    accepted = raw.where(ok).select(*schema.fieldNames())
-    # The parsed fields stay next to the raw line: Spark refuses a CSV query
-    # that reads nothing but the corrupt-record column.
-    rejected = raw.where(~ok).select(F.col(CORRUPT).alias("line"), *schema.fieldNames(),
-                                     F.lit("malformed row").alias("reason"))
+    accepted = parsed.where(ok).select(*schema.fieldNames())
+    rejected = parsed.where(~ok).select(F.col(CORRUPT).alias("line"), *schema.fieldNames(),
+                                        F.lit("malformed row").alias("reason"))
     return accepted, rejected
 
 

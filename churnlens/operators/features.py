@@ -5,12 +5,24 @@ orders with the chosen status purchased in [d - L months, d) and keeps the
 sellers whose last such sale is on or after d - A months. The label counts
 the seller's distinct orders of any status purchased in [d, d + H months).
 
-All dates share one plan: orders are joined to their lines once, each line is
-repeated into every window that holds it (a broadcast calendar join), and a
-single aggregation keyed by (ref_date, seller_id) produces every column.
-Partial aggregation runs before the shuffle, and the distinct counts are
-expanded by value first, so a seller holding a large share of all lines is
-spread over many tasks instead of landing in one.
+All dates share one plan, built so that the volume fanned out to the windows
+is small:
+
+1. Orders are joined to their lines once (lines repeat per lookup row through
+   weights, see operators.sales).
+2. Lines collapse to one row per (order, seller), carrying the set of the
+   order's products (bounded by the order's lines). The join already
+   partitions the lines by order, so this needs no shuffle.
+3. Those rows collapse to one summary per (seller, interval), where intervals
+   are the pieces the window bounds cut the time line into. Orders never span
+   two intervals, so distinct order counts become plain counts. Partial
+   aggregation before the shuffle keeps a seller with a large share of all
+   sales to one row per task.
+   Distinct products, which do repeat across intervals, ride along in the
+   same grouping as (seller, interval, product) rows.
+4. Each window adds up the summaries of the intervals it covers and counts
+   the distinct products among them (a broadcast join with the window map and
+   one aggregation whose distinct count is expanded by product first).
 """
 
 from __future__ import annotations
@@ -19,36 +31,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions.dates import distinct_dates, month_index, parse_date, shift_months
-from churnlens.operators.sales import (
-    order_lines,
-    purchased_between,
-    weighted_lines,
-)
-from churnlens.operators.windows import FEATURE, LABEL, assign_windows, window_span, window_table
+from churnlens.operators.sales import order_lines, purchased_between, weighted_lines
+from churnlens.operators.windows import FEATURE, LABEL, interval_tables, window_span
 from churnlens.schema import PANEL_COLUMNS, SNAPSHOT_COLUMNS
 from churnlens.sources.tables import ShopTables
 
 MONTH_OF_YEAR = "month_of_year"
 YEAR_MONTH = "year_month"
+MONTH_RULES = (MONTH_OF_YEAR, YEAR_MONTH)
 
 
-def _distinct_months(ts, is_feature, rule: str, lookback: int):
-    """Exact distinct-month count without a distinct aggregate.
-
-    Month numbers (or month offsets inside the window) become bits of a long,
-    OR-ed together and counted. Year-month offsets only fit for windows up to
-    62 months; longer windows fall back to a distinct count.
-    """
-    if rule == MONTH_OF_YEAR:
-        bit = F.month(ts)
-    elif rule == YEAR_MONTH:
-        if lookback > 62:
-            return F.count_distinct(F.when(is_feature, month_index(ts)))
-        bit = month_index(ts) - month_index(shift_months(F.col("ref_date"), -lookback))
-    else:
-        raise ValueError(f"unknown month rule {rule!r}")
-    mask = F.bit_or(F.when(is_feature, F.call_function("shiftleft", F.lit(1).cast("long"), bit)))
-    return F.coalesce(F.bit_count(mask), F.lit(0)).cast("long")
+def _month_bit(ts):
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.month(ts))
 
 
 def seller_panel(spark: SparkSession, tables: ShopTables, dates, lookback: int = 6,
@@ -62,61 +56,107 @@ def seller_panel(spark: SparkSession, tables: ShopTables, dates, lookback: int =
     """
     if activity < 0 or activity > lookback:
         raise ValueError("the activity window must lie inside the look-back")
+    if month_rule not in MONTH_RULES:
+        raise ValueError(f"month_rule must be one of {MONTH_RULES}")
     dates = distinct_dates(dates)
     lo, hi = window_span(dates, lookback, horizon)
+    day_map, window_map = interval_tables(spark, dates, lookback, horizon)
+
     orders = purchased_between(tables.orders, lo, hi)
     if horizon is None:
         orders = orders.where(F.col("status") == F.lit(status))
-    orders = orders.select("order_id", "status", "purchased_at")
+    orders = orders.select("order_id", (F.col("status") == F.lit(status)).alias("_sold"), "purchased_at")
     items = tables.items.select("order_id", "seller_id", "product_id", "price", "freight")
     lines = weighted_lines(order_lines(orders, items), tables)
-    windows = window_table(spark, dates, lookback, horizon)
-    tagged = assign_windows(lines, windows)
-    is_feature = (F.col("_role") == F.lit(FEATURE)) & (F.col("status") == F.lit(status))
-    tagged = tagged.where(is_feature | (F.col("_role") == F.lit(LABEL)))
+    lines = lines.join(F.broadcast(day_map), F.to_date("purchased_at") == F.col("_day")).drop("_day")
 
     w = F.col("_w")
+    per_order = lines.groupBy("order_id", "seller_id", "_k").agg(
+        F.max("_sold").alias("_sold"),
+        F.max("purchased_at").alias("_ts"),
+        F.sum(F.col("price") * w).alias("_revenue"),
+        F.sum(F.col("freight") * w).alias("_freight"),
+        F.sum(F.when(F.col("product_id").isNotNull(), w)).alias("_items"),
+        F.collect_set("product_id").alias("_products"))
+
+    # Each (order, seller) row becomes one row of kind 0 carrying its sums, plus,
+    # for sold orders, one row of kind 1 per product (and of kind 2 for its
+    # month under the year-month rule). A single grouping by (seller,
+    # interval, kind, value) then yields the interval sums and the distinct
+    # products and months of the interval together.
+    sold = F.col("_sold")
+    tags = [F.array(F.struct(F.lit(0).alias("kind"), F.lit(None).cast("long").alias("value")))]
+    tags.append(F.when(sold, F.transform("_products", lambda p: F.struct(F.lit(1).alias("kind"),
+                                                                      p.alias("value"))))
+                .otherwise(F.array().cast("array<struct<kind:int,value:bigint>>")))
+    if month_rule == YEAR_MONTH:
+        tags.append(F.when(sold, F.array(F.struct(F.lit(2).alias("kind"),
+                                                  month_index("_ts").cast("long").alias("value"))))
+                    .otherwise(F.array().cast("array<struct<kind:int,value:bigint>>")))
+    tagged = per_order.select("*", F.explode(F.concat(*tags)).alias("_tag")).select(
+        "*", F.col("_tag.kind").alias("_kind"), F.col("_tag.value").alias("_value"))
+    carrier = F.col("_kind") == 0
+    on_sold = carrier & sold
+    per_interval = tagged.groupBy("seller_id", "_k", "_kind", "_value").agg(
+        F.max(F.when(on_sold, F.col("_ts"))).alias("_last"),
+        F.sum(F.when(on_sold, F.col("_revenue"))).alias("_revenue"),
+        F.sum(F.when(on_sold, F.col("_freight"))).alias("_freight"),
+        F.sum(F.when(on_sold, F.col("_items"))).alias("_items"),
+        F.count(F.when(on_sold, F.lit(1))).alias("_orders"),
+        F.count(F.when(carrier, F.lit(1))).alias("_any_orders"),
+        F.bit_or(F.when(on_sold, _month_bit(F.col("_ts")))).alias("_months"))
+
+    is_feature = F.col("_role") == F.lit(FEATURE)
     aggs = [
-        F.max(F.when(is_feature, F.col("purchased_at"))).alias("last_sale_at"),
-        F.sum(F.when(is_feature, F.col("price") * w)).alias("_revenue"),
-        F.count_distinct(F.when(is_feature, F.col("order_id"))).alias("order_count"),
-        F.sum(F.when(is_feature & F.col("product_id").isNotNull(), w)).alias("_items"),
-        F.count_distinct(F.when(is_feature, F.col("product_id"))).alias("product_count"),
-        F.sum(F.when(is_feature, F.col("freight") * w)).alias("_freight"),
-        _distinct_months(F.col("purchased_at"), is_feature, month_rule, lookback).alias("_months"),
+        F.max(F.when(is_feature, F.col("_last"))).alias("last_sale_at"),
+        F.sum(F.when(is_feature, F.col("_revenue"))).alias("_revenue"),
+        F.sum(F.when(is_feature, F.col("_orders"))).alias("order_count"),
+        F.sum(F.when(is_feature, F.col("_items"))).alias("_items"),
+        F.sum(F.when(is_feature, F.col("_freight"))).alias("_freight"),
+        F.bit_or(F.when(is_feature, F.col("_months"))).alias("_months"),
+        F.count_distinct(F.when(is_feature & (F.col("_kind") == 1), F.col("_value"))).alias("product_count"),
     ]
+    if month_rule == YEAR_MONTH:
+        aggs.append(F.count_distinct(F.when(is_feature & (F.col("_kind") == 2), F.col("_value"))).alias("_ym"))
     if horizon:
-        is_label = F.col("_role") == F.lit(LABEL)
-        aggs.append(F.count_distinct(F.when(is_label, F.col("order_id"))).alias("_future"))
-    grouped = tagged.groupBy("ref_date", "seller_id").agg(*aggs)
-
+        aggs.append(F.sum(F.when(F.col("_role") == F.lit(LABEL), F.col("_any_orders"))).alias("_future"))
+    joined = per_interval.join(F.broadcast(window_map), "_k").groupBy("ref_date", "seller_id").agg(*aggs)
     active_from = shift_months(F.col("ref_date"), -activity).cast("timestamp_ntz")
-    grouped = grouped.where(F.col("last_sale_at") >= active_from)
+    joined = joined.where(F.col("last_sale_at") >= active_from)
+    if month_rule == YEAR_MONTH:
+        months_n = F.coalesce(F.col("_ym"), F.lit(0))
+    else:
+        months_n = F.coalesce(F.bit_count(F.col("_months")), F.lit(0))
 
-    grouped = grouped.withColumn("_items", F.coalesce(F.col("_items"), F.lit(0)).cast("long"))
+    joined = joined.withColumns({
+        "order_count": F.col("order_count").cast("long"),
+        "_items": F.coalesce(F.col("_items"), F.lit(0)).cast("long"),
+    })
     orders_n = F.col("order_count")
+    products_n = F.coalesce(F.col("product_count"), F.lit(0)).cast("long")
+    items_n = F.col("_items")
     revenue = F.col("_revenue").cast("double")
     freight = F.col("_freight").cast("double")
-    items_n = F.col("_items")
-    out = grouped.select(
+    out = joined.select(
         "ref_date",
         "seller_id",
         "last_sale_at",
         revenue.alias("revenue"),
         orders_n,
         items_n.alias("item_count"),
-        "product_count",
+        products_n.alias("product_count"),
         freight.alias("freight"),
         F.try_divide(revenue, orders_n).alias("revenue_per_order"),
         F.when(orders_n > 0, F.expr("_items div order_count")).alias("items_per_order"),
-        F.try_divide(freight, F.col("product_count")).alias("freight_per_product"),
+        F.try_divide(freight, products_n).alias("freight_per_product"),
         F.try_divide(freight, orders_n).alias("freight_per_order"),
-        (F.col("_months").cast("double") / F.lit(float(lookback))).alias("active_month_ratio"),
+        (months_n.cast("double") / F.lit(float(lookback))).alias("active_month_ratio"),
         *([F.col("_future")] if horizon else []),
     )
     if not horizon:
         return out.select("ref_date", *SNAPSHOT_COLUMNS)
-    future = F.when(F.col("seller_id").isNull(), F.lit(0).cast("long")).otherwise(F.col("_future"))
+    future = F.when(F.col("seller_id").isNull(), F.lit(0)).otherwise(
+        F.coalesce(F.col("_future"), F.lit(0))).cast("long")
     return out.withColumn("future_orders", future).withColumn(
         "churned", F.when(F.col("future_orders") == 0, 1).otherwise(0).cast("int")
     ).select(*PANEL_COLUMNS)

@@ -49,21 +49,27 @@ def sale_lines(tables: ShopTables, d, lookback: int = 6, status: str = "delivere
     return lines.select(*SALE_LINE_COLUMNS)
 
 
-def lookup_copies(tables: ShopTables) -> tuple[DataFrame, DataFrame]:
-    """Rows per seller_id in sellers and per product_id in products.
-
-    A line joined to the lookups repeats once per matching row, so sums over
-    the joined lines equal sums weighted by these counts. Joining the counts
-    (one row per key) keeps the line count fixed and the joins many-to-one.
+def repeated_keys(tables: ShopTables) -> tuple[DataFrame, DataFrame]:
+    """Seller and product ids on more than one lookup row, with their row counts.
+
+    A line joined to the lookups repeats once per matching row, so a sum over
+    the joined lines equals a sum weighted by these counts, and keys with one
+    row (or none) leave a line as it is. Only repeated keys therefore need to
+    meet the lines: reload copies are rare and product ids are unique, so the
+    two tables stay small. They are joined without a hint; adaptive execution
+    measures them at run time and broadcasts them when small, and falls back to
+    a sort-merge join (with skew splitting) when they are not.
     """
-    sellers = tables.sellers.groupBy("seller_id").agg(F.count(F.lit(1)).alias("_seller_copies"))
-    products = tables.products.groupBy("product_id").agg(F.count(F.lit(1)).alias("_product_copies"))
-    return sellers, products
+    def repeated(df, key, name):
+        return (df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+                .where(F.col(name) > 1))
+    return (repeated(tables.sellers, "seller_id", "_seller_copies"),
+            repeated(tables.products, "product_id", "_product_copies"))
 
 
 def weighted_lines(lines: DataFrame, tables: ShopTables) -> DataFrame:
     """Add _w, the number of times each line repeats through the two lookups."""
-    sellers, products = lookup_copies(tables)
+    sellers, products = repeated_keys(tables)
     out = lines.join(sellers, "seller_id", "left").join(products, "product_id", "left")
     weight = F.coalesce(F.col("_seller_copies"), F.lit(1)) * F.coalesce(F.col("_product_copies"), F.lit(1))
     return out.withColumn("_w", weight).drop("_seller_copies", "_product_copies")

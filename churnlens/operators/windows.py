@@ -1,90 +1,74 @@
-"""Reference-date windows and the calendar range join.
-
-A panel asks, for every reference date d, which sales fall in the look-back
-window [d - L months, d) and which orders fall in the label window
-[d, d + H months). Instead of one scan per date, the windows of all dates are
-laid out as a small table with one row per (date, role, calendar month it
-touches). Each sale then equi-joins on its calendar month and keeps the rows
-whose window really holds it. The window table has at most
-dates x (months + 2) x 2 rows, a bound known before the job runs, so it is
-broadcast and the join never shuffles the sales.
+"""Reference-date windows cut into elementary intervals.
+
+A panel asks, for every reference date d, about sales in the look-back window
+[d - L months, d) and orders in the label window [d, d + H months). All window
+bounds together cut the time line into elementary intervals: consecutive
+bounds delimit one interval, and every window is an exact union of intervals.
+Sales are summarised once per (seller, interval); a window then adds up the
+few interval summaries it covers instead of re-reading every sale it holds.
+
+Both lookup tables are computed from the parameters alone: the day map has
+one row per calendar day between the first and last bound, and the window map
+one row per (date, role, interval inside the window). Their sizes are known
+before the job runs, so they are broadcast.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from bisect import bisect_left
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from churnlens.functions.dates import (
-    distinct_dates,
-    month_index,
-    shift_months,
-    shift_months_value,
-)
+from churnlens.functions.dates import distinct_dates, shift_months_value
 
 FEATURE = "feature"
 LABEL = "label"
 
-# Window tables above this many rows are not broadcast; calendars of
-# realistic length stay far below it.
-MAX_BROADCAST_WINDOW_ROWS = 1_000_000
+# Lookup tables above this many rows are refused rather than broadcast.
+MAX_LOOKUP_ROWS = 2_000_000
 
 
-def calendar_frame(spark: SparkSession, dates) -> DataFrame:
-    """One row per distinct reference date (column ref_date)."""
-    return spark.createDataFrame([(d,) for d in distinct_dates(dates)], "ref_date date")
+def window_bounds(d: date, lookback: int, horizon: int | None) -> dict:
+    """The half-open windows around reference date d, by role."""
+    bounds = {FEATURE: (shift_months_value(d, -lookback), d)}
+    if horizon:
+        bounds[LABEL] = (d, shift_months_value(d, horizon))
+    return bounds
 
 
 def window_span(dates, lookback: int, horizon: int | None) -> tuple[date, date]:
     """Smallest start and largest end over all windows, for a literal scan filter."""
-    dates = distinct_dates(dates)
-    lo = min(shift_months_value(d, -lookback) for d in dates)
-    hi = max(shift_months_value(d, horizon) if horizon else d for d in dates)
-    return lo, hi
+    windows = [w for d in distinct_dates(dates) for w in window_bounds(d, lookback, horizon).values()]
+    return min(lo for lo, _ in windows), max(hi for _, hi in windows)
 
 
-def window_table(spark: SparkSession, dates, lookback: int = 6,
-                 horizon: int | None = None) -> DataFrame:
-    """Windows per reference date, exploded over the calendar months they touch.
+def interval_tables(spark: SparkSession, dates, lookback: int = 6,
+                    horizon: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """(day map, window map) for the windows of `dates`.
 
-    Columns: ref_date, _role ('feature' or 'label'), _lo, _hi (timestamp_ntz,
-    half-open) and _bucket (month index).
+    day map: _day (date) -> _k, the interval holding that day.
+    window map: ref_date, _role, _k for every interval inside a window.
     """
     if lookback < 1:
         raise ValueError("the look-back must be at least one month")
     if horizon is not None and horizon < 1:
         raise ValueError("the label horizon must be at least one month")
     dates = distinct_dates(dates)
-    per_date = (lookback + 2) + ((horizon + 2) if horizon else 0)
-    if len(dates) * per_date > MAX_BROADCAST_WINDOW_ROWS:
-        raise ValueError(f"{len(dates)} reference dates is more than one run should stack")
-    cal = calendar_frame(spark, dates)
-    ref = F.col("ref_date")
-    roles = [cal.select(ref, F.lit(FEATURE).alias("_role"),
-                        shift_months(ref, -lookback).alias("_lo_d"), ref.alias("_hi_d"))]
-    if horizon:
-        roles.append(cal.select(ref, F.lit(LABEL).alias("_role"), ref.alias("_lo_d"),
-                                shift_months(ref, horizon).alias("_hi_d")))
-    windows = roles[0]
-    for extra in roles[1:]:
-        windows = windows.unionByName(extra)
-    return windows.select(
-        "ref_date",
-        "_role",
-        F.col("_lo_d").cast("timestamp_ntz").alias("_lo"),
-        F.col("_hi_d").cast("timestamp_ntz").alias("_hi"),
-        F.explode(F.sequence(month_index("_lo_d"), month_index(F.date_sub("_hi_d", 1)))).alias("_bucket"),
-    )
-
-
-def assign_windows(rows: DataFrame, windows: DataFrame, ts_col: str = "purchased_at") -> DataFrame:
-    """Repeat each row once per window holding its timestamp (the calendar range join).
-
-    Rows gain ref_date and _role. The equi-join on the month bucket is a
-    broadcast hash join; the range test then keeps exact half-open windows.
-    """
-    ts = F.col(ts_col)
-    joined = rows.withColumn("_bucket", month_index(ts)).join(F.broadcast(windows), "_bucket")
-    return joined.where((ts >= F.col("_lo")) & (ts < F.col("_hi"))).drop("_bucket", "_lo", "_hi")
+    windows = [(d, role, lo, hi) for d in dates
+               for role, (lo, hi) in window_bounds(d, lookback, horizon).items()]
+    cuts = sorted({b for _, _, lo, hi in windows for b in (lo, hi)})
+    span_days = (cuts[-1] - cuts[0]).days
+    window_rows = [(d, role, k) for d, role, lo, hi in windows
+                   for k in range(bisect_left(cuts, lo), bisect_left(cuts, hi))]
+    if span_days > MAX_LOOKUP_ROWS or len(window_rows) > MAX_LOOKUP_ROWS:
+        raise ValueError("too many reference dates or too long a span for one run; split the calendar")
+    day_rows = []
+    for k in range(len(cuts) - 1):
+        day = cuts[k]
+        while day < cuts[k + 1]:
+            day_rows.append((day, k))
+            day += timedelta(days=1)
+    day_map = spark.createDataFrame(day_rows, "_day date, _k int")
+    window_map = spark.createDataFrame(window_rows, "ref_date date, _role string, _k int")
+    return day_map, window_map

@@ -59,3 +59,19 @@ def stack_panels(*panels: DataFrame) -> DataFrame:
     for p in panels[1:]:
         out = out.unionByName(p.select(*PANEL_COLUMNS))
     return out
+
+
+def churn_by_state(panel: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Panel rows, churned rows and churn rate per (ref_date, seller state).
+
+    Sellers are reduced to one state per seller_id first (reload copies are
+    identical), so the lookup never multiplies panel rows; the null seller and
+    sellers missing from the table fall under a null state.
+    """
+    states = sellers.groupBy("seller_id").agg(F.min("state").alias("state"))
+    joined = panel.select("ref_date", "seller_id", "churned").join(states, "seller_id", "left")
+    grouped = joined.groupBy("ref_date", "state").agg(
+        F.count(F.lit(1)).alias("sellers"),
+        F.sum(F.col("churned").cast("long")).alias("churned"))
+    return grouped.select("ref_date", "state", "sellers", "churned",
+                          (F.col("churned") / F.col("sellers")).cast("double").alias("churn_rate"))

@@ -69,4 +69,5 @@ def check_sql() -> dict[str, str]:
         "load_panel_csv": panel_sql,
         "training_rows": P.load_sql("training_rows", panel=panel_sql),
         "score_metrics": P.load_sql("score_metrics", panel=panel_sql),
+        "seller_churn_by_state": P.load_sql("seller_churn_by_state", panel=panel_sql),
     }

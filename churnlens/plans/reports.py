@@ -78,3 +78,10 @@ def data_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_duplicate_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.seller_duplicate_impact(read_table(spark, data_dir, "sellers"))
+
+
+def seller_churn_by_state(spark: SparkSession, data_dir: str, start=P.PANEL_START,
+                          end=P.PANEL_END) -> DataFrame:
+    """Churn rate per seller state and reference date, to see where sellers leave."""
+    panel = churn_training_table(spark, data_dir, start, end)
+    return summary.churn_by_state(panel, read_table(spark, data_dir, "sellers"))

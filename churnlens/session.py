@@ -18,6 +18,11 @@ SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming state (seen event ids, per-order winners) lives in RocksDB off
+    # the JVM heap; a stream's checkpoint records its provider, so restarts of
+    # older streams keep theirs.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -42,7 +47,8 @@ def build_session(app: str = "churnlens", master: str | None = None,
 
 def apply_runtime_conf(spark: SparkSession) -> None:
     """Set the SQL settings the jobs rely on in an existing session."""
-    for key in ("spark.sql.session.timeZone", "spark.sql.sources.partitionOverwriteMode"):
+    for key in ("spark.sql.session.timeZone", "spark.sql.sources.partitionOverwriteMode",
+                "spark.sql.streaming.stateStore.providerClass"):
         spark.conf.set(key, SESSION_CONF[key])
 
 

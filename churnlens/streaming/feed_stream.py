@@ -73,9 +73,17 @@ def read_landed(spark: SparkSession, landing: str) -> DataFrame:
     return spark.read.schema(LANDED_EVENTS).parquet(landing)
 
 
-def _upsert_sink(table: KeyedTable):
+# Keyed-table batches compacted into one every this many micro-batches.
+COMPACT_EVERY = 100
+
+
+def _upsert_sink(table: KeyedTable, compact_every: int = COMPACT_EVERY):
+    """foreachBatch sink: micro-batch b upserts keyed batch 2b; every compact_every
+    batches the table is compacted into batch 2b + 1, so replays stay idempotent."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id)
+        table.upsert(batch, 2 * batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            table.compact(batch.sparkSession, 2 * batch_id + 1)
     return write
 
 

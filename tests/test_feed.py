@@ -121,6 +121,24 @@ def test_streams_restart_without_loss_or_double_count(spark, store):
     assert landed.count() == 9 and landed.select("event_id").distinct().count() == 9
 
 
+def test_stream_sink_compaction_keeps_results(spark, store):
+    source = os.path.join(store, "feed")
+    os.makedirs(source)
+    write_files(spark, source, [EVENTS[i:i + 2] for i in range(0, len(EVENTS), 2)])
+    status = KeyedTable(store + "/current", ["order_id"], fs.CURRENT_STATUS)
+    sink = fs._upsert_sink(status, 2)
+    stream = fs.deduplicated_events(fs.read_stream(spark, source, ORDER_UPDATES, 1))
+    current = stream.groupBy("order_id").agg(
+        F.max(F.struct("event_at", "ingested_at", "event_id", "status")).alias("_w"),
+        F.count(F.lit(1)).alias("events")).select(
+        "order_id", F.col("_w.status").alias("status"), F.col("_w.event_at").alias("status_at"), "events")
+    (current.writeStream.outputMode("update").foreachBatch(sink)
+     .option("checkpointLocation", store + "/cp").trigger(availableNow=True).start().awaitTermination())
+    assert status.base_batch(spark) > 0
+    batch = feed.current_order_status(feed_frame(spark))
+    assert sorted(map(tuple, status.read(spark).collect())) == sorted(map(tuple, batch.collect()))
+
+
 def test_windowed_stream_drops_only_late_events(spark, store):
     source = os.path.join(store, "feed")
     os.makedirs(source)

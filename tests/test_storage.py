@@ -112,3 +112,19 @@ def test_keyed_table_upserts(spark, store):
     table.upsert(spark.createDataFrame([(2, "c"), (3, "d")], "k long, v string"), table.next_batch_id(spark))
     table.upsert(spark.createDataFrame([(2, "c"), (3, "d")], "k long, v string"), 1)
     assert sorted(tuple(r) for r in table.read(spark).collect()) == [(1, "a"), (2, "c"), (3, "d")]
+
+
+def test_keyed_table_compaction_keeps_rows_and_prunes_old_batches(spark, store):
+    schema = spark.createDataFrame([], "k long, v string").schema
+    table = KeyedTable(store + "/keyed", ["k"], schema)
+    for i in range(4):
+        rows = spark.createDataFrame([(i, f"v{i}"), (0, f"z{i}")], "k long, v string")
+        table.upsert(rows, table.next_batch_id(spark))
+    before = sorted(tuple(r) for r in table.read(spark).collect())
+    base = table.compact(spark)
+    assert base == 4 and table.base_batch(spark) == 4
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == before
+    table.upsert(spark.createDataFrame([(9, "new"), (1, "changed")], "k long, v string"),
+                 table.next_batch_id(spark))
+    after = dict(tuple(r) for r in table.read(spark).collect())
+    assert after[9] == "new" and after[1] == "changed" and after[0] == "z3" and len(after) == 5

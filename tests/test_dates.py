@@ -44,3 +44,11 @@ def test_reversed_or_missing_range_is_an_error():
         monthly_calendar(None, "2017-01-01")
     with pytest.raises(ValueError):
         monthly_calendar("2017-13-01", "2017-01-01")
+
+
+def test_scan_query_binds_parameters(spark):
+    from churnlens.sources.tables import scan_query
+    spark.createDataFrame([(1, date(2023, 1, 5)), (2, date(2023, 3, 1))], "id long, d date") \
+        .createOrReplaceTempView("scan_query_probe")
+    rows = scan_query(spark, "SELECT id FROM scan_query_probe WHERE d < :cut", cut=date(2023, 2, 1)).collect()
+    assert [r.id for r in rows] == [1]

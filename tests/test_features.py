@@ -128,3 +128,17 @@ def test_sale_lines_flags_and_lookups(spark):
 def test_bad_windows_are_rejected(spark):
     with pytest.raises(ValueError):
         features.seller_panel(spark, edge_tables(spark), [REF], lookback=3, activity=4)
+
+
+def test_panel_keys_are_unique_and_scoring_sees_training_features(spark):
+    import os
+    from tests.conftest import data_root
+    from churnlens.sources.tables import load_shop_tables
+    tables = load_shop_tables(spark, os.path.join(data_root(), "sf0.01"))
+    dates = [date(2023, m, 1) for m in range(1, 10)]
+    panel = features.seller_panel(spark, tables, dates)
+    assert panel.count() == panel.select("ref_date", "seller_id").distinct().count()
+    at = date(2023, 5, 1)
+    from_panel = panel.where(F.col("ref_date") == at).drop("ref_date", "future_orders", "churned")
+    snapshot = features.seller_feature_snapshot(spark, tables, at)
+    assert sorted(map(tuple, from_panel.collect()), key=str) == sorted(map(tuple, snapshot.collect()), key=str)

@@ -70,4 +70,6 @@ def check_sql() -> dict[str, str]:
         "training_rows": P.load_sql("training_rows", panel=panel_sql),
         "score_metrics": P.load_sql("score_metrics", panel=panel_sql),
         "seller_churn_by_state": P.load_sql("seller_churn_by_state", panel=panel_sql),
+        "seller_feature_snapshot_status_as_of": P.load_sql(
+            "seller_feature_snapshot_status_as_of", **P.window_params(P.STATUS_AS_OF_SNAPSHOT)),
     }

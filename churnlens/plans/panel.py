@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.functions.dates import monthly_calendar
-from churnlens.operators import features, labels
+from churnlens.operators import features, feed, labels
 from churnlens.operators.sales import sale_lines as _sale_lines
 from churnlens.plans import params as P
 from churnlens.sources import storage
-from churnlens.sources.tables import load_shop_tables
+from churnlens.sources.tables import ShopTables, load_shop_tables
 
 
 def seller_feature_snapshot(spark: SparkSession, data_dir: str, d=P.REF_DATE) -> DataFrame:
@@ -90,3 +90,19 @@ def seller_active_month_ratio(spark: SparkSession, data_dir: str, d=P.REF_DATE)
 
 def seller_recency_at(spark: SparkSession, data_dir: str, d=P.REF_DATE) -> DataFrame:
     return labels.seller_recency(load_shop_tables(spark, data_dir), d)
+
+
+def seller_feature_snapshot_status_as_of(spark: SparkSession, data_dir: str,
+                                         d=P.STATUS_AS_OF_SNAPSHOT) -> DataFrame:
+    """The feature snapshot at d with each order's status as it stood just before d.
+
+    The plain snapshot reads today's status, so an order delivered after d
+    already counts as delivered in an old snapshot. Here the status comes
+    from the feed (latest event before d, normalised), which removes that
+    look-ahead; choose d at least six months after the feed starts so the
+    whole look-back is covered.
+    """
+    tables = load_shop_tables(spark, data_dir, with_feed=True)
+    orders = feed.orders_with_status_as_of(tables.orders, tables.updates, d)
+    as_of = ShopTables(orders, tables.items, tables.sellers, tables.products)
+    return features.seller_feature_snapshot(spark, as_of, d)

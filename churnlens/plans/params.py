@@ -11,6 +11,8 @@ PANEL_START = "2023-01-01"
 PANEL_END = "2023-09-01"
 SCORE_DATE = "2023-10-01"
 STATUS_AS_OF = "2023-09-01 00:00:00"
+# The status feed starts on 2023-04-01; this date's six-month look-back lies inside it.
+STATUS_AS_OF_SNAPSHOT = "2023-10-01"
 TRAIN_DEPTH = 8
 EVAL_DEPTH = 10
 MAX_BINS = 256

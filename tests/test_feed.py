@@ -149,3 +149,33 @@ def test_windowed_stream_drops_only_late_events(spark, store):
     rows = {(r.day.isoformat(), r.status): r.changes for r in table.read(spark).collect()}
     assert ("2023-04-01", "approved") not in rows
     assert rows[("2023-05-05", "delivered")] == 1
+
+
+def test_status_as_of_removes_look_ahead(spark):
+    from decimal import Decimal
+    from churnlens.operators import features
+    from churnlens.schema import ORDER_ITEMS, PRODUCTS, SELLERS
+    from churnlens.sources.tables import ShopTables
+    # Made-up orders, all stored as delivered today: 1 was delivered before d, 2 only
+    # after d, 3 was delivered before d and canceled after d, 4 has no event before d.
+    orders = spark.createDataFrame([
+        (o, 1, "delivered", t("2023-09-10 10:00:00"), None, None, None, None) for o in (1, 2, 3, 4)
+    ], ORDERS)
+    updates = spark.createDataFrame([
+        (1, 1, "delivered", t("2023-09-20 10:00:00"), t("2023-09-20 10:01:00"), "carrier"),
+        (2, 2, "shipped", t("2023-09-20 10:00:00"), t("2023-09-20 10:01:00"), "carrier"),
+        (3, 2, "delivered", t("2023-10-02 10:00:00"), t("2023-10-02 10:01:00"), "carrier"),
+        (4, 3, "Delivered ", t("2023-09-25 10:00:00"), t("2023-09-25 10:01:00"), "carrier"),
+        (5, 3, "canceled", t("2023-10-05 10:00:00"), t("2023-10-05 10:01:00"), "backoffice"),
+        (6, 4, "delivered", t("2023-10-01 00:00:00"), t("2023-10-01 00:00:01"), "carrier"),
+    ], ORDER_UPDATES)
+    items = spark.createDataFrame([(o, 1, 7, 70, Decimal("10.00"), Decimal("1.00"), t("2023-09-11 00:00:00"))
+                                   for o in (1, 2, 3, 4)], ORDER_ITEMS)
+    sellers = spark.createDataFrame([(7, "01000", "city", "SP", t("2020-01-01 00:00:00"))], SELLERS)
+    products = spark.createDataFrame([(70, "toys", "title", 1, 1, 1, 1, 1)], PRODUCTS)
+    as_of = feed.orders_with_status_as_of(orders, updates, "2023-10-01")
+    assert {r.order_id: r.status for r in as_of.collect()} == {
+        1: "delivered", 2: "shipped", 3: "delivered", 4: "unknown"}
+    tables = ShopTables(as_of, items, sellers, products)
+    row = features.seller_feature_snapshot(spark, tables, "2023-10-01").collect()[0]
+    assert (row.seller_id, row.order_count, row.revenue) == (7, 2, 20.0)

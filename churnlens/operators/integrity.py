@@ -11,35 +11,53 @@ from churnlens.functions.flags import normalized_status
 from churnlens.sources.tables import ShopTables
 
 
-def _check(name: str, counted: DataFrame) -> DataFrame:
-    return counted.agg(F.count(F.lit(1)).alias("defects")).select(
-        F.lit(name).alias("check_name"), "defects")
+def _rows(pairs: DataFrame, names) -> DataFrame:
+    """Turn one row of named counts into (check_name, defects) rows."""
+    stacked = F.explode(F.array(*[F.struct(F.lit(n).alias("check_name"),
+                                           F.coalesce(F.col(n), F.lit(0)).cast("long").alias("defects"))
+                                  for n in names]))
+    return pairs.select(stacked.alias("_c")).select("_c.check_name", "_c.defects")
 
 
 def data_integrity_report(tables: ShopTables) -> DataFrame:
-    """One row per defect check with its count; anti joins find the missing keys."""
+    """One row per defect check with its count.
+
+    Each table is read once per kind of check: order lines are left-joined
+    to the order, seller and product keys and counted in one aggregation,
+    orders are left-joined to the order ids that have lines, and exact line
+    copies come from one grouping over all columns.
+    """
     orders, items, sellers, products = tables.orders, tables.items, tables.sellers, tables.products
-    order_keys = orders.select("order_id")
-    line_orders = items.select("order_id")
-    seller_keys = sellers.select("seller_id").distinct()
-    product_keys = products.select("product_id")
-    repeated_lines = (items.groupBy(*items.columns).agg(F.count(F.lit(1)).alias("_n"))
-                      .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("defects"))
-                      .select(F.lit("repeated_line_rows").alias("check_name"), "defects"))
-    checks = [
-        _check("orders_without_lines", order_keys.join(line_orders, "order_id", "left_anti")),
-        _check("orphan_lines", line_orders.join(order_keys, "order_id", "left_anti")),
-        _check("unknown_seller_lines", items.select("seller_id").join(seller_keys, "seller_id", "left_anti")),
-        _check("unknown_product_lines", items.select("product_id").where(F.col("product_id").isNotNull())
-               .join(product_keys, "product_id", "left_anti")),
-        repeated_lines,
-        _check("repeated_seller_keys", sellers.groupBy("seller_id").agg(F.count(F.lit(1)).alias("_n"))
-               .where(F.col("_n") > 1)),
-        _check("null_product_lines", items.where(F.col("product_id").isNull())),
-        _check("nonstandard_status_orders", orders.where(
-            F.col("status") != normalized_status("status"))),
+    flag = F.lit(True)
+    order_keys = orders.select("order_id").distinct().withColumn("_known_order", flag)
+    seller_keys = sellers.select("seller_id").distinct().withColumn("_known_seller", flag)
+    product_keys = products.select("product_id").distinct().withColumn("_known_product", flag)
+    lines = (items.select("order_id", "seller_id", "product_id")
+             .join(order_keys, "order_id", "left")
+             .join(seller_keys, "seller_id", "left")
+             .join(product_keys, "product_id", "left"))
+    line_counts = lines.agg(
+        F.count(F.when(F.col("_known_order").isNull(), 1)).alias("orphan_lines"),
+        F.count(F.when(F.col("_known_seller").isNull(), 1)).alias("unknown_seller_lines"),
+        F.count(F.when(F.col("product_id").isNotNull() & F.col("_known_product").isNull(), 1))
+        .alias("unknown_product_lines"),
+        F.count(F.when(F.col("product_id").isNull(), 1)).alias("null_product_lines"))
+    copies = (items.groupBy(*items.columns).agg(F.count(F.lit(1)).alias("_n"))
+              .agg(F.sum(F.col("_n") - 1).alias("repeated_line_rows")))
+    with_lines = items.select("order_id").distinct().withColumn("_has_lines", flag)
+    order_counts = orders.select("order_id", "status").join(with_lines, "order_id", "left").agg(
+        F.count(F.when(F.col("_has_lines").isNull(), 1)).alias("orders_without_lines"),
+        F.count(F.when(F.col("status") != normalized_status("status"), 1)).alias("nonstandard_status_orders"))
+    seller_counts = (sellers.groupBy("seller_id").agg(F.count(F.lit(1)).alias("_n"))
+                     .agg(F.count(F.when(F.col("_n") > 1, 1)).alias("repeated_seller_keys")))
+    parts = [
+        _rows(order_counts, ["orders_without_lines", "nonstandard_status_orders"]),
+        _rows(line_counts, ["orphan_lines", "unknown_seller_lines", "unknown_product_lines",
+                            "null_product_lines"]),
+        _rows(copies, ["repeated_line_rows"]),
+        _rows(seller_counts, ["repeated_seller_keys"]),
     ]
-    return reduce(DataFrame.unionByName, checks)
+    return reduce(DataFrame.unionByName, parts)
 
 
 def seller_duplicate_impact(sellers: DataFrame) -> DataFrame:

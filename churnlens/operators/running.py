@@ -20,7 +20,9 @@ def running_totals(df: DataFrame, order_col: str, sum_cols, keys=(), num_blocks:
 
     (keys, order_col) must be unique in `df`; aggregate by them first. With
     with_next the next larger order value within the key is added as
-    next_<order_col> (null on the last row).
+    next_<order_col> (null on the last row). `keys` should take few values
+    (features, say): range partitioning keeps each key's values contiguous,
+    so the broadcast offsets table has at most blocks + key values rows.
     """
     keys = list(keys)
     sum_cols = list(sum_cols)

@@ -178,9 +178,16 @@ def evaluate_churn_model(spark: SparkSession, data_dir: str, dates=None,
 
 
 def churn_model_evaluation(spark: SparkSession, data_dir: str, dates=None,
-                           max_depth: int = P.EVAL_DEPTH) -> DataFrame:
-    """The experiment over nine monthly dates: churn_rate, accuracy and auc in one row."""
-    return evaluate_churn_model(spark, data_dir, dates, max_depth).metrics
+                           max_depth: int = P.EVAL_DEPTH, store: str | None = None) -> DataFrame:
+    """The experiment over nine monthly dates: churn_rate, accuracy and auc in one row.
+
+    The tree's feature importances (sorted ascending) are written next to it
+    as the table `evaluation_importances` in the store.
+    """
+    result = evaluate_churn_model(spark, data_dir, dates, max_depth)
+    store = store or new_run_dir(spark, "churn_model_evaluation")
+    result.importances.write.mode("overwrite").parquet(storage.table_path(store, "evaluation_importances"))
+    return result.metrics
 
 
 def model_save_reload(spark: SparkSession, data_dir: str, start=P.PANEL_START, end=P.PANEL_END,

@@ -179,3 +179,37 @@ def test_status_as_of_removes_look_ahead(spark):
     tables = ShopTables(as_of, items, sellers, products)
     row = features.seller_feature_snapshot(spark, tables, "2023-10-01").collect()[0]
     assert (row.seller_id, row.order_count, row.revenue) == (7, 2, 20.0)
+
+
+def test_seller_last_sale_stream_restarts(spark, store):
+    from decimal import Decimal
+    from churnlens.schema import ORDER_ITEMS
+    orders = spark.createDataFrame([
+        (1, 1, "delivered", t("2023-05-01 10:00:00"), None, None, None, None),
+        (2, 1, "delivered", t("2023-06-01 10:00:00"), None, None, None, None),
+        (3, 1, "canceled", t("2023-07-01 10:00:00"), None, None, None, None),
+        (4, 1, "delivered", t("2023-04-01 10:00:00"), None, None, None, None),
+    ], ORDERS)
+    when = t("2023-05-02 00:00:00")
+
+    def line(o, n, seller):
+        return (o, n, seller, 70, Decimal("1.00"), Decimal("0.10"), when)
+    # Made-up order lines arriving in three files; the second file repeats a line (a reload copy).
+    chunks = [[line(1, 1, 7), line(2, 1, 8)], [line(2, 1, 8), line(2, 2, 7)], [line(3, 1, 7), line(4, 1, 8)]]
+    source = os.path.join(store, "lines")
+    os.makedirs(source)
+
+    def add(chunk, i):
+        staging = tempfile.mkdtemp(prefix="lines-chunk-")
+        spark.createDataFrame(chunk, ORDER_ITEMS).coalesce(1).write.mode("overwrite").parquet(staging)
+        src = [f for f in os.listdir(staging) if f.endswith(".parquet")][0]
+        shutil.copyfile(os.path.join(staging, src), os.path.join(source, f"lines-{i:03d}.parquet"))
+
+    table = KeyedTable(store + "/last_sale", ["seller_id"], fs.SELLER_LAST_SALE)
+    add(chunks[0], 0)
+    add(chunks[1], 1)
+    fs.stream_seller_last_sale(spark, source, orders, table, store + "/cp", max_files_per_trigger=1)
+    add(chunks[2], 2)
+    fs.stream_seller_last_sale(spark, source, orders, table, store + "/cp", max_files_per_trigger=1)
+    got = {r.seller_id: (r.last_sale_at, r.orders) for r in table.read(spark).collect()}
+    assert got == {7: (t("2023-06-01 10:00:00"), 2), 8: (t("2023-06-01 10:00:00"), 2)}

@@ -128,3 +128,14 @@ def test_keyed_table_compaction_keeps_rows_and_prunes_old_batches(spark, store):
                  table.next_batch_id(spark))
     after = dict(tuple(r) for r in table.read(spark).collect())
     assert after[9] == "new" and after[1] == "changed" and after[0] == "z3" and len(after) == 5
+
+
+def test_backfill_discards_partial_output_of_an_unfinished_date(spark, store):
+    tables = edge_tables(spark)
+    path = storage.panel_table_path(store, "2017-04-01", "2017-09-01")
+    backfill_panel(spark, tables, path, "2017-04-01", "2017-09-01", stop_after=2)
+    # Made-up leftover of an interrupted write: junk rows in the partition of a date not yet finished.
+    junk = features.seller_panel(spark, tables, [date(2017, 4, 1)]).withColumn("ref_date", F.lit(date(2017, 7, 1)))
+    junk.drop("ref_date").write.mode("append").parquet(os.path.join(path, "ref_date=2017-07-01"))
+    done = backfill_panel(spark, tables, path, "2017-04-01", "2017-09-01")
+    assert key(done.collect()) == key(features.seller_panel(spark, tables, DATES).collect())

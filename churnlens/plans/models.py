@@ -62,7 +62,9 @@ def train_from_saved_panel(spark: SparkSession, store: str, start, end, file_typ
         panel, _ = storage.read_panel_csv(spark, source)
     else:
         raise ValueError("file_type must be 'table' or 'csv'")
-    rows = materialize(tree.training_rows(panel, missing))
+    # The saved panel is already materialised and fit_tree persists its input
+    # for MLlib's passes, so no checkpoint is needed here.
+    rows = tree.training_rows(panel, missing)
     model = tree.fit_tree(rows, max_depth, max_bins, seed, missing)
     path = path or model_path(store)
     tree.save_model(model, path)
@@ -169,7 +171,7 @@ def evaluate_churn_model(spark: SparkSession, data_dir: str, dates=None,
     """Base churn rate over all panel rows, and in-sample accuracy, AUC and importances of a tree."""
     dates = dates or monthly_calendar(P.PANEL_START, P.PANEL_END)
     panel = materialize(features.seller_panel(spark, load_shop_tables(spark, data_dir), dates))
-    rows = materialize(tree.training_rows(panel, P.MISSING))
+    rows = tree.training_rows(panel, P.MISSING)
     model = tree.fit_tree(rows, max_depth, P.MAX_BINS, P.SEED, P.MISSING)
     fitted = metrics.score_metrics(tree.predict(model, rows)).withColumn("_k", F.lit(0))
     rate = summary.churn_rate(panel).withColumn("_k", F.lit(0))

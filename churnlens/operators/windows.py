@@ -10,15 +10,16 @@ few interval summaries it covers instead of re-reading every sale it holds.
 Both lookup tables are computed from the parameters alone: the day map has
 one row per calendar day between the first and last bound, and the window map
 one row per (date, role, interval inside the window). Their sizes are known
-before the job runs, so they are broadcast.
+(and checked) before the job runs, so they are broadcast.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnlens.functions.dates import distinct_dates, shift_months_value
 
@@ -49,6 +50,9 @@ def interval_tables(spark: SparkSession, dates, lookback: int = 6,
 
     day map: _day (date) -> _k, the interval holding that day.
     window map: ref_date, _role, _k for every interval inside a window.
+
+    The driver only computes the interval bounds (at most three per date) and
+    each window's range of interval numbers; Spark expands them into rows.
     """
     if lookback < 1:
         raise ValueError("the look-back must be at least one month")
@@ -58,17 +62,16 @@ def interval_tables(spark: SparkSession, dates, lookback: int = 6,
     windows = [(d, role, lo, hi) for d in dates
                for role, (lo, hi) in window_bounds(d, lookback, horizon).items()]
     cuts = sorted({b for _, _, lo, hi in windows for b in (lo, hi)})
+    ranges = [(d, role, bisect_left(cuts, lo), bisect_left(cuts, hi)) for d, role, lo, hi in windows]
     span_days = (cuts[-1] - cuts[0]).days
-    window_rows = [(d, role, k) for d, role, lo, hi in windows
-                   for k in range(bisect_left(cuts, lo), bisect_left(cuts, hi))]
-    if span_days > MAX_LOOKUP_ROWS or len(window_rows) > MAX_LOOKUP_ROWS:
+    window_rows = sum(k_hi - k_lo for _, _, k_lo, k_hi in ranges)
+    if span_days > MAX_LOOKUP_ROWS or window_rows > MAX_LOOKUP_ROWS:
         raise ValueError("too many reference dates or too long a span for one run; split the calendar")
-    day_rows = []
-    for k in range(len(cuts) - 1):
-        day = cuts[k]
-        while day < cuts[k + 1]:
-            day_rows.append((day, k))
-            day += timedelta(days=1)
-    day_map = spark.createDataFrame(day_rows, "_day date, _k int")
-    window_map = spark.createDataFrame(window_rows, "ref_date date, _role string, _k int")
+    intervals = spark.createDataFrame(
+        [(k, cuts[k], cuts[k + 1]) for k in range(len(cuts) - 1)], "_k int, _start date, _end date")
+    day_map = intervals.select(
+        F.explode(F.sequence("_start", F.date_sub("_end", 1))).alias("_day"), "_k")
+    spans = spark.createDataFrame(ranges, "ref_date date, _role string, _k_lo int, _k_hi int")
+    window_map = spans.select("ref_date", "_role",
+                              F.explode(F.sequence("_k_lo", F.col("_k_hi") - 1)).alias("_k"))
     return day_map, window_map

@@ -142,3 +142,14 @@ def test_panel_keys_are_unique_and_scoring_sees_training_features(spark):
     from_panel = panel.where(F.col("ref_date") == at).drop("ref_date", "future_orders", "churned")
     snapshot = features.seller_feature_snapshot(spark, tables, at)
     assert sorted(map(tuple, from_panel.collect()), key=str) == sorted(map(tuple, snapshot.collect()), key=str)
+
+
+def test_mid_month_dates_equal_union_of_single_dates(spark):
+    tables = edge_tables(spark)
+    dates = [date(2017, 5, 15), date(2017, 6, 30), date(2017, 7, 1), date(2017, 8, 31), date(2017, 9, 29)]
+    together = panel_rows(spark, tables, dates)
+    separate = {}
+    for d in dates:
+        separate.update(panel_rows(spark, tables, [d]))
+    assert together == separate
+    assert {k[0] for k in together} <= set(dates)

@@ -41,15 +41,16 @@ def test_csv_round_trip_replace_and_quarantine(spark, store):
     assert rejected.count() == 0
     header = open([os.path.join(path, f) for f in sorted(os.listdir(path)) if f.endswith(".csv")][0]).readline()
     assert header.strip() == ",".join(PANEL_COLUMNS)
-    # Made-up damaged file: one good row, one with a text count, one short row.
+    # Made-up damaged file: one good row, one with a text count, one short row, one long row.
     damaged = os.path.join(store, "damaged")
     os.makedirs(damaged)
     good = "2017-05-01,1,2017-04-30 10:00:00,10.0,1,1,1,1.0,10.0,1,1.0,1.0,0.5,0,1"
     with open(os.path.join(damaged, "part-0.csv"), "w") as fh:
         fh.write(",".join(PANEL_COLUMNS) + "\n" + good + "\n"
-                 + good.replace(",1,1,1,1.0", ",x,1,1,1.0") + "\n" + "2017-05-01,1,2017-04-30\n")
+                 + good.replace(",1,1,1,1.0", ",x,1,1,1.0") + "\n" + "2017-05-01,1,2017-04-30\n"
+                 + good + ",99\n")
     accepted, rejected = storage.read_panel_csv(spark, damaged)
-    assert accepted.count() == 1 and rejected.count() == 2
+    assert accepted.count() == 1 and rejected.count() == 3
     with pytest.raises(ValueError):
         storage.read_panel_csv(spark, "")
 

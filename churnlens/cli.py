@@ -66,6 +66,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv=None) -> int:
     args = _parser().parse_args(argv)
+    from pyspark.sql import SparkSession
+
+    owned = SparkSession.getActiveSession() is None
     spark = build_session(app=f"churnlens-{args.command}")
     store = getattr(args, "store", None) or storage.default_store(spark)
     if args.command == "build":
@@ -96,7 +99,8 @@ def main(argv=None) -> int:
                                              args.max_depth)
         result.metrics.show(truncate=False)
         result.importances.show(truncate=False)
-    spark.stop()
+    if owned:
+        spark.stop()
     return 0
 
 

@@ -57,17 +57,19 @@ def status_transitions(updates: DataFrame) -> DataFrame:
     return steps.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
 
 
+def lag_micros(start="event_at", end="ingested_at"):
+    """Microseconds from start to end; wall-clock times, so no time zone is involved."""
+    return F.expr(f"timestampdiff(MICROSECOND, {start}, {end})")
+
+
 def lag_seconds(start="event_at", end="ingested_at"):
     """Whole seconds from start to end, rounded down."""
-    micros = (F.unix_micros(F.col(end).cast("timestamp")) - F.unix_micros(F.col(start).cast("timestamp")))
-    return F.floor(micros / F.lit(1_000_000.0)).cast("long")
+    return F.floor(lag_micros(start, end) / F.lit(1_000_000.0)).cast("long")
 
 
 def feed_arrival_lag(updates: DataFrame, late_after_seconds: int = SECONDS_PER_DAY) -> DataFrame:
     """Per day of event_at: distinct events, those arriving more than a day late, and the worst lag."""
-    micros = (F.unix_micros(F.col("ingested_at").cast("timestamp"))
-              - F.unix_micros(F.col("event_at").cast("timestamp")))
-    is_late = micros > F.lit(late_after_seconds * 1_000_000)
+    is_late = lag_micros() > F.lit(late_after_seconds * 1_000_000)
     return updates.groupBy(F.to_date("event_at").alias("day")).agg(
         F.count_distinct("event_id").alias("events"),
         F.count_distinct(F.when(is_late, F.col("event_id"))).alias("late_events"),

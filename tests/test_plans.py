@@ -23,7 +23,9 @@ def physical_plan(df) -> str:
 
 
 @pytest.fixture(scope="module")
-def data_dir():
+def data_dir(spark):
+    # Show whole filter lists in plan strings instead of a truncated prefix.
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     return os.path.join(data_root(), "sf0.01")
 
 
@@ -37,7 +39,7 @@ def test_no_pairwise_joins(spark, data_dir, job):
 def test_panel_pushes_date_bounds_and_prunes_columns(spark, data_dir):
     plan = physical_plan(panel.churn_training_table(spark, data_dir))
     orders_scan = [line for line in plan.split("\n") if "shop_orders.parquet" in line][0]
-    assert "GreaterThanOrEqual(purchased_at" in orders_scan and "LessThan(purchased_a" in orders_scan
+    assert "GreaterThanOrEqual(purchased_at" in orders_scan and "LessThan(purchased_at" in orders_scan
     assert "ReadSchema: struct<order_id:bigint,status:string,purchased_at:timestamp_ntz>" in orders_scan
     items_scan = [line for line in plan.split("\n") if "order_items.parquet" in line][0]
     assert "shipping_limit_at" not in items_scan and "line_no" not in items_scan

@@ -133,7 +133,10 @@ def leaf_churn_shares(spark: SparkSession, data_dir: str, start=P.PANEL_START, e
 
 def best_first_split(spark: SparkSession, data_dir: str, start=P.PANEL_START,
                      end=P.PANEL_END) -> DataFrame:
-    """The exact best root split over all thresholds of all ten features."""
+    """The exact best root split over all thresholds of all ten features.
+
+    Missing features take the value -1, as they do inside the fitted model.
+    """
     return splits.best_first_split(training_rows(spark, data_dir, start, end, P.MISSING)
                                    .fillna(tree.MISSING_VALUE, subset=FEATURES))
 

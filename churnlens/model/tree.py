@@ -6,7 +6,9 @@ the same way as a Gini classification tree, and its leaf prediction is the
 churn share of the leaf's training rows, which is the probability the model
 exports. (A classification tree would merge sibling leaves that predict the
 same class and report their pooled share instead.) Thresholds come from up to
-max_bins candidate values per feature, chosen from a sample of the rows.
+max_bins candidate values per feature: every midpoint between distinct values
+when a feature has at most max_bins of them, else approximate quantiles of a
+sample of max_bins squared rows.
 
 Missing features. A ratio is null when its denominator is zero (a seller whose
 lines all lack a product has no freight per product), and a sum is null when
@@ -66,7 +68,7 @@ def _sentinel_stage(features) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__")
 
 
-def tree_pipeline(max_depth: int = 8, max_bins: int = 256, seed: int = 42,
+def tree_pipeline(max_depth: int = 8, max_bins: int = 1024, seed: int = 42,
                   missing: str = "sentinel") -> Pipeline:
     """Missing-value stage (sentinel policy), VectorAssembler over the ten features, regression tree."""
     if max_depth < 0:
@@ -86,7 +88,7 @@ def tree_pipeline(max_depth: int = 8, max_bins: int = 256, seed: int = 42,
     return Pipeline(stages=[*stages, assembler, tree])
 
 
-def fit_tree(rows: DataFrame, max_depth: int = 8, max_bins: int = 256, seed: int = 42,
+def fit_tree(rows: DataFrame, max_depth: int = 8, max_bins: int = 1024, seed: int = 42,
              missing: str = "sentinel") -> PipelineModel:
     """Fit the tree on training rows; the rows are persisted for the passes MLlib makes."""
     require_columns(rows, [*FEATURES, LABEL], "training rows")

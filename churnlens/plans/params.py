@@ -15,7 +15,7 @@ STATUS_AS_OF = "2023-09-01 00:00:00"
 STATUS_AS_OF_SNAPSHOT = "2023-10-01"
 TRAIN_DEPTH = 8
 EVAL_DEPTH = 10
-MAX_BINS = 256
+MAX_BINS = 1024
 SEED = 42
 # How model jobs treat a null feature of a known seller: "sentinel" encodes it
 # as -1 inside the model, "error" stops the job.

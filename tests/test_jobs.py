@@ -124,3 +124,18 @@ def test_score_metrics_stand_in_law(spark, data_dir):
     brute = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg) / (len(pos) * len(neg))
     assert m.auc == pytest.approx(brute)
     assert metrics.score_metrics(scored).collect()[0].auc == pytest.approx(brute)
+
+
+def test_fitted_root_equals_the_exact_best_split(spark, data_dir):
+    rows = models.training_rows(spark, data_dir, missing="sentinel")
+    best = models.best_first_split(spark, data_dir).collect()[0]
+    model = tree.fit_tree(rows, max_depth=1)
+    root = tree.tree_stage(model)._call_java("rootNode")
+    split = root.split()
+    feature = FEATURES[split.featureIndex()]
+    assert feature == best.feature
+    assert split.threshold() == pytest.approx(best.threshold)
+    left = tree.predict(model, rows).where(F.col(feature) <= best.threshold)
+    assert left.count() == best.left_rows
+    probs = [r.churn_prob for r in left.select("churn_prob").distinct().collect()]
+    assert probs == [pytest.approx(best.left_share)]

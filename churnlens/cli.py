@@ -40,6 +40,8 @@ def _parser() -> argparse.ArgumentParser:
     b.add_argument("--save-table", "-db", action="store_true", help="replace the panel table")
     b.add_argument("--save-file", "-f", action="store_true", help="replace the panel CSV")
     b.add_argument("--resume", action="store_true", help="build date by date, resuming finished dates")
+    b.add_argument("--dates-per-commit", type=int, default=1,
+                   help="with --resume, dates built and committed together")
     b.add_argument("--store")
 
     t = sub.add_parser("train", help="fit the tree on a saved panel and save it")
@@ -75,7 +77,7 @@ def main(argv=None) -> int:
         if args.resume:
             tables = load_shop_tables(spark, args.data)
             backfill_panel(spark, tables, storage.panel_table_path(store, args.start, args.end),
-                           args.start, args.end)
+                           args.start, args.end, dates_per_commit=args.dates_per_commit)
             if args.save_file:
                 saved = storage.read_panel_table(spark, storage.panel_table_path(store, args.start, args.end))
                 storage.write_panel_csv(saved, storage.panel_csv_path(store, args.start, args.end))

@@ -118,35 +118,39 @@ def finished_dates(spark: SparkSession, panel_path: str) -> set:
 
 
 def backfill_panel(spark: SparkSession, tables: ShopTables, panel_path: str, start, end,
-                   stop_after: int | None = None) -> DataFrame:
-    """Build the panel date by date into panel_path, skipping dates finished by an earlier run.
-
-    Each date replaces only its own partition, and is recorded as finished
-    only after that write commits. A run stopped at any point therefore
-    leaves whole dates only, and a restart redoes at most the date in flight.
-    stop_after ends the run after that many new dates (to stop a long run
-    in steps).
+                   stop_after: int | None = None, dates_per_commit: int = 1) -> DataFrame:
+    """Build the panel into panel_path, skipping dates finished by an earlier run.
+
+    Dates are built `dates_per_commit` at a time (one date at a time by
+    default): each group is one plan that replaces only its own ref_date
+    partitions, and its dates are recorded as finished only after that write
+    commits. A run stopped at any point therefore leaves whole dates only,
+    and a restart redoes at most the group in flight. Larger groups read the
+    shared look-back months once per group instead of once per date.
+    stop_after ends the run after that many new dates (to stop a long run in
+    steps).
     """
+    if dates_per_commit < 1:
+        raise ValueError("dates_per_commit must be at least 1")
     done = finished_dates(spark, panel_path)
-    built = 0
-    for d in panel_dates(start, end):
-        if d in done:
-            continue
-        if stop_after is not None and built >= stop_after:
-            break
-        storage.replace_panel_dates(features.seller_panel(spark, tables, [d]), panel_path)
-        (spark.createDataFrame([(d,)], "ref_date date").write.mode("append")
+    todo = [d for d in panel_dates(start, end) if d not in done]
+    if stop_after is not None:
+        todo = todo[:stop_after]
+    for i in range(0, len(todo), dates_per_commit):
+        group = todo[i:i + dates_per_commit]
+        storage.replace_panel_dates(features.seller_panel(spark, tables, group), panel_path)
+        (spark.createDataFrame([(d,) for d in group], "ref_date date").write.mode("append")
          .parquet(_ledger_path(panel_path)))
-        built += 1
     return storage.read_panel_table(spark, panel_path)
 
 
 def restartable_panel_backfill(spark: SparkSession, data_dir: str, start=P.PANEL_START, end=P.PANEL_END,
-                               store: str | None = None) -> DataFrame:
+                               store: str | None = None, dates_per_commit: int = 1) -> DataFrame:
     """Backfill the panel of [start, end] into the store, resuming an earlier run of the same store."""
     store = store or new_run_dir(spark, "restartable_panel_backfill")
     return backfill_panel(spark, load_shop_tables(spark, data_dir),
-                          storage.panel_table_path(store, start, end), start, end)
+                          storage.panel_table_path(store, start, end), start, end,
+                          dates_per_commit=dates_per_commit)
 
 
 def stack_snapshot_runs(spark: SparkSession, data_dir: str, ranges=None) -> DataFrame:

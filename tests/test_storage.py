@@ -140,3 +140,15 @@ def test_backfill_discards_partial_output_of_an_unfinished_date(spark, store):
     junk.drop("ref_date").write.mode("append").parquet(os.path.join(path, "ref_date=2017-07-01"))
     done = backfill_panel(spark, tables, path, "2017-04-01", "2017-09-01")
     assert key(done.collect()) == key(features.seller_panel(spark, tables, DATES).collect())
+
+
+def test_backfill_in_groups_of_dates(spark, store):
+    tables = edge_tables(spark)
+    path = storage.panel_table_path(store, "2017-04-01", "2017-09-01")
+    backfill_panel(spark, tables, path, "2017-04-01", "2017-09-01", stop_after=3, dates_per_commit=2)
+    assert finished_dates(spark, path) == set(DATES[:3])
+    done = backfill_panel(spark, tables, path, "2017-04-01", "2017-09-01", dates_per_commit=4)
+    assert finished_dates(spark, path) == set(DATES)
+    assert key(done.collect()) == key(features.seller_panel(spark, tables, DATES).collect())
+    with pytest.raises(ValueError):
+        backfill_panel(spark, tables, path, "2017-04-01", "2017-09-01", dates_per_commit=0)

@@ -139,3 +139,14 @@ def test_fitted_root_equals_the_exact_best_split(spark, data_dir):
     assert left.count() == best.left_rows
     probs = [r.churn_prob for r in left.select("churn_prob").distinct().collect()]
     assert probs == [pytest.approx(best.left_share)]
+
+
+def test_score_history_covers_known_panel_rows(spark, data_dir, store):
+    models.train_churn_tree(spark, data_dir, store=store)
+    history = models.score_history(spark, data_dir, model_path=models.model_path(store))
+    known = panel.churn_training_table(spark, data_dir).where(F.col("seller_id").isNotNull())
+    assert history.count() == known.count()
+    assert history.where((F.col("churn_prob") < 0) | (F.col("churn_prob") > 1)).count() == 0
+    joined = history.join(known.select("ref_date", "seller_id", F.col("churned").alias("label")),
+                          ["ref_date", "seller_id"])
+    assert joined.where(F.col("churned") != F.col("label")).count() == 0

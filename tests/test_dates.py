@@ -52,3 +52,31 @@ def test_scan_query_binds_parameters(spark):
         .createOrReplaceTempView("scan_query_probe")
     rows = scan_query(spark, "SELECT id FROM scan_query_probe WHERE d < :cut", cut=date(2023, 2, 1)).collect()
     assert [r.id for r in rows] == [1]
+
+
+def test_window_intervals_cover_each_window_exactly(spark):
+    import random
+    from churnlens.operators.windows import interval_tables, window_bounds
+    rng = random.Random(5)
+    dates = sorted({date(2016, 1, 1) + timedelta(days=rng.randint(0, 900)) for _ in range(7)})
+    day_map, window_map = interval_tables(spark, dates, 6, 3)
+    days = {}
+    for r in day_map.collect():
+        assert r._day not in days
+        days[r._day] = r._k
+    by_k = {}
+    for day, k in days.items():
+        by_k.setdefault(k, set()).add(day)
+    windows = {}
+    for r in window_map.collect():
+        windows.setdefault((r.ref_date, r._role), set()).update(by_k[r._k])
+    for d in dates:
+        for role, (lo, hi) in window_bounds(d, 6, 3).items():
+            expected = {lo + timedelta(days=i) for i in range((hi - lo).days)}
+            assert windows[(d, role)] == expected
+
+
+def test_oversized_calendars_are_refused(spark):
+    from churnlens.operators import windows
+    with pytest.raises(ValueError):
+        windows.interval_tables(spark, [date(100, 1, 1), date(9000, 1, 1)], 6, 3)

@@ -10,7 +10,7 @@ the threshold are joined into groups.
 Equal texts are one text here, however many rows hold them. In a band's bucket of up to
 `SMALL` texts all pairs are candidates. In a larger one, all texts are compared with its most
 central text (the one with most company in all its buckets); those that the samples don't
-show to be close to it go on to smaller buckets, split by two further samples, until none is
+show to be close to it go on to smaller buckets, split by three further samples, until none is
 left. So a group of any size costs rows in proportion to its texts, and no task ever holds a
 group.
 
@@ -29,11 +29,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.components import components
@@ -171,6 +171,11 @@ def sketch(docs: DataFrame, weights) -> DataFrame:
         sketches, "doc_id long, node binary, samples array<short>, bands array<long>")
 
 
+def _alike(a: str, b: str) -> Column:
+    """Share of equal samples."""
+    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) / SAMPLES
+
+
 def _pairs_in_small(members: DataFrame) -> DataFrame:
     """All pairs within buckets of at most SMALL texts."""
     together = members.groupBy("key").agg(F.sort_array(F.collect_set("node")).alias("nodes"))
@@ -178,42 +183,39 @@ def _pairs_in_small(members: DataFrame) -> DataFrame:
             .select("a", F.explode(F.slice("nodes", F.col("at") + 2, SMALL)).alias("b")))
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of `texts` (node, samples, bands) that may be near-duplicates."""
-    spark = texts.sparkSession
-    samples = texts.select("node", "samples")
+def _sized(members: DataFrame) -> DataFrame:
+    """`members` (key and more) of buckets with company, and their bucket's size."""
+    sizes = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    return members.join(sizes, "key").checkpoint()
 
-    def near(pairs: DataFrame) -> DataFrame:
-        """Add to (a, b) the share of equal samples."""
-        equal = F.size(F.filter(F.zip_with("sa", "sb", lambda x, y: x == y), lambda same: same))
-        return (pairs.join(samples.select(F.col("node").alias("a"), F.col("samples").alias("sa")), "a")
-                .join(samples.select(F.col("node").alias("b"), F.col("samples").alias("sb")), "b")
-                .withColumn("alike", equal / SAMPLES).drop("sa", "sb"))
 
-    members = texts.select("node", F.explode("bands").alias("key"))
-    found = None
+def candidate_pairs(texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of `texts` (node, samples, bands) that may be near-duplicates."""
+    members = _sized(texts.select("node", F.explode("bands").alias("key")))
+    small, close = [_pairs_in_small(members.where(F.col("size") <= SMALL))], []
+    large = members.where(F.col("size") > SMALL)
+    company = large.groupBy("node").agg(F.sum("size").alias("company"))
+    large = large.select("node", "key").join(company.join(texts.select("node", "samples"), "node"), "node")
     step = 0
-    while True:
-        sizes = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-        members = members.join(sizes, "key").checkpoint()
-        small = _pairs_in_small(members.where(F.col("size") <= SMALL)).distinct()
-        large = members.where(F.col("size") > SMALL)
-        if large.isEmpty():
-            pairs = near(small).where(F.col("alike") >= FAR).select("a", "b")
-            return pairs if found is None else found.unionByName(pairs).distinct()
-        company = large.groupBy("node").agg(F.sum("size").alias("company"))
-        centres = (large.join(company, "node").groupBy("key")
-                   .agg(F.max(F.struct("company", "node")).alias("centre")).select("key", "centre.node"))
-        compared = near(large.join(centres.withColumnRenamed("node", "b"), "key")
-                        .select("key", F.col("node").alias("a"), "b").where("a <> b")).checkpoint()
-        close = compared.where(F.col("alike") >= FAR).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        pairs = near(small).where(F.col("alike") >= FAR).select("a", "b").unionByName(close).distinct()
-        found = (pairs if found is None else found.unionByName(pairs).distinct()).checkpoint()
+    while not large.isEmpty():
+        centres = large.groupBy("key").agg(F.max_by(F.struct("node", "samples"), F.struct("company", "node")).alias("centre"))
+        compared = (large.join(centres, "key").where("node <> centre.node")
+                    .withColumn("alike", _alike("samples", "centre.samples")).checkpoint())
+        close.append(compared.where(F.col("alike") >= FAR).select(F.col("node").alias("a"), F.col("centre.node").alias("b")))
         # What isn't close to the centre may be near to others of its bucket.
-        further = F.slice("samples", step % (SAMPLES - 1) + 1, 2)
-        members = (compared.where(F.col("alike") < CLOSE).select(F.col("a").alias("node"), "key")
-                   .join(samples, "node").select("node", F.xxhash64("key", F.lit(step), further).alias("key")))
-        step += 7  # coprime to the number of samples, so that each comes up
+        further = F.slice("samples", step % (SAMPLES - 2) + 1, 3)
+        members = _sized(compared.where(F.col("alike") < CLOSE)
+                         .select("node", "company", "samples", F.xxhash64("key", F.lit(step), further).alias("key")))
+        small.append(_pairs_in_small(members.where(F.col("size") <= SMALL)))
+        large = members.where(F.col("size") > SMALL).drop("size")
+        step += 7  # so that each sample comes up
+    samples = texts.select("node", "samples")
+    likely = (reduce(DataFrame.unionByName, small).distinct()
+              .join(samples.select(F.col("node").alias("a"), F.col("samples").alias("samples_a")), "a")
+              .join(samples.select(F.col("node").alias("b"), F.col("samples").alias("samples_b")), "b")
+              .where(_alike("samples_a", "samples_b") >= FAR).select("a", "b"))
+    # A centre stands second, so that its text is read once for all its company.
+    return reduce(DataFrame.unionByName, close, likely).distinct()
 
 
 def verify(docs: DataFrame, texts: DataFrame, pairs: DataFrame, weights) -> DataFrame:

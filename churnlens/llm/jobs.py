@@ -28,8 +28,18 @@ MIX_SHARE = 0.6
 MIX_EPOCHS = 3
 
 
-def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+# Rows handed to Python at once: whole texts are long, so fewer than Spark's default.
+BATCH_ROWS = 1000
+
+
+def prepare(spark: SparkSession) -> None:
+    """Settings the operators need: the shared checkpoint folder, and batches that fit in memory."""
     ensure_checkpoint_dir(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
+def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    prepare(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -52,7 +52,7 @@ FAR = THRESHOLD - 5 * (THRESHOLD * (1 - THRESHOLD) / SAMPLES) ** 0.5
 # Share of equal samples from which a text needs no more comparison in a bucket.
 CLOSE = 0.88
 
-LEVELS = 128  # quantised weights: quarter powers of two
+LEVELS = 32  # quantised weights: quarter powers of two
 CELLS = 1 << 16
 
 

@@ -51,9 +51,10 @@ class WaveletMatrix:
         for bit in range(width - 1, -1, -1):
             ones = (left & values.dtype.type(1 << bit)) != 0
             planes.append(np.packbits(ones))
-            low = left[~ones]
-            zeros.append(len(low))
-            left = np.concatenate([low, left[ones]])
+            # Positions instead of masks: taking by position doesn't depend on the bits' order.
+            below = np.flatnonzero(~ones)
+            zeros.append(len(below))
+            left = np.concatenate([left.take(below), left.take(np.flatnonzero(ones))])
         return cls(len(values), zeros, planes)
 
     def to_bytes(self) -> bytes:
@@ -72,8 +73,8 @@ class WaveletMatrix:
         for bit, (zeros, plane) in enumerate(zip(reversed(self.zeros), reversed(self.planes))):
             ones = np.unpackbits(plane, count=self.length).view(bool)
             above = np.empty_like(out)
-            above[~ones] = out[:zeros]
-            above[ones] = out[zeros:] | dtype(1 << bit)
+            above[np.flatnonzero(~ones)] = out[:zeros]
+            above[np.flatnonzero(ones)] = out[zeros:] | dtype(1 << bit)
             out = above
         return out
 
@@ -157,8 +158,8 @@ def write_shards(docs: DataFrame, path: str, definition: str, end_token: int = 0
         end = np.array([end_token], encode.dtype).tobytes()
         part, seq, size, ids, kept = TaskContext.get().partitionId(), 0, 0, [], []
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                rows = batch.iloc[at:at + 256]
+            for at in range(0, len(batch), 512):
+                rows = batch.iloc[at:at + 512]
                 for doc_id, packed in zip(rows["doc_id"], encode.encode(rows["text"].tolist())):
                     ids.append(None if pd.isna(doc_id) else int(doc_id))
                     kept.append(packed + end)
@@ -186,15 +187,14 @@ def open_shard(row) -> WaveletMatrix:
     return WaveletMatrix.from_bytes(row.n_tokens, list(row.zeros), row.planes)
 
 
-def _with_starts(shards: DataFrame) -> DataFrame:
-    """Add `start`, the tokens of all shards before: sums per part first, then within a part."""
+def _tokens_before(shards: DataFrame) -> DataFrame:
+    """part, seq and `before`, the tokens of all earlier shards: sums per part first, then within a part."""
     sizes = shards.select("part", "seq", "n_tokens")
     parts = (sizes.groupBy("part").agg(F.sum("n_tokens").alias("part_tokens"))
-             .select("part", (F.sum("part_tokens").over(Window.orderBy("part")) - F.col("part_tokens")).alias("before")))
+             .select("part", (F.sum("part_tokens").over(Window.orderBy("part")) - F.col("part_tokens")).alias("earlier")))
     inside = F.sum("n_tokens").over(Window.partitionBy("part").orderBy("seq")) - F.col("n_tokens")
-    starts = (sizes.withColumn("inside", inside).join(parts, "part")
-              .select("part", "seq", (F.col("inside") + F.col("before")).alias("start")))
-    return shards.join(starts, ["part", "seq"])
+    return (sizes.withColumn("inside", inside).join(parts, "part")
+            .select("part", "seq", (F.col("inside") + F.col("earlier")).alias("before")))
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -212,12 +212,14 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                 ends = np.cumsum(row.doc_tokens)
                 starts = ends - row.doc_tokens
                 yield pd.DataFrame({
+                    "part": row.part, "seq": row.seq,
                     "doc_id": pd.array([None if pd.isna(i) else int(i) for i in row.doc_ids], "Int64"),
-                    "start": row.start + starts, "n_tokens": row.doc_tokens,
+                    "inside": starts, "n_tokens": row.doc_tokens,
                     "ids_crc32": [zlib.crc32(tokens[a:b]) for a, b in zip(starts, ends)]})
 
-    return _with_starts(shards).mapInPandas(
-        documents, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    read = shards.mapInPandas(documents, "part int, seq int, doc_id long, inside long, n_tokens long, ids_crc32 long")
+    return (read.join(_tokens_before(shards), ["part", "seq"])
+            .select("doc_id", (F.col("before") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32"))
 
 
 def count_token(spark: SparkSession, path: str, token: int) -> DataFrame:

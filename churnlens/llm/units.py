@@ -23,7 +23,7 @@ WHITE_RUN = re.compile(f"[{WHITE_SPACE}]*")
 
 # Units remembered per process. Frequent units come early and stay; the rest are encoded
 # again when they return, so the limit bounds memory and never changes a result.
-CAPACITY = 1_000_000
+CAPACITY = 700_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -56,44 +56,41 @@ class UnitEncoder:
         self.known: dict[str, bytes] = {}
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.special]
         self.separator = special[0] if special else None
+        self.separator_id = self.tokenizer.token_to_id(special[0]) if special else None
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The packed ids of each text; a null text has none."""
         parts = [UNIT.findall(t) if t else [] for t in texts]
         known = self.known
-        new = list({u for units in parts for u in units if u not in known})
+        packed = [list(map(known.get, units)) for units in parts]
+        gaps = [(row, [i for i, found in enumerate(row) if found is None], units)
+                for row, units in zip(packed, parts) if None in row]
+        new = list({units[i] for _, places, units in gaps for i in places})
         if new:
-            ids = self._encode_units(new)
-            room = max(0, CAPACITY - len(known))
-            known.update(zip(new[:room], ids))
-            if room < len(new):
-                known = _Over(known, dict(zip(new[room:], ids[room:])))
-        return [b"".join([known[u] for u in units]) for units in parts]
+            encoded = dict(zip(new, self._encode_units(new)))
+            for row, places, units in gaps:
+                for i in places:
+                    row[i] = encoded[units[i]]
+            if len(known) < CAPACITY:
+                known.update(encoded)
+        return [b"".join(row) for row in packed]
 
     def _encode_units(self, units: list[str]) -> list[bytes]:
-        """Encode distinct units in one call, kept apart by a special token where there is one."""
+        """Encode distinct units, many to a string, kept apart by a special token where there is one."""
         if self.separator and not any(self.separator in u for u in units):
-            text = [self.separator.join(units)]
-            ids = np.array(self.tokenizer.encode_batch_fast(text, add_special_tokens=False)[0].ids, self.dtype)
-            cuts = np.flatnonzero(ids == self.tokenizer.token_to_id(self.separator)) * self.dtype.itemsize
-            packed = ids.tobytes()
-            starts = [0, *(cuts + self.dtype.itemsize).tolist()]
-            return [packed[a:b] for a, b in zip(starts, [*cuts.tolist(), len(packed)])]
+            texts = [self.separator.join(units[i:i + 2000]) for i in range(0, len(units), 2000)]
+            out: list[bytes] = []
+            for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+                ids = np.array(encoded.ids, self.dtype)
+                cuts = np.flatnonzero(ids == self.separator_id) * self.dtype.itemsize
+                packed = ids.tobytes()
+                starts = [0, *(cuts + self.dtype.itemsize).tolist()]
+                out += [packed[a:b] for a, b in zip(starts, [*cuts.tolist(), len(packed)])]
+            return out
         return [np.array(e.ids, self.dtype).tobytes()
                 for e in self.tokenizer.encode_batch_fast(units, add_special_tokens=False)]
 
 
-class _Over(dict):
-    """Entries for one call in front of a dictionary that is full."""
-
-    def __init__(self, under: dict, over: dict):
-        super().__init__(over)
-        self.under = under
-
-    def __missing__(self, key):
-        return self.under[key]
-
-
 @lru_cache(maxsize=2)
 def encoder(definition: str) -> UnitEncoder:
     """One encoder per definition and process, so that what it knows outlives a task."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from churnlens.llm import decontaminate, jobs, mixing, near_dup, quality, token_files
 from churnlens.llm.units import tokenizer_file
-from churnlens.session import ensure_checkpoint_dir, new_run_dir
+from churnlens.session import new_run_dir
 
 # The mix reads each document at most once, since copies were removed before.
 MIX_SHARE = 0.8
@@ -30,7 +30,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Of rows that repeat this document one stays; rows without id stay as they are.
     """
-    ensure_checkpoint_dir(spark)
+    jobs.prepare(spark)
     classes = near_dup.near_duplicates(docs).checkpoint()
     surplus = classes.where("doc_id <> class_id").select(F.col("doc_id").alias("surplus_id")).distinct()
     kept = docs.join(surplus, docs["doc_id"] == surplus["surplus_id"], "left_anti")
@@ -50,7 +50,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents so that sources reach their shares of the token budget."""
-    ensure_checkpoint_dir(spark)
+    jobs.prepare(spark)
     plan = mixing.plan_mix(docs, jobs.mix_levels(), jobs.MIX_WEIGHTS, MIX_SHARE, epochs=1)
     whole = docs.select("doc_id", "lang", "source", F.struct("*").alias("whole"))
     return mixing.draw(whole, plan, jobs.mix_levels()).where("mix.copies > 0").select("whole.*")
@@ -58,6 +58,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the texts as token files, and return where each document lies in them."""
+    jobs.prepare(spark)
     path = new_run_dir(spark, "corpus_tokens")
     token_files.write_shards(docs, path, tokenizer_file(jobs.TOKENIZER))
     return token_files.read_documents(spark, path)

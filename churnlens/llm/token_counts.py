@@ -25,7 +25,10 @@ import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm.units import CAPACITY, UNIT, WHITE_RUN, load
+from churnlens.llm.units import UNIT, WHITE_RUN, load
+
+# Units, and pairs of tokens, remembered per process; the limit never changes a result.
+CAPACITY = 1_500_000
 
 
 class PrefixCounter:
@@ -105,7 +108,8 @@ class PrefixCounter:
         for unit in UNIT.findall(text):
             found = known.get(unit)
             if found is None:
-                found = np.diff(self.unit(unit), prepend=0).astype(np.int8).tobytes()
+                counts = self.unit(unit)
+                found = bytes([(b - a) & 255 for a, b in zip([0, *counts], counts)])
                 if len(known) < CAPACITY:
                     known[unit] = found
             out.append(found)

@@ -23,7 +23,7 @@ WHITE_RUN = re.compile(f"[{WHITE_SPACE}]*")
 
 # Units remembered per process. Frequent units come early and stay; the rest are encoded
 # again when they return, so the limit bounds memory and never changes a result.
-CAPACITY = 700_000
+CAPACITY = 1_000_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -41,6 +41,7 @@ def load(definition: str) -> Tokenizer:
     if (split.get("type") != "ByteLevel" or not split.get("use_regex", True)
             or split.get("add_prefix_space") or spec.get("normalizer") or any(re.search(r"\s", t) for t in added)):
         raise ValueError("units need a byte-level tokenizer without normaliser, prefix space or added tokens with white space")
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -80,8 +81,8 @@ class UnitEncoder:
         if self.separator and not any(self.separator in u for u in units):
             texts = [self.separator.join(units[i:i + 2000]) for i in range(0, len(units), 2000)]
             out: list[bytes] = []
-            for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                ids = np.array(encoded.ids, self.dtype)
+            for text in texts:
+                ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
                 cuts = np.flatnonzero(ids == self.separator_id) * self.dtype.itemsize
                 packed = ids.tobytes()
                 starts = [0, *(cuts + self.dtype.itemsize).tolist()]

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.session import ensure_checkpoint_dir
+
 
 def running_totals(df: DataFrame, order_col: str, sum_cols, keys=(), num_blocks: int | None = None,
                    with_next: bool = False) -> DataFrame:
@@ -28,7 +30,10 @@ def running_totals(df: DataFrame, order_col: str, sum_cols, keys=(), num_blocks:
     sum_cols = list(sum_cols)
     spark = df.sparkSession
     n = num_blocks or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = df.repartitionByRange(n, *keys, order_col).withColumn("_block", F.spark_partition_id())
+    # Both branches below must see the same blocks. Range bounds are sampled anew for every
+    # exchange, so the rows are written once with the block they fell into.
+    ensure_checkpoint_dir(spark)
+    ranged = df.repartitionByRange(n, *keys, order_col).withColumn("_block", F.spark_partition_id()).checkpoint()
 
     local_w = Window.partitionBy("_block", *keys).orderBy(order_col)
     before_w = local_w.rowsBetween(Window.unboundedPreceding, -1)

@@ -10,11 +10,6 @@ from churnlens.sources.tables import read_table
 from churnlens.streaming import feed_stream as fs
 
 
-# The raw tables sit side by side in one folder; each stream picks its own files.
-FEED_FILES = "order_updates*.parquet"
-LINE_FILES = "order_items*.parquet"
-
-
 def _paths(store: str, name: str) -> tuple[str, str]:
     base = store.rstrip("/")
     return f"{base}/tables/{name}", f"{base}/checkpoints/{name}"
@@ -24,7 +19,8 @@ def stream_feed_dedup(spark: SparkSession, data_dir: str, store: str | None = No
     """Land the feed once per event with normalised status; return the landing table."""
     store = store or new_run_dir(spark, "stream_feed_dedup")
     landing, checkpoint = _paths(store, "landed_events")
-    fs.land_feed(spark, data_dir, landing, checkpoint, pattern=FEED_FILES)
+    source, pattern = fs.table_files(spark, data_dir, "order_updates")
+    fs.land_feed(spark, source, landing, checkpoint, pattern=pattern)
     return fs.read_landed(spark, landing)
 
 
@@ -33,7 +29,8 @@ def stream_current_order_status(spark: SparkSession, data_dir: str, store: str |
     store = store or new_run_dir(spark, "stream_current_order_status")
     path, checkpoint = _paths(store, "current_order_status")
     table = KeyedTable(path, ["order_id"], fs.CURRENT_STATUS)
-    fs.stream_current_status(spark, data_dir, table, checkpoint, pattern=FEED_FILES)
+    source, pattern = fs.table_files(spark, data_dir, "order_updates")
+    fs.stream_current_status(spark, source, table, checkpoint, pattern=pattern)
     return table.read(spark)
 
 
@@ -42,7 +39,8 @@ def stream_daily_status_counts(spark: SparkSession, data_dir: str, store: str |
     store = store or new_run_dir(spark, "stream_daily_status_counts")
     path, checkpoint = _paths(store, "daily_status_counts")
     table = KeyedTable(path, ["day", "status"], fs.DAILY_COUNTS)
-    fs.stream_daily_counts(spark, data_dir, table, checkpoint, pattern=FEED_FILES)
+    source, pattern = fs.table_files(spark, data_dir, "order_updates")
+    fs.stream_daily_counts(spark, source, table, checkpoint, pattern=pattern)
     return table.read(spark)
 
 
@@ -52,7 +50,8 @@ def stream_late_event_drop(spark: SparkSession, data_dir: str, lateness: str = "
     store = store or new_run_dir(spark, "stream_late_event_drop")
     path, checkpoint = _paths(store, "windowed_status_counts")
     table = KeyedTable(path, ["day", "status"], fs.DAILY_COUNTS)
-    fs.stream_windowed_counts(spark, data_dir, table, checkpoint, lateness, pattern=FEED_FILES)
+    source, pattern = fs.table_files(spark, data_dir, "order_updates")
+    fs.stream_windowed_counts(spark, source, table, checkpoint, lateness, pattern=pattern)
     return table.read(spark)
 
 
@@ -62,5 +61,6 @@ def stream_seller_last_sale(spark: SparkSession, data_dir: str, store: str | Non
     path, checkpoint = _paths(store, "seller_last_sale")
     table = KeyedTable(path, ["seller_id"], fs.SELLER_LAST_SALE)
     orders = read_table(spark, data_dir, "shop_orders")
-    fs.stream_seller_last_sale(spark, data_dir, orders, table, checkpoint, pattern=LINE_FILES)
+    source, pattern = fs.table_files(spark, data_dir, "order_items")
+    fs.stream_seller_last_sale(spark, source, orders, table, checkpoint, pattern=pattern)
     return table.read(spark)

@@ -10,6 +10,7 @@ from churnlens.functions.flags import normalized_status
 from churnlens.session import apply_runtime_conf
 from churnlens.schema import ORDER_UPDATES, ORDER_ITEMS
 from churnlens.sources.keyed import KeyedTable
+from churnlens.sources.tables import table_path
 
 DAILY_COUNTS = T.StructType([
     T.StructField("day", T.DateType()),
@@ -43,6 +44,15 @@ def read_stream(spark: SparkSession, source: str, schema: T.StructType,
     return reader.parquet(source)
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """(folder, file pattern) to stream table `name` from: its own folder, or its single file."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return table_path(data_dir, name), None
+    return data_dir, path.getName()
+
+
 def _run(writer, once: bool = True):
     """Start a stream; with once, process everything available now and wait for it to finish."""
     query = writer.trigger(availableNow=True).start() if once else writer.start()
@@ -125,13 +135,15 @@ def stream_windowed_counts(spark: SparkSession, source: str, table: KeyedTable,
                            lateness: str = "3 days", window: str = "1 day",
                            max_files_per_trigger: int | None = None, once: bool = True,
                    pattern: str | None = None):
-    """Status counts per event-time window; events later than `lateness` behind the newest are dropped.
+    """Status counts per event-time window; events that arrive over `lateness` after they happened are dropped.
 
-    The watermark bounds both the de-duplication state and the window state,
-    so this job runs forever in fixed memory at the price of ignoring
-    stragglers.
+    An event's own arrival time decides, so the result doesn't depend on how
+    files fall into micro-batches. The watermark then bounds both the
+    de-duplication state and the window state: this job runs forever in fixed
+    memory at the price of ignoring stragglers.
     """
     events = read_stream(spark, source, ORDER_UPDATES, max_files_per_trigger, pattern)
+    events = events.where(F.col("ingested_at") <= F.col("event_at") + F.expr(f"INTERVAL {lateness}"))
     # Watermarks need a zoned timestamp; the session runs in UTC, so the cast keeps the clock time.
     events = events.withColumn("_event_ts", F.col("event_at").cast("timestamp")).withWatermark("_event_ts", lateness)
     events = events.dropDuplicatesWithinWatermark(["event_id"]).withColumn("status", normalized_status("status"))

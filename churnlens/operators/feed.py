@@ -102,12 +102,12 @@ def refresh_orders(orders: DataFrame, current: DataFrame) -> DataFrame:
 def orders_with_status_as_of(orders: DataFrame, updates: DataFrame, d, unknown: str = "unknown") -> DataFrame:
     """Orders whose status is replaced by the feed's latest status before time d.
 
-    Only events with event_at < d count, so nothing from d onwards leaks into
-    a snapshot at d. An order with no such event gets `unknown`, which never
+    Only events that happened and had arrived before d count, so nothing
+    learnt from d onwards leaks into a snapshot at d. An order with no such event gets `unknown`, which never
     matches a feature filter. Statuses come trimmed and lower-cased.
     """
     t = parse_timestamp(d)
-    before = updates.where(F.col("event_at") < ntz_literal(t))
+    before = updates.where((F.col("event_at") < ntz_literal(t)) & (F.col("ingested_at") < ntz_literal(t)))
     as_of = latest_event(before, with_events=False).select("order_id", F.col("status").alias("_as_of"))
     joined = orders.join(as_of, "order_id", "left")
     return joined.select(*[F.coalesce(F.col("_as_of"), F.lit(unknown)).alias("status") if c == "status"

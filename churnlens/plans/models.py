@@ -59,7 +59,7 @@ def train_from_saved_panel(spark: SparkSession, store: str, start, end, file_typ
         panel = storage.read_panel_table(spark, source)
     elif file_type == "csv":
         source = storage.panel_csv_path(store, start, end)
-        panel, _ = storage.read_panel_csv(spark, source)
+        panel = storage.all_accepted(*storage.read_panel_csv(spark, source), source)
     else:
         raise ValueError("file_type must be 'table' or 'csv'")
     # The saved panel is already materialised and fit_tree persists its input

@@ -40,8 +40,8 @@ def export_panel_csv(spark: SparkSession, data_dir: str, start=P.PANEL_START, en
     """Write the panel as CSV with a header and read it back with the declared types."""
     store = store or new_run_dir(spark, "export_panel_csv")
     churn_training_table(spark, data_dir, start, end, save_csv=True, store=store)
-    accepted, _ = storage.read_panel_csv(spark, storage.panel_csv_path(store, start, end))
-    return accepted
+    path = storage.panel_csv_path(store, start, end)
+    return storage.all_accepted(*storage.read_panel_csv(spark, path), path)
 
 
 def load_panel_csv(spark: SparkSession, data_dir: str, path: str | None = None,
@@ -86,7 +86,7 @@ def _scores(spark, data_dir, d, model_path):
 def append_month(spark: SparkSession, tables: ShopTables, panel_path: str, d) -> DataFrame:
     """Build the panel rows of d and replace only that ref_date partition of the saved panel."""
     rows = features.seller_panel(spark, tables, [parse_date(d)])
-    storage.replace_panel_dates(rows, panel_path)
+    storage.replace_panel_dates(rows, panel_path, [parse_date(d)])
     return storage.read_panel_table(spark, panel_path)
 
 
@@ -113,7 +113,8 @@ def _ledger_path(panel_path: str) -> str:
 
 def finished_dates(spark: SparkSession, panel_path: str) -> set:
     """Reference dates whose panel rows are committed (a list as long as the calendar)."""
-    ledger = storage.read_parquet_table(spark, _ledger_path(panel_path), T.StructType([PANEL["ref_date"]]))
+    ledger = storage.read_parquet_table(spark, _ledger_path(panel_path), T.StructType([PANEL["ref_date"]]),
+                                        missing_as_empty=True)
     return {row.ref_date for row in ledger.distinct().collect()}
 
 
@@ -138,7 +139,7 @@ def backfill_panel(spark: SparkSession, tables: ShopTables, panel_path: str, sta
         todo = todo[:stop_after]
     for i in range(0, len(todo), dates_per_commit):
         group = todo[i:i + dates_per_commit]
-        storage.replace_panel_dates(features.seller_panel(spark, tables, group), panel_path)
+        storage.replace_panel_dates(features.seller_panel(spark, tables, group), panel_path, group)
         (spark.createDataFrame([(d,) for d in group], "ref_date date").write.mode("append")
          .parquet(_ledger_path(panel_path)))
     return storage.read_panel_table(spark, panel_path)

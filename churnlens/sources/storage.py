@@ -62,15 +62,29 @@ def snapshot_table_path(store: str, stage: str) -> str:
     return table_path(store, f"seller_snapshot_{stage}")
 
 
-def read_parquet_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a saved table by column name in schema order; a missing table reads as empty."""
+def read_parquet_table(spark: SparkSession, path: str, schema: T.StructType,
+                       missing_as_empty: bool = False) -> DataFrame:
+    """Read a saved table by column name in schema order.
+
+    A missing column is an error that names it. So is a missing table, unless
+    `missing_as_empty` says that it may not have been written yet.
+    """
     try:
-        df = spark.read.schema(schema).parquet(path)
+        stored = spark.read.parquet(path).columns
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        if "UNABLE_TO_INFER_SCHEMA" in str(exc):  # saved without a single row
+            return spark.createDataFrame([], schema)
+        if missing_as_empty and ("PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)):
             return spark.createDataFrame([], schema)
         raise
-    return df.select(*schema.fieldNames())
+    _require_fields(stored, schema, path)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def _require_fields(stored: list[str], schema: T.StructType, path: str) -> None:
+    lacking = [name for name in schema.fieldNames() if name not in stored]
+    if lacking:
+        raise ValueError(f"{path} lacks the columns {', '.join(lacking)}")
 
 
 def save_snapshot(snapshot: DataFrame, store: str, stage: str) -> str:
@@ -92,15 +106,23 @@ def save_panel_table(panel: DataFrame, store: str, start, end) -> str:
     return path
 
 
-def replace_panel_dates(panel: DataFrame, path: str) -> None:
-    """Replace only the ref_date partitions present in `panel`; other dates stay as they are.
+def replace_panel_dates(panel: DataFrame, path: str, dates) -> None:
+    """Replace the ref_date partitions of `dates` by their rows in `panel`; other dates stay as they are.
+
+    A date without rows any more is left with an empty partition.
 
     Spark writes the new files to a staging folder and swaps the partitions in
     at commit, so an interrupted write leaves the previous state visible and a
     rerun replaces whatever a failed attempt left.
     """
-    (panel.select(*PANEL_COLUMNS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("ref_date").parquet(path))
+    ensure_checkpoint_dir(panel.sparkSession)
+    rows = panel.select(*PANEL_COLUMNS).checkpoint()
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ref_date").parquet(path)
+    present = {row.ref_date for row in rows.select("ref_date").distinct().collect()}
+    for d in dates:
+        if d not in present:
+            (rows.where("false").drop("ref_date").write.mode("overwrite")
+             .option("partitionOverwriteMode", "static").parquet(f"{path}/ref_date={d:%Y-%m-%d}"))
 
 
 def read_panel_table(spark: SparkSession, path: str) -> DataFrame:
@@ -120,12 +142,17 @@ def write_panel_csv(panel: DataFrame, path: str) -> str:
 def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
     """Read a CSV folder with a declared schema; return (accepted rows, rejected rows).
 
+    Columns are matched by the names in the header; a missing one is an error.
+
     Fields that do not parse as their declared type, and lines with a wrong
     number of fields, are rejected with the raw line and a reason.
     """
     if not path:
         raise ValueError("a CSV path is required")
-    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
+    header = spark.read.option("header", True).csv(path).columns
+    _require_fields(header, schema, path)
+    fields = [schema[name] if name in schema.fieldNames() else T.StructField(name, T.StringType()) for name in header]
+    with_corrupt = T.StructType(fields + [T.StructField(CORRUPT, T.StringType())])
     raw = (spark.read.schema(with_corrupt)
            .option("header", True)
            .option("mode", "PERMISSIVE")
@@ -145,6 +172,14 @@ def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType) -> tu
     return accepted, rejected
 
 
+def all_accepted(accepted: DataFrame, rejected: DataFrame, path: str) -> DataFrame:
+    """The accepted rows of a CSV of which no row may be lost; rejected rows are an error."""
+    count = rejected.count()
+    if count:
+        raise ValueError(f"{path} has {count} malformed rows; load it with a quarantine or export it again")
+    return accepted
+
+
 def read_panel_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     return read_csv_checked(spark, path, PANEL)
 
@@ -162,5 +197,4 @@ def write_scores_csv(scores: DataFrame, path: str) -> str:
 
 
 def read_scores_csv(spark: SparkSession, path: str) -> DataFrame:
-    accepted, _ = read_csv_checked(spark, path, SCORES)
-    return accepted
+    return all_accepted(*read_csv_checked(spark, path, SCORES), path)

@@ -168,6 +168,7 @@ def test_status_as_of_removes_look_ahead(spark):
         (4, 3, "Delivered ", t("2023-09-25 10:00:00"), t("2023-09-25 10:01:00"), "carrier"),
         (5, 3, "canceled", t("2023-10-05 10:00:00"), t("2023-10-05 10:01:00"), "backoffice"),
         (6, 4, "delivered", t("2023-10-01 00:00:00"), t("2023-10-01 00:00:01"), "carrier"),
+        (7, 2, "delivered", t("2023-09-28 10:00:00"), t("2023-10-03 10:00:00"), "carrier"),  # reported late
     ], ORDER_UPDATES)
     items = spark.createDataFrame([(o, 1, 7, 70, Decimal("10.00"), Decimal("1.00"), t("2023-09-11 00:00:00"))
                                    for o in (1, 2, 3, 4)], ORDER_ITEMS)

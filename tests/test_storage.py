@@ -152,3 +152,41 @@ def test_backfill_in_groups_of_dates(spark, store):
     assert key(done.collect()) == key(features.seller_panel(spark, tables, DATES).collect())
     with pytest.raises(ValueError):
         backfill_panel(spark, tables, path, "2017-04-01", "2017-09-01", dates_per_commit=0)
+
+
+def test_saved_inputs_must_be_complete(spark, store):
+    from churnlens.plans.models import train_from_saved_panel
+    panel = features.seller_panel(spark, edge_tables(spark), DATES)
+    span = ("2017-04-01", "2017-09-01")
+    with pytest.raises(Exception, match="(?i)path"):
+        train_from_saved_panel(spark, store, *span)
+    panel.drop("revenue").write.partitionBy("ref_date").parquet(storage.panel_table_path(store, *span))
+    with pytest.raises(ValueError, match="revenue"):
+        train_from_saved_panel(spark, store, *span)
+
+
+def test_csv_columns_are_matched_by_name(spark, store):
+    panel = features.seller_panel(spark, edge_tables(spark), DATES)
+    order = [{"revenue": "freight", "freight": "revenue"}.get(c, c) for c in PANEL_COLUMNS]
+    path = os.path.join(store, "swapped")
+    (panel.select(*order).write.option("header", True)
+     .option("timestampNTZFormat", storage.CSV_TIMESTAMP_FORMAT).csv(path))
+    accepted, rejected = storage.read_panel_csv(spark, path)
+    assert key(accepted.collect()) == key(panel.collect()) and rejected.count() == 0
+    panel.drop("freight").write.option("header", True).csv(path + "_short")
+    with pytest.raises(ValueError, match="freight"):
+        storage.read_panel_csv(spark, path + "_short")
+    with pytest.raises(ValueError, match="2 malformed rows"):
+        storage.all_accepted(accepted, accepted.limit(2), path)
+
+
+def test_a_date_without_rows_any_more_is_emptied(spark, store):
+    from dataclasses import replace
+    tables = edge_tables(spark)
+    path = storage.panel_table_path(store, "2017-04-01", "2017-09-01")
+    backfill_panel(spark, tables, path, "2017-04-01", "2017-09-01")
+    gone = replace(tables, orders=tables.orders.where("false"))
+    left = append_month(spark, gone, path, "2017-07-01")
+    assert {r.ref_date for r in left.select("ref_date").distinct().collect()} == set(DATES) - {date(2017, 7, 1)}
+    back = append_month(spark, tables, path, "2017-07-01")
+    assert key(back.collect()) == key(features.seller_panel(spark, tables, DATES).collect())

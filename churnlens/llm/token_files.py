@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -58,12 +59,13 @@ class WaveletMatrix:
         return cls(len(values), zeros, planes)
 
     def to_bytes(self) -> bytes:
-        return b"".join(p.tobytes() for p in self.planes)
+        """All planes, compressed."""
+        return zstandard.compress(b"".join(p.tobytes() for p in self.planes), 1)
 
     @classmethod
     def from_bytes(cls, length: int, zeros: list[int], data: bytes) -> WaveletMatrix:
         size = -(-length // 8)
-        flat = np.frombuffer(data, np.uint8)
+        flat = np.frombuffer(zstandard.decompress(data), np.uint8)
         return cls(length, list(zeros), [flat[i * size:(i + 1) * size] for i in range(len(zeros))])
 
     def values(self) -> np.ndarray:
@@ -171,7 +173,7 @@ def write_shards(docs: DataFrame, path: str, definition: str, end_token: int = 0
             yield _shard(part, seq, ids, kept, encode.dtype)
 
     (ordered.mapInPandas(shards, SHARD_SCHEMA).write.mode("errorifexists")
-     .option("maxRecordsPerFile", 1).option("compression", "zstd").parquet(path))
+     .option("maxRecordsPerFile", 1).option("compression", "uncompressed").parquet(path))
 
 
 def _shard(part: int, seq: int, ids: list, packed: list[bytes], dtype: np.dtype) -> pd.DataFrame:

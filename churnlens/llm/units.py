@@ -23,7 +23,7 @@ WHITE_RUN = re.compile(f"[{WHITE_SPACE}]*")
 
 # Units remembered per process. Frequent units come early and stay; the rest are encoded
 # again when they return, so the limit bounds memory and never changes a result.
-CAPACITY = 1_000_000
+CAPACITY = 800_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -32,23 +32,31 @@ from churnlens.llm.units import encoder
 SHARD_TOKENS = 1 << 20
 RANK_BLOCK = 64  # bytes of a plane between two stored counts of ones
 
-SHARD_SCHEMA = """part int, seq int, n_tokens long, width int, zeros array<long>, planes binary,
+SHARD_SCHEMA = """part int, seq int, n_tokens long, alphabet array<int>, zeros array<long>, planes binary,
                   doc_ids array<long>, doc_tokens array<long>"""
 
 
 class WaveletMatrix:
-    """A sequence of unsigned integers as bit planes, highest bit first."""
+    """A sequence of unsigned integers as bit planes, highest bit first.
 
-    def __init__(self, length: int, zeros: list[int], planes: list[np.ndarray]):
+    The values that occur are numbered in order, so there are only as many planes as their
+    count needs.
+    """
+
+    def __init__(self, length: int, alphabet: np.ndarray, zeros: list[int], planes: list[np.ndarray]):
         self.length = length
+        self.alphabet = alphabet
         self.zeros = zeros
         self.planes = planes
         self._ones: list[np.ndarray] | None = None
 
     @classmethod
     def build(cls, values: np.ndarray) -> WaveletMatrix:
-        width = max(1, int(values.max()).bit_length()) if len(values) else 1
-        zeros, planes, left = [], [], values
+        alphabet = np.flatnonzero(np.bincount(values))
+        codes = np.zeros(int(alphabet[-1]) + 1, values.dtype)
+        codes[alphabet] = np.arange(len(alphabet))
+        width = max(1, (len(alphabet) - 1).bit_length())
+        zeros, planes, left = [], [], codes[values]
         for bit in range(width - 1, -1, -1):
             ones = (left & values.dtype.type(1 << bit)) != 0
             planes.append(np.packbits(ones))
@@ -56,17 +64,17 @@ class WaveletMatrix:
             below = np.flatnonzero(~ones)
             zeros.append(len(below))
             left = np.concatenate([left.take(below), left.take(np.flatnonzero(ones))])
-        return cls(len(values), zeros, planes)
+        return cls(len(values), alphabet, zeros, planes)
 
     def to_bytes(self) -> bytes:
         """All planes, compressed."""
         return zstandard.compress(b"".join(p.tobytes() for p in self.planes), 1)
 
     @classmethod
-    def from_bytes(cls, length: int, zeros: list[int], data: bytes) -> WaveletMatrix:
+    def from_bytes(cls, length: int, alphabet: np.ndarray, zeros: list[int], data: bytes) -> WaveletMatrix:
         size = -(-length // 8)
         flat = np.frombuffer(zstandard.decompress(data), np.uint8)
-        return cls(length, list(zeros), [flat[i * size:(i + 1) * size] for i in range(len(zeros))])
+        return cls(length, np.asarray(alphabet), list(zeros), [flat[i * size:(i + 1) * size] for i in range(len(zeros))])
 
     def values(self) -> np.ndarray:
         """The whole sequence, rebuilt from the lowest plane up."""
@@ -78,7 +86,7 @@ class WaveletMatrix:
             above[np.flatnonzero(~ones)] = out[:zeros]
             above[np.flatnonzero(ones)] = out[zeros:] | dtype(1 << bit)
             out = above
-        return out
+        return self.alphabet.astype(np.uint32).take(out)
 
     def _rank1(self, level: int, position: int) -> int:
         """Ones of a plane before `position`."""
@@ -102,12 +110,10 @@ class WaveletMatrix:
             ones = self._rank1(level, position)
             position = self.zeros[level] + ones if bit else position - ones
             value = value << 1 | bit
-        return value
+        return int(self.alphabet[value])
 
     def _narrow(self, value: int, end: int) -> tuple[int, int]:
-        """Where the occurrences of `value` before `end` lie below the last plane."""
-        if value >> len(self.planes):
-            return 0, 0
+        """Where the occurrences of the value with code `value` before `end` lie below the last plane."""
         start = 0
         for level in range(len(self.planes)):
             ones = self._rank1(level, start), self._rank1(level, end)
@@ -119,14 +125,18 @@ class WaveletMatrix:
 
     def rank(self, value: int, end: int | None = None) -> int:
         """How often `value` occurs before `end` (by default in all)."""
-        start, stop = self._narrow(value, self.length if end is None else end)
+        code = int(np.searchsorted(self.alphabet, value))
+        if code == len(self.alphabet) or self.alphabet[code] != value:
+            return 0
+        start, stop = self._narrow(code, self.length if end is None else end)
         return stop - start
 
     def select(self, value: int, k: int) -> int:
         """Position of occurrence `k` (from 0) of `value`."""
-        start, stop = self._narrow(value, self.length)
-        if not 0 <= k < stop - start:
-            raise IndexError(f"value {value} has {stop - start} occurrences")
+        if not 0 <= k < self.rank(value):
+            raise IndexError(f"value {value} has {self.rank(value)} occurrences")
+        value = int(np.searchsorted(self.alphabet, value))
+        start, _ = self._narrow(value, self.length)
         position = start + k
         for level in range(len(self.planes) - 1, -1, -1):
             one = bool(value >> (len(self.planes) - 1 - level) & 1)
@@ -179,14 +189,14 @@ def write_shards(docs: DataFrame, path: str, definition: str, end_token: int = 0
 def _shard(part: int, seq: int, ids: list, packed: list[bytes], dtype: np.dtype) -> pd.DataFrame:
     matrix = WaveletMatrix.build(np.frombuffer(b"".join(packed), dtype))
     return pd.DataFrame({
-        "part": [part], "seq": [seq], "n_tokens": [matrix.length], "width": [len(matrix.planes)],
+        "part": [part], "seq": [seq], "n_tokens": [matrix.length], "alphabet": [matrix.alphabet.astype(np.int32)],
         "zeros": [matrix.zeros], "planes": [matrix.to_bytes()],
         "doc_ids": [ids], "doc_tokens": [[len(p) // dtype.itemsize for p in packed]]})
 
 
 def open_shard(row) -> WaveletMatrix:
     """The matrix of one shard row."""
-    return WaveletMatrix.from_bytes(row.n_tokens, list(row.zeros), row.planes)
+    return WaveletMatrix.from_bytes(row.n_tokens, row.alphabet, list(row.zeros), row.planes)
 
 
 def _tokens_before(shards: DataFrame) -> DataFrame:
@@ -210,7 +220,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                tokens = open_shard(row).values().astype("<u4")
+                tokens = open_shard(row).values().astype("<u4", copy=False)
                 ends = np.cumsum(row.doc_tokens)
                 starts = ends - row.doc_tokens
                 yield pd.DataFrame({
@@ -233,5 +243,5 @@ def count_token(spark: SparkSession, path: str, token: int) -> DataFrame:
             yield pd.DataFrame({"part": batch["part"], "seq": batch["seq"],
                                 "occurrences": [open_shard(r).rank(token) for r in batch.itertuples()]})
 
-    return (shards.select("part", "seq", "n_tokens", "zeros", "planes")
+    return (shards.select("part", "seq", "n_tokens", "alphabet", "zeros", "planes")
             .mapInPandas(counts, "part int, seq int, occurrences long"))

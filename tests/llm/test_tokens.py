@@ -60,7 +60,7 @@ def test_wavelet_matrix_answers_like_the_sequence():
     rng = np.random.default_rng(6)
     for values in (np.array([7], np.uint16), np.zeros(9, np.uint16), rng.integers(0, 50257, 3000).astype(np.uint16) // 400 * 400):
         built = token_files.WaveletMatrix.build(values)
-        matrix = token_files.WaveletMatrix.from_bytes(built.length, built.zeros, built.to_bytes())
+        matrix = token_files.WaveletMatrix.from_bytes(built.length, built.alphabet, built.zeros, built.to_bytes())
         assert (matrix.values() == values).all()
         places = np.flatnonzero(values == values[0])
         assert matrix.rank(int(values[0])) == len(places)

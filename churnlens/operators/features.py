@@ -10,9 +10,9 @@ is small:
 
 1. Orders are joined to their lines once (lines repeat per lookup row through
    weights, see operators.sales).
-2. Lines collapse to one row per (order, seller), carrying the set of the
-   order's products (bounded by the order's lines). The join already
-   partitions the lines by order, so this needs no shuffle.
+2. Each line becomes one row carrying its sums and one naming its product.
+   They collapse per (order, seller), which needs no shuffle, since the join
+   already partitions the lines by order.
 3. Those rows collapse to one summary per (seller, interval), where intervals
    are the pieces the window bounds cut the time line into. Orders never span
    two intervals, so distinct order counts become plain counts. Partial
@@ -21,8 +21,14 @@ is small:
    Distinct products, which do repeat across intervals, ride along in the
    same grouping as (seller, interval, product) rows.
 4. Each window adds up the summaries of the intervals it covers and counts
-   the distinct products among them (a broadcast join with the window map and
-   one aggregation whose distinct count is expanded by product first).
+   the distinct products among them (a join with the window map and one
+   aggregation whose distinct count is expanded by product first).
+
+Steps 1 to 3 (`interval_summaries`) read the tables; step 4 (`panel_of`) reads
+only the summaries, so a job that builds a panel in portions can keep them.
+
+An order counts as sold when its stored status is the chosen one or, where
+`sold_spans` is given, at the reference dates which that table names.
 """
 
 from __future__ import annotations
@@ -30,7 +36,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.functions.dates import distinct_dates, month_index, parse_date, shift_months
+from churnlens.functions.dates import month_index, parse_date, shift_months
 from churnlens.operators.sales import order_lines, purchased_between, weighted_lines
 from churnlens.operators.windows import FEATURE, LABEL, interval_tables, window_span
 from churnlens.schema import PANEL_COLUMNS, SNAPSHOT_COLUMNS
@@ -45,67 +51,90 @@ def _month_bit(ts):
     return F.call_function("shiftleft", F.lit(1).cast("long"), F.month(ts))
 
 
-def seller_panel(spark: SparkSession, tables: ShopTables, dates, lookback: int = 6,
-                 activity: int = 3, status: str = "delivered", horizon: int | None = 3,
-                 month_rule: str = MONTH_OF_YEAR) -> DataFrame:
-    """Feature snapshots for every date, with future_orders and churned when horizon is set.
+def _tag(kind: int, value, when=None):
+    """A (kind, value) struct in a list, which is empty where `when` does not hold."""
+    tag = F.array(F.struct(F.lit(kind).alias("kind"), value.cast("long").alias("value")))
+    return tag if when is None else F.when(when, tag).otherwise(F.array().cast("array<struct<kind:int,value:bigint>>"))
 
-    Returns ref_date, the 12 snapshot columns and, with a horizon, the label
-    columns; one row per (ref_date, seller_id) including the null seller that
-    orders without lines produce.
-    """
-    if activity < 0 or activity > lookback:
-        raise ValueError("the activity window must lie inside the look-back")
-    if month_rule not in MONTH_RULES:
-        raise ValueError(f"month_rule must be one of {MONTH_RULES}")
-    dates = distinct_dates(dates)
-    lo, hi = window_span(dates, lookback, horizon)
-    day_map, window_map = interval_tables(spark, dates, lookback, horizon)
 
-    orders = purchased_between(tables.orders, lo, hi)
-    if horizon is None:
-        orders = orders.where(F.col("status") == F.lit(status))
-    orders = orders.select("order_id", (F.col("status") == F.lit(status)).alias("_sold"), "purchased_at")
+def interval_summaries(tables: ShopTables, day_map: DataFrame, span, status: str = "delivered",
+                       with_future: bool = True, month_rule: str = MONTH_OF_YEAR,
+                       sold_spans: DataFrame | None = None) -> DataFrame:
+    """Sums, products and months of the sales of each seller in each interval of `day_map`.
+
+    `span` is the first day and the end of all windows. `sold_spans` (order_id, _spans: list of
+    (first, end) reference dates) replaces the status in the orders table; its spans then
+    become part of the key.
+    """
+    orders = purchased_between(tables.orders, *span)
+    spans = []
+    if sold_spans is None:
+        if not with_future:
+            orders = orders.where(F.col("status") == F.lit(status))
+        orders = orders.select("order_id", "purchased_at", (F.col("status") == F.lit(status)).alias("_sold"))
+    else:
+        # One row for the order as such, and one for each span in which it counts as sold.
+        spans = ["_first", "_end"]
+        whole = F.array(F.struct(F.lit(None).cast("date").alias("first"), F.lit(None).cast("date").alias("end")))
+        none = F.array().cast("array<struct<first:date,end:date>>")
+        orders = (orders.select("order_id", "purchased_at").join(sold_spans, "order_id", "left")
+                  .select("order_id", "purchased_at",
+                          F.explode(F.concat(whole, F.coalesce("_spans", none))).alias("_span"))
+                  .select("order_id", "purchased_at", F.col("_span.first").isNotNull().alias("_sold"),
+                          F.col("_span.first").alias("_first"), F.col("_span.end").alias("_end")))
     items = tables.items.select("order_id", "seller_id", "product_id", "price", "freight")
     lines = weighted_lines(order_lines(orders, items), tables)
-    lines = lines.join(F.broadcast(day_map), F.to_date("purchased_at") == F.col("_day")).drop("_day")
+    lines = lines.join(day_map, F.to_date("purchased_at") == F.col("_day")).drop("_day")
 
+    # Kind 0 carries the sums, kind 1 names a product and kind 2 a month (under the year-month rule).
+    sold = F.col("_sold")
+    tags = [_tag(0, F.lit(None)), _tag(1, F.col("product_id"), sold & F.col("product_id").isNotNull())]
+    if month_rule == YEAR_MONTH:
+        tags.append(_tag(2, month_index("purchased_at"), sold))
+    tagged = lines.select("*", F.explode(F.concat(*tags)).alias("_tag")).select(
+        "*", F.col("_tag.kind").alias("_kind"), F.col("_tag.value").alias("_value"))
     w = F.col("_w")
-    per_order = lines.groupBy("order_id", "seller_id", "_k").agg(
-        F.max("_sold").alias("_sold"),
+    keys = ["seller_id", "_k", *spans, "_kind", "_value"]
+    per_order = tagged.groupBy("order_id", "_sold", *keys).agg(
         F.max("purchased_at").alias("_ts"),
         F.sum(F.col("price") * w).alias("_revenue"),
         F.sum(F.col("freight") * w).alias("_freight"),
-        F.sum(F.when(F.col("product_id").isNotNull(), w)).alias("_items"),
-        F.collect_set("product_id").alias("_products"))
-
-    # Each (order, seller) row becomes one row of kind 0 carrying its sums, plus,
-    # for sold orders, one row of kind 1 per product (and of kind 2 for its
-    # month under the year-month rule). A single grouping by (seller,
-    # interval, kind, value) then yields the interval sums and the distinct
-    # products and months of the interval together.
-    sold = F.col("_sold")
-    tags = [F.array(F.struct(F.lit(0).alias("kind"), F.lit(None).cast("long").alias("value")))]
-    tags.append(F.when(sold, F.transform("_products", lambda p: F.struct(F.lit(1).alias("kind"),
-                                                                      p.alias("value"))))
-                .otherwise(F.array().cast("array<struct<kind:int,value:bigint>>")))
-    if month_rule == YEAR_MONTH:
-        tags.append(F.when(sold, F.array(F.struct(F.lit(2).alias("kind"),
-                                                  month_index("_ts").cast("long").alias("value"))))
-                    .otherwise(F.array().cast("array<struct<kind:int,value:bigint>>")))
-    tagged = per_order.select("*", F.explode(F.concat(*tags)).alias("_tag")).select(
-        "*", F.col("_tag.kind").alias("_kind"), F.col("_tag.value").alias("_value"))
+        F.sum(F.when(F.col("product_id").isNotNull(), w)).alias("_items"))
     carrier = F.col("_kind") == 0
     on_sold = carrier & sold
-    per_interval = tagged.groupBy("seller_id", "_k", "_kind", "_value").agg(
+    counted = carrier if sold_spans is None else carrier & ~sold
+    return per_order.groupBy(*keys).agg(
         F.max(F.when(on_sold, F.col("_ts"))).alias("_last"),
         F.sum(F.when(on_sold, F.col("_revenue"))).alias("_revenue"),
         F.sum(F.when(on_sold, F.col("_freight"))).alias("_freight"),
         F.sum(F.when(on_sold, F.col("_items"))).alias("_items"),
         F.count(F.when(on_sold, F.lit(1))).alias("_orders"),
-        F.count(F.when(carrier, F.lit(1))).alias("_any_orders"),
+        F.count(F.when(counted, F.lit(1))).alias("_any_orders"),
         F.bit_or(F.when(on_sold, _month_bit(F.col("_ts")))).alias("_months"))
 
+
+def seller_panel(spark: SparkSession, tables: ShopTables, dates, lookback: int = 6,
+                 activity: int = 3, status: str = "delivered", horizon: int | None = 3,
+                 month_rule: str = MONTH_OF_YEAR, sold_spans: DataFrame | None = None) -> DataFrame:
+    """Feature snapshots for every date, with future_orders and churned when horizon is set.
+
+    Returns ref_date, the 12 snapshot columns and, with a horizon, the label
+    columns; one row per (ref_date, seller_id) including the null seller that
+    orders without lines produce.
+    """
+    if activity < 0 or activity > lookback:
+        raise ValueError("the activity window must lie inside the look-back")
+    if month_rule not in MONTH_RULES:
+        raise ValueError(f"month_rule must be one of {MONTH_RULES}")
+    day_map, window_map = interval_tables(spark, dates, lookback, horizon)
+    summaries = interval_summaries(tables, day_map, window_span(dates, lookback, horizon), status,
+                                   horizon is not None, month_rule, sold_spans)
+    return panel_of(summaries, window_map, lookback, activity, horizon, month_rule)
+
+
+def panel_of(summaries: DataFrame, window_map: DataFrame, lookback: int = 6, activity: int = 3,
+             horizon: int | None = 3, month_rule: str = MONTH_OF_YEAR) -> DataFrame:
+    """The panel rows of the reference dates in `window_map`, from `interval_summaries`."""
     is_feature = F.col("_role") == F.lit(FEATURE)
     aggs = [
         F.max(F.when(is_feature, F.col("_last"))).alias("last_sale_at"),
@@ -120,7 +149,11 @@ def seller_panel(spark: SparkSession, tables: ShopTables, dates, lookback: int =
         aggs.append(F.count_distinct(F.when(is_feature & (F.col("_kind") == 2), F.col("_value"))).alias("_ym"))
     if horizon:
         aggs.append(F.sum(F.when(F.col("_role") == F.lit(LABEL), F.col("_any_orders"))).alias("_future"))
-    joined = per_interval.join(F.broadcast(window_map), "_k").groupBy("ref_date", "seller_id").agg(*aggs)
+    covered = summaries.join(window_map, "_k")
+    if "_first" in summaries.columns:
+        d = F.col("ref_date")
+        covered = covered.where(F.col("_first").isNull() | ((d >= F.col("_first")) & (d < F.col("_end"))))
+    joined = covered.groupBy("ref_date", "seller_id").agg(*aggs)
     active_from = shift_months(F.col("ref_date"), -activity).cast("timestamp_ntz")
     joined = joined.where(F.col("last_sale_at") >= active_from)
     if month_rule == YEAR_MONTH:

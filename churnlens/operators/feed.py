@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.functions.dates import ntz_literal, parse_timestamp
+from churnlens.functions.dates import distinct_dates, ntz_literal, parse_timestamp
 from churnlens.functions.flags import normalized_status
+from churnlens.operators.windows import clamped_day, date_steps
 
 SECONDS_PER_DAY = 86400
 
@@ -112,3 +113,29 @@ def orders_with_status_as_of(orders: DataFrame, updates: DataFrame, d, unknown:
     joined = orders.join(as_of, "order_id", "left")
     return joined.select(*[F.coalesce(F.col("_as_of"), F.lit(unknown)).alias("status") if c == "status"
                            else F.col(c) for c in orders.columns])
+
+
+def status_spans(updates: DataFrame, archive: DataFrame, dates, status: str = "delivered") -> DataFrame:
+    """order_id and _spans: the reference dates [first, end) at which an order was known to have `status`.
+
+    A change is known at the first reference date after both its event and its arrival. Of the
+    changes known at a date the latest event wins (ties: later arrival, larger event_id, the
+    live feed before the archive). Changes are reduced to one per order and date before they
+    are put in order, so an order takes at most as many rows as there are dates.
+    """
+    dates = distinct_dates(dates)
+    last = ntz_literal(dates[-1])
+    changes = (updates.withColumn("live", F.lit(1)).unionByName(archive.withColumn("live", F.lit(0)))
+               .where((F.col("event_at") < last) & (F.col("ingested_at") < last)))
+    known = clamped_day(F.greatest("event_at", "ingested_at"), dates)
+    steps = date_steps(updates.sparkSession, dates)
+    winner = F.struct("event_at", "ingested_at", "event_id", "live", normalized_status("status").alias("status"))
+    per_date = (changes.join(steps, known == F.col("_day"))
+                .groupBy("order_id", F.col("_next").alias("first")).agg(F.max(winner).alias("change")))
+    history = Window.partitionBy("order_id").orderBy("first")
+    spans = per_date.select(
+        "order_id", "first",
+        F.coalesce(F.lead("first").over(history), F.date_add(F.lit(dates[-1]), 1)).alias("end"),
+        F.max("change").over(history.rowsBetween(Window.unboundedPreceding, 0)).alias("change"))
+    return (spans.where(F.col("change.status") == F.lit(status))
+            .groupBy("order_id").agg(F.collect_list(F.struct("first", "end")).alias("_spans")))

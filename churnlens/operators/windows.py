@@ -10,15 +10,16 @@ few interval summaries it covers instead of re-reading every sale it holds.
 Both lookup tables are computed from the parameters alone: the day map has
 one row per calendar day between the first and last bound, and the window map
 one row per (date, role, interval inside the window). Their sizes are known
-(and checked) before the job runs, so they are broadcast.
+before the job runs: up to MAX_BROADCAST_ROWS they are broadcast, and beyond
+that joined like any other table.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions.dates import distinct_dates, shift_months_value
@@ -26,8 +27,13 @@ from churnlens.functions.dates import distinct_dates, shift_months_value
 FEATURE = "feature"
 LABEL = "label"
 
-# Lookup tables above this many rows are refused rather than broadcast.
-MAX_LOOKUP_ROWS = 2_000_000
+# Lookup tables of up to this many rows (of about 20 bytes) are broadcast.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def sized_lookup(table: DataFrame, rows: int) -> DataFrame:
+    """`table`, which has `rows` rows, marked for broadcasting if that is small enough."""
+    return F.broadcast(table) if rows <= MAX_BROADCAST_ROWS else table
 
 
 def window_bounds(d: date, lookback: int, horizon: int | None) -> dict:
@@ -65,8 +71,6 @@ def interval_tables(spark: SparkSession, dates, lookback: int = 6,
     ranges = [(d, role, bisect_left(cuts, lo), bisect_left(cuts, hi)) for d, role, lo, hi in windows]
     span_days = (cuts[-1] - cuts[0]).days
     window_rows = sum(k_hi - k_lo for _, _, k_lo, k_hi in ranges)
-    if span_days > MAX_LOOKUP_ROWS or window_rows > MAX_LOOKUP_ROWS:
-        raise ValueError("too many reference dates or too long a span for one run; split the calendar")
     intervals = spark.createDataFrame(
         [(k, cuts[k], cuts[k + 1]) for k in range(len(cuts) - 1)], "_k int, _start date, _end date")
     day_map = intervals.select(
@@ -74,4 +78,24 @@ def interval_tables(spark: SparkSession, dates, lookback: int = 6,
     spans = spark.createDataFrame(ranges, "ref_date date, _role string, _k_lo int, _k_hi int")
     window_map = spans.select("ref_date", "_role",
                               F.explode(F.sequence("_k_lo", F.col("_k_hi") - 1)).alias("_k"))
-    return day_map, window_map
+    return sized_lookup(day_map, span_days), sized_lookup(window_map, window_rows)
+
+
+def clamped_day(ts, dates) -> Column:
+    """The day of `ts`, moved into the span that `date_steps` covers."""
+    dates = distinct_dates(dates)
+    return F.greatest(F.least(F.to_date(ts), F.lit(dates[-1])), F.lit(dates[0] - timedelta(days=1)))
+
+
+def date_steps(spark: SparkSession, dates) -> DataFrame:
+    """_day -> _reached, the last reference date on or before it, and _next, the first one after it.
+
+    Covers the day before the first date up to the last date; use `clamped_day` to look days up.
+    """
+    dates = distinct_dates(dates)
+    starts = [dates[0] - timedelta(days=1), *dates]
+    steps = [(a, b - timedelta(days=1), a if i else None, b)
+             for i, (a, b) in enumerate(zip(starts, dates))] + [(dates[-1], dates[-1], dates[-1], None)]
+    table = spark.createDataFrame(steps, "_from date, _to date, _reached date, _next date")
+    days = table.select(F.explode(F.sequence("_from", "_to")).alias("_day"), "_reached", "_next")
+    return sized_lookup(days, (dates[-1] - dates[0]).days + 2)

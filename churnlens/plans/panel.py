@@ -9,7 +9,7 @@ from churnlens.operators import features, feed, labels
 from churnlens.operators.sales import sale_lines as _sale_lines
 from churnlens.plans import params as P
 from churnlens.sources import storage
-from churnlens.sources.tables import ShopTables, load_shop_tables
+from churnlens.sources.tables import ShopTables, load_shop_tables, read_table
 
 
 def seller_feature_snapshot(spark: SparkSession, data_dir: str, d=P.REF_DATE) -> DataFrame:
@@ -67,6 +67,24 @@ def churn_training_table(spark: SparkSession, data_dir: str, start=P.PANEL_START
     return panel
 
 
+def panel_status_as_of(spark: SparkSession, data_dir: str, start=P.PANEL_START, end=P.PANEL_END,
+                       save_table: bool = False, store: str | None = None) -> DataFrame:
+    """The labelled monthly panel whose features count only orders known to be delivered at each date.
+
+    `churn_training_table` reads today's status, so its features look ahead: an order delivered
+    after the date counts already. Here statuses come from the feed and its archive, as far as
+    they had arrived by the date. With save_table the panel replaces the saved panel of its
+    range, where training finds it.
+    """
+    dates = panel_dates(start, end)
+    tables = load_shop_tables(spark, data_dir, with_feed=True)
+    spans = feed.status_spans(tables.updates, read_table(spark, data_dir, "order_updates_archive"), dates)
+    panel = features.seller_panel(spark, tables, dates, sold_spans=spans)
+    if save_table:
+        storage.save_panel_table(panel, store or storage.default_store(spark), start, end)
+    return panel
+
+
 def sale_lines(spark: SparkSession, data_dir: str, d=P.REF_DATE) -> DataFrame:
     """Delivered order lines of the six months before d with lookups and the late flag."""
     return _sale_lines(load_shop_tables(spark, data_dir), d)

@@ -13,6 +13,9 @@ SCORE_DATE = "2023-10-01"
 STATUS_AS_OF = "2023-09-01 00:00:00"
 # The status feed starts on 2023-04-01; this date's six-month look-back lies inside it.
 STATUS_AS_OF_SNAPSHOT = "2023-10-01"
+# Months of features before, and of the churn label after, each date of a panel.
+LOOKBACK = 6
+HORIZON = 3
 TRAIN_DEPTH = 8
 EVAL_DEPTH = 10
 MAX_BINS = 1024

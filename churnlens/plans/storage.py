@@ -9,8 +9,9 @@ from pyspark.sql import types as T
 from churnlens.functions.dates import parse_date, shift_months_value
 from churnlens.model import tree
 from churnlens.operators import features, summary
+from churnlens.operators.windows import interval_tables, window_span
 from churnlens.plans import params as P
-from churnlens.plans.models import ensure_model, train_from_saved_panel
+from churnlens.plans.models import ensure_model, materialize, train_from_saved_panel
 from churnlens.plans.panel import churn_training_table, panel_dates
 from churnlens.schema import PANEL
 from churnlens.session import new_run_dir
@@ -122,13 +123,12 @@ def backfill_panel(spark: SparkSession, tables: ShopTables, panel_path: str, sta
                    stop_after: int | None = None, dates_per_commit: int = 1) -> DataFrame:
     """Build the panel into panel_path, skipping dates finished by an earlier run.
 
-    Dates are built `dates_per_commit` at a time (one date at a time by
-    default): each group is one plan that replaces only its own ref_date
-    partitions, and its dates are recorded as finished only after that write
-    commits. A run stopped at any point therefore leaves whole dates only,
-    and a restart redoes at most the group in flight. Larger groups read the
-    shared look-back months once per group instead of once per date.
-    stop_after ends the run after that many new dates (to stop a long run in
+    The tables are read once per run, for all dates still to build: their interval summaries are
+    kept in the shared folder, and every commit reads only those. Dates are committed
+    `dates_per_commit` at a time (one by default): each group replaces only its own ref_date
+    partitions, and its dates are recorded as finished only after that write commits. A run
+    stopped at any point therefore leaves whole dates only, and a restart redoes at most the
+    group in flight. stop_after ends the run after that many new dates (to stop a long run in
     steps).
     """
     if dates_per_commit < 1:
@@ -137,9 +137,14 @@ def backfill_panel(spark: SparkSession, tables: ShopTables, panel_path: str, sta
     todo = [d for d in panel_dates(start, end) if d not in done]
     if stop_after is not None:
         todo = todo[:stop_after]
+    if todo:
+        day_map, window_map = interval_tables(spark, todo, P.LOOKBACK, P.HORIZON)
+        summaries = materialize(
+            features.interval_summaries(tables, day_map, window_span(todo, P.LOOKBACK, P.HORIZON)))
     for i in range(0, len(todo), dates_per_commit):
         group = todo[i:i + dates_per_commit]
-        storage.replace_panel_dates(features.seller_panel(spark, tables, group), panel_path, group)
+        rows = features.panel_of(summaries, window_map.where(F.col("ref_date").isin(group)))
+        storage.replace_panel_dates(rows, panel_path, group)
         (spark.createDataFrame([(d,) for d in group], "ref_date date").write.mode("append")
          .parquet(_ledger_path(panel_path)))
     return storage.read_panel_table(spark, panel_path)

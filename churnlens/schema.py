@@ -57,6 +57,7 @@ TABLE_SCHEMAS = {
     "sellers": SELLERS,
     "products": PRODUCTS,
     "order_updates": ORDER_UPDATES,
+    "order_updates_archive": ORDER_UPDATES,
 }
 
 # The ten model features, in the order the tree sees them.

@@ -76,7 +76,10 @@ def test_window_intervals_cover_each_window_exactly(spark):
             assert windows[(d, role)] == expected
 
 
-def test_oversized_calendars_are_refused(spark):
-    from churnlens.operators import windows
-    with pytest.raises(ValueError):
-        windows.interval_tables(spark, [date(100, 1, 1), date(9000, 1, 1)], 6, 3)
+def test_calendars_too_large_to_broadcast_give_the_same_panel(spark, monkeypatch):
+    from churnlens.operators import features, windows
+    from tests.fixtures import edge_tables
+    dates = [date(2017, 6, 1) + timedelta(days=i) for i in range(40)]
+    small = sorted(map(str, features.seller_panel(spark, edge_tables(spark), dates).collect()))
+    monkeypatch.setattr(windows, "MAX_BROADCAST_ROWS", 0)
+    assert small and sorted(map(str, features.seller_panel(spark, edge_tables(spark), dates).collect())) == small

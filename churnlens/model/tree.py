@@ -147,6 +147,28 @@ def leaf_churn_shares(scored: DataFrame) -> DataFrame:
                           (F.col("churners") / F.col("leaf_rows")).cast("double").alias("churn_share"))
 
 
+def split_paths(spark: SparkSession, model: PipelineModel) -> DataFrame:
+    """The splits on the way to each leaf: what they test, and the churn share before and after.
+
+    One row per (leaf, step), with leaves numbered as `predict` does: from left to right.
+    """
+    names = feature_names(model)
+    rows, leaf = [], 0
+    waiting = [(tree_stage(model)._call_java("rootNode"), [])]
+    while waiting:
+        node, path = waiting.pop()
+        if node.getClass().getSimpleName() == "LeafNode":
+            rows += [(leaf, step, *test) for step, test in enumerate(path, 1)]
+            leaf += 1
+            continue
+        split, share = node.split(), node.prediction()
+        for child, above in ((node.rightChild(), True), (node.leftChild(), False)):  # the left one is popped first
+            test = (names[split.featureIndex()], split.threshold(), above, share, child.prediction())
+            waiting.append((child, [*path, test]))
+    return spark.createDataFrame(rows, "leaf long, step int, feature string, threshold double, above boolean, "
+                                       "share_before double, share_after double")
+
+
 def save_model(model: PipelineModel, path: str) -> str:
     """Save the pipeline (feature names and tree), replacing an earlier model at path."""
     model.write().overwrite().save(path)

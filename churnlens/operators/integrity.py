@@ -22,40 +22,37 @@ def _rows(pairs: DataFrame, names) -> DataFrame:
 def data_integrity_report(tables: ShopTables) -> DataFrame:
     """One row per defect check with its count.
 
-    Each table is read once per kind of check: order lines are left-joined
-    to the order, seller and product keys and counted in one aggregation,
-    orders are left-joined to the order ids that have lines, and exact line
+    Order lines are counted per order, seller and product before these counts meet the
+    other tables, so no join ever sees the lines of a large seller one by one. Exact line
     copies come from one grouping over all columns.
     """
     orders, items, sellers, products = tables.orders, tables.items, tables.sellers, tables.products
-    flag = F.lit(True)
-    order_keys = orders.select("order_id").distinct().withColumn("_known_order", flag)
-    seller_keys = sellers.select("seller_id").distinct().withColumn("_known_seller", flag)
-    product_keys = products.select("product_id").distinct().withColumn("_known_product", flag)
-    lines = (items.select("order_id", "seller_id", "product_id")
-             .join(order_keys, "order_id", "left")
-             .join(seller_keys, "seller_id", "left")
-             .join(product_keys, "product_id", "left"))
-    line_counts = lines.agg(
-        F.count(F.when(F.col("_known_order").isNull(), 1)).alias("orphan_lines"),
-        F.count(F.when(F.col("_known_seller").isNull(), 1)).alias("unknown_seller_lines"),
-        F.count(F.when(F.col("product_id").isNotNull() & F.col("_known_product").isNull(), 1))
-        .alias("unknown_product_lines"),
-        F.count(F.when(F.col("product_id").isNull(), 1)).alias("null_product_lines"))
+
+    def lines_per(key):
+        return items.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_lines"))
+
+    by_order = orders.select("order_id", "status", F.lit(1).alias("_row")).join(
+        lines_per("order_id"), F.col("order_id") == F.col("_key"), "full")
+    order_counts = by_order.agg(
+        F.count(F.when(F.col("_lines").isNull(), 1)).alias("orders_without_lines"),
+        F.count(F.when(F.col("status") != normalized_status("status"), 1)).alias("nonstandard_status_orders"),
+        F.sum(F.when(F.col("_row").isNull(), F.col("_lines"))).alias("orphan_lines"))
+    seller_rows = sellers.groupBy("seller_id").agg(F.count(F.lit(1)).alias("_rows"))
+    seller_counts = seller_rows.join(lines_per("seller_id"), F.col("seller_id") == F.col("_key"), "full").agg(
+        F.count(F.when(F.col("_rows") > 1, 1)).alias("repeated_seller_keys"),
+        F.sum(F.when(F.col("_rows").isNull(), F.col("_lines"))).alias("unknown_seller_lines"))
+    known = products.select("product_id").distinct()
+    product_counts = lines_per("product_id").join(known, F.col("product_id") == F.col("_key"), "left").agg(
+        F.sum(F.when(F.col("_key").isNull(), F.col("_lines"))).alias("null_product_lines"),
+        F.sum(F.when(F.col("_key").isNotNull() & F.col("product_id").isNull(), F.col("_lines")))
+        .alias("unknown_product_lines"))
     copies = (items.groupBy(*items.columns).agg(F.count(F.lit(1)).alias("_n"))
               .agg(F.sum(F.col("_n") - 1).alias("repeated_line_rows")))
-    with_lines = items.select("order_id").distinct().withColumn("_has_lines", flag)
-    order_counts = orders.select("order_id", "status").join(with_lines, "order_id", "left").agg(
-        F.count(F.when(F.col("_has_lines").isNull(), 1)).alias("orders_without_lines"),
-        F.count(F.when(F.col("status") != normalized_status("status"), 1)).alias("nonstandard_status_orders"))
-    seller_counts = (sellers.groupBy("seller_id").agg(F.count(F.lit(1)).alias("_n"))
-                     .agg(F.count(F.when(F.col("_n") > 1, 1)).alias("repeated_seller_keys")))
     parts = [
-        _rows(order_counts, ["orders_without_lines", "nonstandard_status_orders"]),
-        _rows(line_counts, ["orphan_lines", "unknown_seller_lines", "unknown_product_lines",
-                            "null_product_lines"]),
+        _rows(order_counts, ["orders_without_lines", "nonstandard_status_orders", "orphan_lines"]),
+        _rows(seller_counts, ["repeated_seller_keys", "unknown_seller_lines"]),
+        _rows(product_counts, ["null_product_lines", "unknown_product_lines"]),
         _rows(copies, ["repeated_line_rows"]),
-        _rows(seller_counts, ["repeated_seller_keys"]),
     ]
     return reduce(DataFrame.unionByName, parts)
 

@@ -6,12 +6,14 @@ multiply sums but never change a maximum or a distinct count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnlens.functions.dates import date_literal, ntz_literal, parse_date, shift_months_value
+from churnlens.functions.dates import (
+    date_literal, distinct_dates, ntz_literal, parse_date, shift_months, shift_months_value)
 from churnlens.functions.flags import zero_fill
 from churnlens.operators.sales import order_lines, purchased_between, with_status
+from churnlens.operators.windows import clamped_day, date_steps, interval_tables, window_span
 from churnlens.sources.tables import ShopTables
 
 
@@ -79,3 +81,44 @@ def churn_labels_at(tables: ShopTables, d, lookback: int = 6, activity: int = 3,
         "seller_id",
         zero_fill("future_orders").alias("future_orders"),
         F.when(zero_fill("future_orders") == 0, 1).otherwise(0).cast("int").alias("churned"))
+
+
+def silent_seller_returns(spark: SparkSession, tables: ShopTables, dates, longest: int = 12, activity: int = 3,
+                          status: str = "delivered") -> DataFrame:
+    """Per date and months of silence after it: active sellers, silent ones, and silent ones that sold again.
+
+    Sales are reduced to days per seller first. A seller is silent until its first sale on or
+    after the date, so that one day answers every length of silence. Silences that would end
+    after the last purchase of all are left out.
+    """
+    if longest < 1:
+        raise ValueError("the longest silence must be at least one month")
+    dates = distinct_dates(dates)
+    last = tables.orders.agg(F.max(F.to_date("purchased_at"))).first()[0]
+    day_map, window_map = interval_tables(spark, dates, activity)
+    orders = tables.orders.where(F.col("purchased_at") >= ntz_literal(window_span(dates, activity, None)[0]))
+    orders = orders.select("order_id", F.to_date("purchased_at").alias("day"),
+                           (F.col("status") == F.lit(status)).alias("sold"))
+    items = tables.items.select("order_id", "seller_id").where(F.col("seller_id").isNotNull())
+    days = orders.join(items, "order_id").groupBy("seller_id", "day").agg(F.max("sold").alias("sold"))
+    active = (days.where("sold").join(day_map, F.col("day") == F.col("_day")).join(window_map, "_k")
+              .select("seller_id", "ref_date", F.lit(True).alias("active"), F.lit(None).cast("date").alias("day")))
+    sales = (days.where(F.col("day") >= F.lit(dates[0]))
+             .join(date_steps(spark, dates), clamped_day("day", dates) == F.col("_day"))
+             .select("seller_id", F.col("_reached").alias("ref_date"), F.lit(False).alias("active"), "day"))
+    per_date = active.unionByName(sales).groupBy("seller_id", "ref_date").agg(
+        F.max("active").alias("active"), F.min("day").alias("day"))
+    onwards = (Window.partitionBy("seller_id").orderBy(F.col("ref_date").desc())
+               .rowsBetween(Window.unboundedPreceding, 0))
+    sellers = (per_date.select("ref_date", "active", F.min("day").over(onwards).alias("next_sale")).where("active")
+               .groupBy("ref_date", "next_sale").agg(F.count(F.lit(1)).alias("n")))
+    checks = sellers.select("*", F.explode(F.sequence(F.lit(1), F.lit(longest))).alias("months"))
+    end = shift_months("ref_date", F.col("months"))
+    later = F.col("next_sale") >= end
+
+    def total(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("long")
+
+    return (checks.where(end <= F.lit(last)).groupBy("ref_date", "months")
+            .agg(F.sum("n").alias("active"), total(F.col("next_sale").isNull() | later).alias("silent"),
+                 total(later).alias("returned")))

@@ -76,39 +76,44 @@ def late_delivery_rate_by_seller(tables: ShopTables, d, lookback: int = 6,
                              (F.col("late_orders") / F.col("orders")).cast("double").alias("late_rate"))
 
 
-def revenue_by_state_and_category(lines: DataFrame) -> DataFrame:
-    """Revenue, line count and distinct sellers of sale lines by seller state and category."""
-    known = lines.where(F.col("seller_id").isNotNull())
-    return known.groupBy("state", "category").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("price").cast("double").alias("revenue"),
+def revenue_by_state_and_category(tables: ShopTables, d, lookback: int = 6,
+                                  status: str = "delivered") -> DataFrame:
+    """Revenue, line count and distinct sellers of the look-back's sale lines by seller state and category.
+
+    Lines are summed per seller and product before they meet the lookups, whose repeated rows
+    repeat these sums as they would repeat the lines.
+    """
+    d = parse_date(d)
+    orders = with_status(purchased_between(tables.orders, shift_months_value(d, -lookback), d), status)
+    items = tables.items.select("order_id", "seller_id", "product_id", "price").where(F.col("seller_id").isNotNull())
+    sums = (orders.select("order_id").join(items, "order_id").groupBy("seller_id", "product_id")
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("price").alias("revenue")))
+    placed = (sums.join(tables.sellers.select("seller_id", "state"), "seller_id", "left")
+              .join(tables.products.select("product_id", "category"), "product_id", "left"))
+    return placed.groupBy("state", "category").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("revenue").cast("double").alias("revenue"),
         F.count_distinct("seller_id").alias("sellers"))
 
 
 def seller_first_sale_cohorts(tables: ShopTables) -> DataFrame:
     """Sellers grouped by month of first delivered sale, counted as active in each later month.
 
-    Activity is reduced to distinct (seller, month) pairs first, so the work
-    per seller is bounded by the number of months. The grid of
-    (cohort, months_after) is bounded by the months the data spans.
+    Activity is reduced to distinct (seller, month) pairs first, so the work per seller is
+    bounded by the number of months, and then to one row per cohort that maps its months to
+    sellers. Months without sales are filled in from that row.
     """
     lines = delivered_lines(tables).where(F.col("seller_id").isNotNull())
     active = lines.select("seller_id", F.trunc("purchased_at", "month").alias("month")).distinct()
-    first = active.groupBy("seller_id").agg(F.min("month").alias("cohort"))
-    counts = (active.join(first, "seller_id")
-              .select("cohort", F.months_between("month", "cohort").cast("int").alias("months_after"))
-              .groupBy("cohort", "months_after").agg(F.count(F.lit(1)).alias("sellers")))
-    span = Window.partitionBy(F.lit(0))
-    months = active.select("month").distinct()
-    cohorts = first.select("cohort").distinct()
-    tagged = (months.select(F.col("month").alias("m"), F.lit(None).cast("date").alias("cohort"))
-              .unionByName(cohorts.select(F.lit(None).cast("date").alias("m"), "cohort"))
-              .withColumn("last", F.max("m").over(span))
-              .where(F.col("cohort").isNotNull()))
-    grid = tagged.select("cohort", F.explode(F.sequence(
-        F.lit(0), F.months_between("last", "cohort").cast("int"))).alias("months_after"))
-    return grid.join(counts, ["cohort", "months_after"], "left").select(
-        "cohort", "months_after", F.coalesce("sellers", F.lit(0).cast("long")).alias("sellers"))
+    counts = (active.withColumn("cohort", F.min("month").over(Window.partitionBy("seller_id")))
+              .groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("sellers")))
+    cohorts = counts.groupBy("cohort").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "sellers"))).alias("by_month"), F.max("month").alias("last"))
+    # One row per cohort: as many as the data has months.
+    spans = cohorts.withColumn("last", F.max("last").over(Window.partitionBy(F.lit(0))))
+    months = F.sequence("cohort", "last", F.expr("INTERVAL 1 MONTH"))
+    return spans.select("cohort", "by_month", F.posexplode(months).alias("months_after", "month")).select(
+        "cohort", "months_after", F.coalesce(F.try_element_at("by_month", "month"), F.lit(0)).alias("sellers"))
 
 
 def window_bounds_by_day(orders: DataFrame, lookback: int = 6, activity: int = 3,

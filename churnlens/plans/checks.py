@@ -70,6 +70,13 @@ def check_sql() -> dict[str, str]:
         "training_rows": P.load_sql("training_rows", panel=panel_sql),
         "score_metrics": P.load_sql("score_metrics", panel=panel_sql),
         "seller_churn_by_state": P.load_sql("seller_churn_by_state", panel=panel_sql),
+        "panel_status_as_of": P.panel_sql(
+            sold=P.load_sql("delivered_as_known", start=P.PANEL_START, end=P.PANEL_END)),
+        "refresh_panel_from_feed": P.panel_sql(orders=P.load_sql("refreshed_orders", current=current)),
+        "silent_seller_returns": P.load_sql("silent_seller_returns", start=P.PANEL_START, end=P.PANEL_END,
+                                            longest=P.LONGEST_SILENCE),
+        "feature_drift": P.load_sql("feature_drift", panel=panel_sql, snapshot=P.snapshot_sql(P.SCORE_DATE)),
+        "dated_sql_report": P.load_sql("dated_sql_report", start=P.PANEL_START, end=P.PANEL_END),
         "seller_feature_snapshot_status_as_of": P.load_sql(
             "seller_feature_snapshot_status_as_of", **P.window_params(P.STATUS_AS_OF_SNAPSHOT)),
     }

@@ -9,15 +9,16 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.functions.dates import monthly_calendar
-from churnlens.model import metrics, splits, tree
+from churnlens.functions.dates import monthly_calendar, parse_date
+from churnlens.model import drift, metrics, splits, tree
 from churnlens.operators import features, summary
+from churnlens.operators.running import running_totals
 from churnlens.plans import params as P
 from churnlens.plans.panel import churn_training_table, panel_dates
 from churnlens.schema import FEATURES, LABEL
 from churnlens.session import ensure_checkpoint_dir, new_run_dir
 from churnlens.sources import storage
-from churnlens.sources.tables import load_shop_tables
+from churnlens.sources.tables import load_shop_tables, read_table, scan_query
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -40,6 +41,13 @@ def model_path(store: str) -> str:
     return f"{store.rstrip('/')}/models/churn_tree"
 
 
+# Selects the call list from the score and snapshot tables, by their names.
+REVENUE_AT_RISK = """
+    SELECT s.seller_id, s.churn_prob, f.revenue, s.churn_prob * f.revenue AS revenue_at_risk
+    FROM IDENTIFIER(:scores) s JOIN IDENTIFIER(:snapshot) f ON f.seller_id = s.seller_id
+"""
+
+
 @dataclass
 class TrainResult:
     model: PipelineModel
@@ -99,6 +107,52 @@ def score_active_sellers(spark: SparkSession, data_dir: str, d=P.SCORE_DATE,
     return tree.score_snapshot(model, snapshot)
 
 
+def score_explanations(spark: SparkSession, data_dir: str, d=P.SCORE_DATE,
+                       model_path: str | None = None) -> DataFrame:
+    """Why each active seller got its score: the splits it passed, and how each moved the churn share."""
+    model = ensure_model(spark, data_dir, model_path)
+    snapshot = features.seller_feature_snapshot(spark, load_shop_tables(spark, data_dir), d)
+    scored = tree.predict(model, snapshot.where(F.col("seller_id").isNotNull()))
+    # At most one row per level and leaf of the tree.
+    passed = scored.join(F.broadcast(tree.split_paths(spark, model)), tree.LEAF)
+    value = F.coalesce(*[F.when(F.col("feature") == f, F.col(f).cast("double")) for f in FEATURES])
+    return passed.select("seller_id", "step", "feature", value.alias("value"), "threshold", "above",
+                         "share_before", "share_after")
+
+
+def retention_call_list(spark: SparkSession, data_dir: str, d=P.SCORE_DATE, model_path: str | None = None,
+                        store: str | None = None) -> DataFrame:
+    """Active sellers by the revenue their churn would cost, the costliest first.
+
+    Saves the scores and the snapshot as the tables `churn_scores_<d>` and `seller_snapshot_<d>`,
+    replacing earlier ones, and selects the list from them; SQL can read both by these names.
+    """
+    store = store or new_run_dir(spark, "retention_call_list")
+    day = f"{parse_date(d):%Y%m%d}"
+    names = {"snapshot": f"seller_snapshot_{day}", "scores": f"churn_scores_{day}"}
+    model = ensure_model(spark, data_dir, model_path)
+    snapshot = features.seller_feature_snapshot(spark, load_shop_tables(spark, data_dir), d)
+    storage.save_named_table(snapshot, names["snapshot"], store)
+    storage.save_named_table(tree.score_snapshot(model, spark.table(names["snapshot"])), names["scores"], store)
+    at_risk = scan_query(spark, REVENUE_AT_RISK, **names)
+    # Positions come from running totals, so that no task sorts all sellers.
+    order = F.struct(F.col("revenue_at_risk").isNull(), -F.col("revenue_at_risk"), F.col("seller_id"))
+    ranked = running_totals(at_risk.withColumns({"_order": order, "_one": F.lit(1)}), "_order", ["_one"])
+    sellers = read_table(spark, data_dir, "sellers").groupBy("seller_id").agg(
+        F.min(F.struct("state", "city", "zip_prefix")).alias("_at"))
+    return ranked.join(sellers, "seller_id", "left").select(
+        (F.col("_one_before") + 1).cast("long").alias("position"), "seller_id", "churn_prob", "revenue",
+        "revenue_at_risk", "_at.state", "_at.city", "_at.zip_prefix")
+
+
+def feature_drift(spark: SparkSession, data_dir: str, start=P.PANEL_START, end=P.PANEL_END,
+                  d=P.SCORE_DATE) -> DataFrame:
+    """How far each feature at a scoring date has moved from the training panel: when to fit anew."""
+    snapshot = features.seller_feature_snapshot(spark, load_shop_tables(spark, data_dir), d)
+    return drift.feature_drift(training_rows(spark, data_dir, start, end, P.MISSING),
+                               snapshot.where(F.col("seller_id").isNotNull()))
+
+
 def score_history(spark: SparkSession, data_dir: str, dates=None,
                   model_path: str | None = None) -> DataFrame:
     """Backtest: scores at each date from one model, next to the label learnt later."""

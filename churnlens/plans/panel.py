@@ -102,6 +102,12 @@ def churn_labels_at(spark: SparkSession, data_dir: str, d=P.REF_DATE) -> DataFra
     return labels.churn_labels_at(load_shop_tables(spark, data_dir), d)
 
 
+def silent_seller_returns(spark: SparkSession, data_dir: str, start=P.PANEL_START, end=P.PANEL_END,
+                          longest: int = P.LONGEST_SILENCE) -> DataFrame:
+    """How many sellers that fell silent sold again later: a check of the three-month churn rule."""
+    return labels.silent_seller_returns(spark, load_shop_tables(spark, data_dir), panel_dates(start, end), longest)
+
+
 def seller_active_month_ratio(spark: SparkSession, data_dir: str, d=P.REF_DATE) -> DataFrame:
     return labels.seller_active_months(load_shop_tables(spark, data_dir), d)
 

@@ -16,6 +16,7 @@ STATUS_AS_OF_SNAPSHOT = "2023-10-01"
 # Months of features before, and of the churn label after, each date of a panel.
 LOOKBACK = 6
 HORIZON = 3
+LONGEST_SILENCE = 12
 TRAIN_DEPTH = 8
 EVAL_DEPTH = 10
 MAX_BINS = 1024
@@ -42,9 +43,9 @@ def load_sql(name: str, **params) -> str:
     return text.format(**params) if params else text
 
 
-def panel_sql(start=PANEL_START, end=PANEL_END) -> str:
+def panel_sql(start=PANEL_START, end=PANEL_END, sold="o.status = 'delivered'", orders="shop_orders") -> str:
     """Check SQL of the labelled panel (first-of-month dates only)."""
-    return load_sql("churn_training_table", start=start, end=end)
+    return load_sql("churn_training_table", start=start, end=end, sold=sold, orders=orders)
 
 
 def snapshot_sql(d=REF_DATE) -> str:

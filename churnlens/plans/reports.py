@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators import features, integrity, reports, summary
-from churnlens.operators.sales import sale_lines
 from churnlens.plans import params as P
-from churnlens.plans.panel import churn_training_table
-from churnlens.sources.tables import load_shop_tables, read_table
+from churnlens.plans.panel import churn_training_table, panel_dates
+from churnlens.sources.tables import dated_query, load_shop_tables, read_table
 
 
 def purchase_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,13 +56,34 @@ def late_delivery_rate_by_seller(spark: SparkSession, data_dir: str, d=P.REF_DAT
 
 
 def revenue_by_state_and_category(spark: SparkSession, data_dir: str, d=P.REF_DATE) -> DataFrame:
-    return reports.revenue_by_state_and_category(sale_lines(load_shop_tables(spark, data_dir), d))
+    return reports.revenue_by_state_and_category(load_shop_tables(spark, data_dir), d)
 
 
 def seller_first_sale_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.seller_first_sale_cohorts(load_shop_tables(spark, data_dir))
 
 
+# Delivered lines of the six months before :d by seller state, and those handed to the carrier late.
+# The start of the six months keeps the day of :d, spilling over short months.
+LATE_HAND_OVERS = """
+    WITH lines AS (
+        SELECT DISTINCT i.*, o.shipped_at
+        FROM shop_orders o JOIN order_items i ON i.order_id = o.order_id
+        WHERE o.status = 'delivered' AND o.purchased_at < :d
+          AND o.purchased_at >= date_add(add_months(trunc(:d, 'month'), -6), dayofmonth(:d) - 1)
+    ), places AS (SELECT seller_id, min(state) AS state FROM sellers GROUP BY seller_id)
+    SELECT p.state, count(*) AS lines, count_if(l.shipped_at > l.shipping_limit_at) AS late_lines
+    FROM lines l LEFT JOIN places p ON p.seller_id = l.seller_id
+    GROUP BY p.state
+"""
+
+
+def dated_sql_report(spark: SparkSession, data_dir: str, start=P.PANEL_START, end=P.PANEL_END,
+                     sql: str = LATE_HAND_OVERS) -> DataFrame:
+    """Results of SQL text with a date parameter `:d`, for every monthly date; by default late hand-overs."""
+    return dated_query(spark, data_dir, sql, panel_dates(start, end))
+
+
 def window_bounds_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.window_bounds_by_day(read_table(spark, data_dir, "shop_orders"))
 

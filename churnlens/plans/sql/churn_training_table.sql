@@ -1,6 +1,6 @@
 -- Labelled monthly panel for the first-of-month dates {start} .. {end}: the
 -- feature snapshot of each date plus its distinct orders of any status in the
--- next three months.
+-- next three months. {{orders}} names the orders read for features, {{sold}} says which count.
 WITH cal AS (
     SELECT CAST(g AS DATE) AS ref_date
     FROM generate_series(DATE '{start}', DATE '{end}', INTERVAL 1 MONTH) t(g)
@@ -8,12 +8,12 @@ WITH cal AS (
     SELECT c.ref_date, o.order_id, o.purchased_at, i.seller_id, i.product_id, i.price, i.freight,
            s.state, p.category
     FROM cal c
-    JOIN shop_orders o
+    JOIN {orders} o
       ON o.purchased_at >= c.ref_date - INTERVAL 6 MONTH AND o.purchased_at < c.ref_date
     LEFT JOIN order_items i ON o.order_id = i.order_id
     LEFT JOIN sellers s ON i.seller_id = s.seller_id
     LEFT JOIN products p ON i.product_id = p.product_id
-    WHERE o.status = 'delivered'
+    WHERE {sold}
 ), agg AS (
     SELECT ref_date, seller_id,
            max(purchased_at) AS last_sale_at,

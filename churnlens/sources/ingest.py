@@ -1,7 +1,8 @@
 """Ingest raw orders and order lines: declared schema, reload copies removed, bad rows quarantined.
 
-Accepted and rejected rows come out of the same read, so every input row
-lands in exactly one of the two. Rejected rows carry the reason.
+Rows are judged once and kept in the shared folder, from where accepted and
+rejected rows are taken, so every input row lands in exactly one of the two.
+Rejected rows carry the reason.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.schema import ORDER_ITEMS, ORDERS
+from churnlens.session import ensure_checkpoint_dir
 
 
 def split_orders(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -29,8 +31,10 @@ def split_orders(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         "reason",
         F.when(F.col("_rows") > 1, F.lit("repeated order_id"))
         .when(F.col("purchased_at").isNull(), F.lit("null purchased_at")))
+    ensure_checkpoint_dir(raw.sparkSession)
+    checked = checked.select(*cols, "reason").unionByName(null_key).checkpoint()
     accepted = checked.where(F.col("reason").isNull()).select(*cols)
-    rejected = checked.where(F.col("reason").isNotNull()).select(*cols, "reason").unionByName(null_key)
+    rejected = checked.where(F.col("reason").isNotNull())
     return accepted, rejected
 
 
@@ -48,8 +52,10 @@ def split_order_items(raw: DataFrame, orders: DataFrame) -> tuple[DataFrame, Dat
         "reason",
         F.when(F.col("_known").isNull(), F.lit("unknown order"))
         .when(F.col("price").isNull(), F.lit("null price")))
+    ensure_checkpoint_dir(raw.sparkSession)
+    checked = checked.select(*cols, "reason").checkpoint()
     accepted = checked.where(F.col("reason").isNull()).select(*cols)
-    rejected = checked.where(F.col("reason").isNotNull()).select(*cols, "reason")
+    rejected = checked.where(F.col("reason").isNotNull())
     return accepted, rejected
 
 

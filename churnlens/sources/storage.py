@@ -87,6 +87,11 @@ def _require_fields(stored: list[str], schema: T.StructType, path: str) -> None:
         raise ValueError(f"{path} lacks the columns {', '.join(lacking)}")
 
 
+def save_named_table(rows: DataFrame, name: str, store: str) -> None:
+    """Save rows below `store` as the catalog table `name`, replacing an earlier one; SQL reads it by name."""
+    rows.write.mode("overwrite").option("path", table_path(store, name)).saveAsTable(name)
+
+
 def save_snapshot(snapshot: DataFrame, store: str, stage: str) -> str:
     """Replace the stage's snapshot table (train or predict) and return its path."""
     path = snapshot_table_path(store, stage)
@@ -125,6 +130,20 @@ def replace_panel_dates(panel: DataFrame, path: str, dates) -> None:
              .option("partitionOverwriteMode", "static").parquet(f"{path}/ref_date={d:%Y-%m-%d}"))
 
 
+def refresh_panel_dates(panel: DataFrame, path: str) -> list:
+    """Make the saved panel at `path` equal to `panel`, and return the dates that had to be rewritten.
+
+    `panel` should be materialised, as it is read twice. Dates with the same rows are left alone.
+    """
+    saved = read_panel_table(panel.sparkSession, path).withColumn("_n", F.lit(1))
+    surplus = (saved.unionByName(panel.select(*PANEL_COLUMNS).withColumn("_n", F.lit(-1)))
+               .groupBy(*PANEL_COLUMNS).agg(F.sum("_n").alias("_n")).where("_n <> 0"))
+    dates = sorted(row.ref_date for row in surplus.select("ref_date").distinct().collect())
+    if dates:
+        replace_panel_dates(panel.where(F.col("ref_date").isin(dates)), path, dates)
+    return dates
+
+
 def read_panel_table(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet_table(spark, path, PANEL)
 

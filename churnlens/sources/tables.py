@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnlens.schema import TABLE_SCHEMAS
 
@@ -50,3 +53,21 @@ def load_shop_tables(spark: SparkSession, data_dir: str, with_feed: bool = False
 def scan_query(spark: SparkSession, sql: str, **args) -> DataFrame:
     """Run a parameterised Spark SQL query as a source, binding `:name` markers."""
     return spark.sql(sql, args=args or None)
+
+
+def dated_query(spark: SparkSession, data_dir: str, sql: str, dates) -> DataFrame:
+    """Run SQL text written for one date `:d` for every date, and stack the results behind ref_date.
+
+    The text names the raw tables as they are called in `data_dir`. They are bound in a session
+    of their own, so views of the caller stay as they are. Each date is a query of its own,
+    because a text may use its date in any way.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    for name in TABLE_SCHEMAS:
+        if re.search(rf"\b{name}\b", sql, re.IGNORECASE):
+            read_table(session, data_dir, name).createOrReplaceTempView(name)
+    return reduce(DataFrame.unionAll, [scan_query(session, sql, d=d).select(F.lit(d).alias("ref_date"), "*")
+                                       for d in dates])

@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ["shop_orders", "order_items", "sellers", "products", "order_updates"]
+TABLES = ["shop_orders", "order_items", "sellers", "products", "order_updates", "order_updates_archive"]
 
 
 def duckdb_rows(data_dir, sql):

@@ -150,3 +150,43 @@ def test_score_history_covers_known_panel_rows(spark, data_dir, store):
     joined = history.join(known.select("ref_date", "seller_id", F.col("churned").alias("label")),
                           ["ref_date", "seller_id"])
     assert joined.where(F.col("churned") != F.col("label")).count() == 0
+
+
+def test_explanations_lead_from_the_root_to_the_score(spark, data_dir, store):
+    models.train_churn_tree(spark, data_dir, store=store)
+    path = models.model_path(store)
+    scores = {r.seller_id: r.churn_prob for r in models.score_active_sellers(spark, data_dir, model_path=path).collect()}
+    steps = {}
+    for r in models.score_explanations(spark, data_dir, model_path=path).orderBy("seller_id", "step").collect():
+        steps.setdefault(r.seller_id, []).append(r)
+        assert r.above == (r.value is not None and r.value > r.threshold)
+    assert set(steps) == set(scores)
+    assert len({(s[0].feature, s[0].threshold, s[0].share_before) for s in steps.values()}) == 1
+    for seller, way in steps.items():
+        assert [r.step for r in way] == list(range(1, len(way) + 1))
+        assert all(a.share_after == b.share_before for a, b in zip(way, way[1:]))
+        assert way[-1].share_after == scores[seller]
+
+
+def test_call_list_ranks_every_scored_seller_and_leaves_named_tables(spark, data_dir, store):
+    models.train_churn_tree(spark, data_dir, store=store)
+    path = models.model_path(store)
+    rows = models.retention_call_list(spark, data_dir, model_path=path, store=store).orderBy("position").collect()
+    assert [r.position for r in rows] == list(range(1, len(rows) + 1))
+    assert rows == sorted(rows, key=lambda r: (-r.revenue_at_risk, r.seller_id))
+    assert all(r.revenue_at_risk == r.churn_prob * r.revenue for r in rows)
+    named = spark.sql("SELECT seller_id, churn_prob FROM churn_scores_20231001").collect()
+    assert sorted((r.seller_id, r.churn_prob) for r in rows) == sorted(map(tuple, named))
+    assert spark.table("seller_snapshot_20231001").count() >= len(rows)
+
+
+def test_dated_query_leaves_the_views_of_the_caller_alone(spark, data_dir):
+    spark.range(3).createOrReplaceTempView("shop_orders")
+    try:
+        text = "SELECT count(*) AS orders FROM shop_orders WHERE purchased_at < :d"
+        rows = reports.dated_sql_report(spark, data_dir, "2023-01-01", "2023-02-01", text).collect()
+        assert [str(r.ref_date) for r in rows] == ["2023-01-01", "2023-02-01"]
+        assert 3 < rows[0].orders < rows[1].orders
+        assert spark.table("shop_orders").count() == 3
+    finally:
+        spark.catalog.dropTempView("shop_orders")

@@ -137,3 +137,13 @@ def test_accuracy_never_falls_with_depth(spark):
         acc = metrics.score_metrics(tree.predict(model, rows)).collect()[0].accuracy
         assert acc >= last - 1e-12
         last = acc
+
+
+def test_drift_is_the_largest_gap_of_cumulative_shares(spark):
+    from churnlens.model.drift import feature_drift
+    training = rows_with_x(spark, [(x, 0) for x in (1, 2, 3, 4)])
+    scored = rows_with_x(spark, [(x, 0) for x in (3, 4)]).withColumn("freight", F.lit(None).cast("double"))
+    drift = {r.feature: r for r in feature_drift(training, scored).collect()}
+    assert set(drift) == set(FEATURES)
+    assert drift["revenue"].distance == 0.5 and drift["order_count"].distance == 0.0
+    assert (drift["freight"].train_nulls, drift["freight"].scored_nulls, drift["freight"].distance) == (0, 2, None)

@@ -8,22 +8,24 @@ from pyspark.sql import functions as F
 from churnlens.operators.running import running_totals
 
 
-def score_metrics(scored: DataFrame, prob: str = "churn_prob", label: str = "churned") -> DataFrame:
-    """One row: pairs, accuracy at the 0.5 cut (ties give 0) and exact AUC.
+def score_metrics(scored: DataFrame, prob: str = "churn_prob", label: str = "churned", keys=(),
+                  weight: str | None = None) -> DataFrame:
+    """One row (per value of `keys`, if given): pairs, accuracy at the 0.5 cut (ties give 0) and exact AUC.
 
     AUC is the chance that a random churner scores above a random
     non-churner, ties counting one half: rows are reduced to one per distinct
     score with its positive and negative counts, negatives below each score
     come from distributed running totals, and
     auc = sum(pos * (neg_below + neg / 2)) / (P * N). It is null when only
-    one class is present.
+    one class is present. `weight` names a column with the number of pairs a row stands for.
     """
     y = F.col(label).cast("long")
-    per_score = scored.groupBy(F.col(prob).alias("_s")).agg(
-        F.sum(y).alias("pos"), F.sum(F.lit(1) - y).alias("neg"))
-    ranked = running_totals(per_score, "_s", ["neg"])
+    pairs_of = F.col(weight) if weight else F.lit(1)
+    per_score = scored.groupBy(*keys, F.col(prob).alias("_s")).agg(
+        F.sum(y * pairs_of).alias("pos"), F.sum((F.lit(1) - y) * pairs_of).alias("neg"))
+    ranked = running_totals(per_score, "_s", ["neg"], keys)
     right = F.when(F.col("_s") > F.lit(0.5), F.col("pos")).otherwise(F.col("neg"))
-    totals = ranked.agg(
+    totals = (ranked.groupBy(*keys) if keys else ranked).agg(
         F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") / F.lit(2.0))).alias("_area"),
         F.sum(right).alias("_correct"),
         F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
@@ -31,5 +33,5 @@ def score_metrics(scored: DataFrame, prob: str = "churn_prob", label: str = "chu
     auc = F.when((F.col("_p") > 0) & (F.col("_n") > 0),
                  F.col("_area") / (F.col("_p").cast("double") * F.col("_n").cast("double")))
     accuracy = F.when(pairs > 0, F.col("_correct") / pairs)
-    return totals.select(pairs.alias("pairs"), accuracy.cast("double").alias("accuracy"),
+    return totals.select(*keys, pairs.alias("pairs"), accuracy.cast("double").alias("accuracy"),
                          auc.cast("double").alias("auc"))

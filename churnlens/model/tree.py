@@ -22,6 +22,8 @@ stops the job instead.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -134,11 +136,6 @@ def feature_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
     return spark.createDataFrame(rows, schema).orderBy("importance", "feature")
 
 
-def leaf_count(model: PipelineModel) -> int:
-    """Leaves of the fitted binary tree."""
-    return (tree_stage(model).numNodes + 1) // 2
-
-
 def leaf_churn_shares(scored: DataFrame) -> DataFrame:
     """Training rows, churners and churn share per leaf reached by the rows."""
     grouped = scored.groupBy(LEAF).agg(F.count(F.lit(1)).alias("leaf_rows"),
@@ -147,26 +144,56 @@ def leaf_churn_shares(scored: DataFrame) -> DataFrame:
                           (F.col("churners") / F.col("leaf_rows")).cast("double").alias("churn_share"))
 
 
-def split_paths(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """The splits on the way to each leaf: what they test, and the churn share before and after.
+@dataclass(frozen=True)
+class Node:
+    """A node of a fitted tree: its churn share and, unless it is a leaf, its split."""
 
-    One row per (leaf, step), with leaves numbered as `predict` does: from left to right.
-    """
+    share: float
+    feature: str | None = None
+    threshold: float | None = None
+    below: Node | None = None
+    above: Node | None = None
+
+
+def fitted_root(model: PipelineModel) -> Node:
+    """The fitted tree, read from the model; its size is bounded by the depth it was fitted with."""
     names = feature_names(model)
-    rows, leaf = [], 0
-    waiting = [(tree_stage(model)._call_java("rootNode"), [])]
-    while waiting:
-        node, path = waiting.pop()
+
+    def read(node) -> Node:
         if node.getClass().getSimpleName() == "LeafNode":
-            rows += [(leaf, step, *test) for step, test in enumerate(path, 1)]
-            leaf += 1
-            continue
-        split, share = node.split(), node.prediction()
-        for child, above in ((node.rightChild(), True), (node.leftChild(), False)):  # the left one is popped first
-            test = (names[split.featureIndex()], split.threshold(), above, share, child.prediction())
-            waiting.append((child, [*path, test]))
-    return spark.createDataFrame(rows, "leaf long, step int, feature string, threshold double, above boolean, "
-                                       "share_before double, share_after double")
+            return Node(node.prediction())
+        split = node.split()
+        return Node(node.prediction(), names[split.featureIndex()], split.threshold(),
+                    read(node.leftChild()), read(node.rightChild()))
+
+    return read(tree_stage(model)._call_java("rootNode"))
+
+
+def split_paths(root: Node) -> list[list[tuple]]:
+    """For each leaf, numbered as `predict` does (from below to above), the splits on the way to it.
+
+    A split is (feature, threshold, above, share before, share after).
+    """
+    if root.feature is None:
+        return [[]]
+    paths = []
+    for child, above in ((root.below, False), (root.above, True)):
+        first = (root.feature, root.threshold, above, root.share, child.share)
+        paths += [[first, *path] for path in split_paths(child)]
+    return paths
+
+
+def cut(node: Node, depth: int) -> Node:
+    """The tree that a fit of at most `depth` levels gives: splits are chosen from the root downwards.
+
+    As in any fit, sibling leaves of equal share are one leaf.
+    """
+    if depth == 0 or node.feature is None:
+        return Node(node.share)
+    below, above = cut(node.below, depth - 1), cut(node.above, depth - 1)
+    if below.feature is None and above.feature is None and below.share == above.share:
+        return Node(node.share)
+    return replace(node, below=below, above=above)
 
 
 def save_model(model: PipelineModel, path: str) -> str:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -114,7 +113,11 @@ def score_explanations(spark: SparkSession, data_dir: str, d=P.SCORE_DATE,
     snapshot = features.seller_feature_snapshot(spark, load_shop_tables(spark, data_dir), d)
     scored = tree.predict(model, snapshot.where(F.col("seller_id").isNotNull()))
     # At most one row per level and leaf of the tree.
-    passed = scored.join(F.broadcast(tree.split_paths(spark, model)), tree.LEAF)
+    paths = [(leaf, step, *split) for leaf, path in enumerate(tree.split_paths(tree.fitted_root(model)))
+             for step, split in enumerate(path, 1)]
+    splits_passed = spark.createDataFrame(paths, "leaf long, step int, feature string, threshold double, "
+                                                 "above boolean, share_before double, share_after double")
+    passed = scored.join(F.broadcast(splits_passed), tree.LEAF)
     value = F.coalesce(*[F.when(F.col("feature") == f, F.col(f).cast("double")) for f in FEATURES])
     return passed.select("seller_id", "step", "feature", value.alias("value"), "threshold", "above",
                          "share_before", "share_after")
@@ -204,17 +207,26 @@ def score_metrics(spark: SparkSession, data_dir: str, start=P.PANEL_START, end=P
 
 def tree_depth_sweep(spark: SparkSession, data_dir: str, start=P.PANEL_START, end=P.PANEL_END,
                      depths=tuple(range(1, 11))) -> DataFrame:
-    """In-sample accuracy, AUC and leaf count of trees of several depths on one panel."""
+    """In-sample accuracy, AUC and leaf count of trees of several depths on one panel.
+
+    Only the deepest tree is fitted: shallower ones are its upper levels. The rows are reduced to
+    counts per leaf and label, which then take the churn share of the leaf's ancestor at each depth.
+    """
     if not depths:
         raise ValueError("at least one depth is required")
+    depths = sorted({int(depth) for depth in depths})
     rows = materialize(training_rows(spark, data_dir, start, end, P.MISSING))
-    results = []
-    for depth in depths:
-        model = tree.fit_tree(rows, int(depth), P.MAX_BINS, P.SEED, P.MISSING)
-        m = metrics.score_metrics(tree.predict(model, rows))
-        results.append(m.select(F.lit(int(depth)).cast("int").alias("max_depth"), "accuracy", "auc",
-                                F.lit(tree.leaf_count(model)).cast("long").alias("leaves")))
-    return reduce(DataFrame.unionByName, results)
+    model = tree.fit_tree(rows, depths[-1], P.MAX_BINS, P.SEED, P.MISSING)
+    root = tree.fitted_root(model)
+    paths = tree.split_paths(root)
+    shares = [(depth, leaf, ([root.share] + [split[-1] for split in path])[:depth + 1][-1])
+              for depth in depths for leaf, path in enumerate(paths)]
+    leaves = [(depth, len(tree.split_paths(tree.cut(root, depth)))) for depth in depths]
+    counts = tree.predict(model, rows).groupBy(tree.LEAF, LABEL).agg(F.count(F.lit(1)).alias("rows"))
+    scored = counts.join(F.broadcast(spark.createDataFrame(shares, "max_depth int, leaf long, share double")), tree.LEAF)
+    measured = metrics.score_metrics(scored, "share", LABEL, ["max_depth"], "rows")
+    return (measured.join(spark.createDataFrame(leaves, "max_depth int, leaves long"), "max_depth")
+            .select("max_depth", "accuracy", "auc", "leaves"))
 
 
 @dataclass

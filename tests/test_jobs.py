@@ -190,3 +190,13 @@ def test_dated_query_leaves_the_views_of_the_caller_alone(spark, data_dir):
         assert spark.table("shop_orders").count() == 3
     finally:
         spark.catalog.dropTempView("shop_orders")
+
+
+def test_depth_sweep_equals_separate_fits(spark, data_dir):
+    sweep = {r.max_depth: r for r in models.tree_depth_sweep(spark, data_dir, depths=(1, 3, 6)).collect()}
+    rows = models.materialize(models.training_rows(spark, data_dir, missing="sentinel"))
+    for depth, found in sweep.items():
+        fitted = tree.fit_tree(rows, max_depth=depth)
+        own = metrics.score_metrics(tree.predict(fitted, rows)).collect()[0]
+        assert (found.accuracy, found.auc) == (pytest.approx(own.accuracy), pytest.approx(own.auc))
+        assert found.leaves == len(tree.split_paths(tree.fitted_root(fitted)))

@@ -1,4 +1,5 @@
 import os
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -96,6 +97,35 @@ def test_backfill_resumes_without_duplicates(spark, store):
     assert key(done.collect()) == key(features.seller_panel(spark, tables, DATES).collect())
 
 
+def test_backfill_reads_the_tables_once_for_all_dates(spark, store):
+    tables = edge_tables(spark)
+    reads = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    counted = replace(tables, items=tables.items.mapInArrow(seen, tables.items.schema))
+    path = storage.panel_table_path(store, "2017-04-01", "2017-09-01")
+    done = backfill_panel(spark, counted, path, "2017-04-01", "2017-09-01")
+    assert key(done.collect()) == key(features.seller_panel(spark, tables, DATES).collect())
+    assert reads.value == tables.items.count()
+
+
+def test_refresh_rewrites_only_the_dates_that_change(spark, store):
+    tables = edge_tables(spark)
+    path = storage.panel_table_path(store, "2017-04-01", "2017-09-01")
+    storage.save_panel_table(features.seller_panel(spark, tables, DATES), store, "2017-04-01", "2017-09-01")
+    # Order 10, of May 20, turns out to be delivered.
+    status = F.when(F.col("order_id") == 10, "delivered").otherwise(F.col("status"))
+    changed = replace(tables, orders=tables.orders.withColumn("status", status))
+    panel = features.seller_panel(spark, changed, DATES)
+    assert storage.refresh_panel_dates(panel, path) == [date(2017, 6, 1), date(2017, 7, 1), date(2017, 8, 1)]
+    assert key(storage.read_panel_table(spark, path).collect()) == key(panel.collect())
+    assert storage.refresh_panel_dates(panel, path) == []
+
+
 def test_stack_keeps_every_row(spark):
     tables = edge_tables(spark)
     a = features.seller_panel(spark, tables, DATES[:3])

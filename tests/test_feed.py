@@ -214,3 +214,21 @@ def test_seller_last_sale_stream_restarts(spark, store):
     fs.stream_seller_last_sale(spark, source, orders, table, store + "/cp", max_files_per_trigger=1)
     got = {r.seller_id: (r.last_sale_at, r.orders) for r in table.read(spark).collect()}
     assert got == {7: (t("2023-06-01 10:00:00"), 2), 8: (t("2023-06-01 10:00:00"), 2)}
+
+
+def test_status_spans_follow_what_was_known_at_each_date(spark):
+    dates = ["2023-06-01", "2023-07-01", "2023-08-01"]
+    june, july = datetime(2023, 6, 1).date(), datetime(2023, 7, 1).date()
+    # Made-up changes: order 1 is delivered in May but reported in June, and returned in July;
+    # order 2 is delivered at midnight of June 1, which that date doesn't know yet; for order 3
+    # feed and archive disagree on the same event, and the feed counts.
+    live = [(1, 1, "Delivered ", t("2023-05-20 00:00:00"), t("2023-06-10 00:00:00"), "carrier"),
+            (2, 1, "returned", t("2023-07-05 00:00:00"), t("2023-07-05 01:00:00"), "carrier"),
+            (3, 2, "delivered", t("2023-06-01 00:00:00"), t("2023-06-01 00:00:00"), "carrier"),
+            (4, 3, "delivered", t("2023-05-01 00:00:00"), t("2023-05-01 00:00:00"), "carrier")]
+    archive = [(4, 3, "shipped", t("2023-05-01 00:00:00"), t("2023-05-01 00:00:00"), "carrier")]
+    spans = feed.status_spans(feed_frame(spark, live + live), feed_frame(spark, archive), dates)
+    known = {(r.order_id, d) for r in spans.collect() for s in r._spans
+             for d in (june, july, datetime(2023, 8, 1).date()) if s.first <= d < s.end}
+    assert known == {(1, july), (2, july), (2, datetime(2023, 8, 1).date()),
+                     (3, june), (3, july), (3, datetime(2023, 8, 1).date())}

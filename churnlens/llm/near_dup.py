@@ -8,11 +8,11 @@ of every candidate pair is then computed from the texts themselves, and the pair
 the threshold are joined into groups.
 
 Equal texts are one text here, however many rows hold them. In a band's bucket of up to
-`SMALL` texts all pairs are candidates. In a larger one, all texts are compared with its most
-central text (the one with most company in all its buckets); those that the samples don't
-show to be close to it go on to smaller buckets, split by three further samples, until none is
-left. So a group of any size costs rows in proportion to its texts, and no task ever holds a
-group.
+`SMALL` texts all pairs are candidates. In a larger one, all texts are first compared with its
+most central text (the one with most company in all its buckets), which ties most of a group
+together. Then every pair of the bucket that isn't in one group yet is compared, by blocks of
+about `BLOCK` texts. So a group around one text costs rows in proportion to its texts, only
+texts that stay apart cost their pairs, and no task ever holds a group.
 
 Document shares are counted over all documents for every shingle in at least `COMMON_SHARE`
 of them; rarer ones weigh as if in just that share. A block of documents only reports
@@ -29,7 +29,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -43,15 +43,13 @@ THRESHOLD = 0.8
 BANDS, ROWS = 16, 5
 SAMPLES = BANDS * ROWS
 SMALL = 16
+BLOCK = 128
 COMMON_SHARE = 0.01
 BLOCK_DOCS = 4000
 # Share of equal samples below which a pair cannot plausibly reach the threshold: five
 # standard deviations of the estimate.
 FAR = THRESHOLD - 5 * (THRESHOLD * (1 - THRESHOLD) / SAMPLES) ** 0.5
 
-# Share of equal samples from which a text needs no more comparison in a bucket.
-CLOSE = 0.88
-
 LEVELS = 32  # quantised weights: quarter powers of two
 CELLS = 1 << 16
 
@@ -87,6 +85,38 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(shared / (a[1].sum() + b[1].sum() - shared))
 
 
+def overlaps(bags: list[tuple[np.ndarray, np.ndarray]], first: int) -> np.ndarray:
+    """Sums of lesser weights of each of the first `first` bags with each of the others.
+
+    A weight is cut into steps at all weights that its shingle has in any bag. The steps that
+    two bags share then add up to the lesser weight, which makes the sums a matrix product.
+    """
+    bag = np.repeat(np.arange(len(bags)), [len(b[0]) for b in bags])
+    shingle, weight = (np.concatenate([b[i] for b in bags]) for i in (0, 1))
+    order = np.lexsort((weight, shingle))
+    bag, shingle, weight = bag[order], shingle[order], weight[order]
+    new_shingle = np.diff(shingle, prepend=~shingle[:1]) != 0
+    new_step = new_shingle | (np.diff(weight, prepend=0) != 0)
+    step = np.cumsum(new_step) - 1
+    lowest = np.maximum.accumulate(np.where(new_shingle, step, 0))
+    height = np.diff(weight[new_step], prepend=0)
+    height[step[new_shingle]] = weight[new_shingle]
+    count = step - lowest + 1
+    column = np.repeat(lowest - np.cumsum(count) + count, count) + np.arange(count.sum())
+    row = np.repeat(bag, count)
+    # Only steps on both sides count.
+    both = (np.bincount(column[row < first], minlength=len(height)) > 0) & (np.bincount(column[row >= first], minlength=len(height)) > 0)
+    row, column = row[both[column]], (np.cumsum(both) - 1)[column[both[column]]]
+    height = height[both]
+    out = np.zeros((first, len(bags) - first))
+    for start in range(0, len(height), 4096):
+        here = (column >= start) & (column < start + 4096)
+        held = np.zeros((len(bags), min(4096, len(height) - start)), np.float32)
+        held[row[here], column[here] - start] = 1
+        out += (held[:first] * height[start:start + 4096].astype(np.float32)) @ held[first:].T
+    return out
+
+
 @lru_cache(maxsize=1)
 def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each weight level and cell: ln a and t of consistent weighted sampling; cell multipliers.
@@ -189,42 +219,92 @@ def _sized(members: DataFrame) -> DataFrame:
     return members.join(sizes, "key").checkpoint()
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of `texts` (node, samples, bands) that may be near-duplicates."""
-    members = _sized(texts.select("node", F.explode("bands").alias("key")))
-    small, close = [_pairs_in_small(members.where(F.col("size") <= SMALL))], []
+def candidate_pairs(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of `texts` that may be near-duplicates: all of small buckets, those with the centre of large ones."""
+    samples = texts.select("node", "samples")
     large = members.where(F.col("size") > SMALL)
     company = large.groupBy("node").agg(F.sum("size").alias("company"))
-    large = large.select("node", "key").join(company.join(texts.select("node", "samples"), "node"), "node")
-    step = 0
-    while not large.isEmpty():
-        centres = large.groupBy("key").agg(F.max_by(F.struct("node", "samples"), F.struct("company", "node")).alias("centre"))
-        compared = (large.join(centres, "key").where("node <> centre.node")
-                    .withColumn("alike", _alike("samples", "centre.samples")).checkpoint())
-        close.append(compared.where(F.col("alike") >= FAR).select(F.col("node").alias("a"), F.col("centre.node").alias("b")))
-        # What isn't close to the centre may be near to others of its bucket.
-        further = F.slice("samples", step % (SAMPLES - 2) + 1, 3)
-        members = _sized(compared.where(F.col("alike") < CLOSE)
-                         .select("node", "company", "samples", F.xxhash64("key", F.lit(step), further).alias("key")))
-        small.append(_pairs_in_small(members.where(F.col("size") <= SMALL)))
-        large = members.where(F.col("size") > SMALL).drop("size")
-        step += 7  # so that each sample comes up
-    samples = texts.select("node", "samples")
-    likely = (reduce(DataFrame.unionByName, small).distinct()
-              .join(samples.select(F.col("node").alias("a"), F.col("samples").alias("samples_a")), "a")
-              .join(samples.select(F.col("node").alias("b"), F.col("samples").alias("samples_b")), "b")
-              .where(_alike("samples_a", "samples_b") >= FAR).select("a", "b"))
+    centres = large.join(company, "node").groupBy("key").agg(F.max_by("node", F.struct("company", "node")).alias("b"))
     # A centre stands second, so that its text is read once for all its company.
-    return reduce(DataFrame.unionByName, close, likely).distinct()
+    with_centre = large.join(centres, "key").where("node <> b").select(F.col("node").alias("a"), "b")
+    return (_pairs_in_small(members.where(F.col("size") <= SMALL)).unionByName(with_centre).distinct()
+            .join(samples.select(F.col("node").alias("a"), F.col("samples").alias("samples_a")), "a")
+            .join(samples.select(F.col("node").alias("b"), F.col("samples").alias("samples_b")), "b")
+            .where(_alike("samples_a", "samples_b") >= FAR).select("a", "b"))
 
 
-def verify(docs: DataFrame, texts: DataFrame, pairs: DataFrame, weights) -> DataFrame:
-    """The pairs (a, b) whose similarity reaches the threshold, computed from the texts."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+def _block_pairs(large: DataFrame, roots: DataFrame) -> DataFrame:
+    """(pair, second, node, root): the texts of every two blocks of a bucket that hold different groups.
+
+    A group of `BLOCK` texts or more in a bucket has blocks of its own, which are not paired
+    with each other. The texts of all other groups share blocks, which are also paired with themselves.
+    """
+    named = large.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+    groups = named.groupBy("key", "root").agg(F.count("*").alias("size"))
+    several = groups.groupBy("key").count().where("count > 1").select("key")
+    groups = groups.join(several, "key").withColumn("own", F.when(F.col("size") >= BLOCK, F.col("root")).otherwise(F.lit(b"")))
+    blocks = groups.groupBy("key", "own").agg(F.ceil(F.sum("size") / BLOCK).alias("blocks"))
+    placed = (named.join(groups.select("key", "root", "own"), ["key", "root"]).join(blocks, ["key", "own"])
+              .select("key", "node", "root", F.struct("own", F.pmod(F.xxhash64("node"), "blocks").alias("part")).alias("block"))
+              .checkpoint())
+    there = placed.select("key", "block").distinct()
+    shared = F.col("first.own") == F.lit(b"")
+    pairs = (there.withColumnRenamed("block", "first").join(there.withColumnRenamed("block", "last"), "key")
+             .where((F.col("first") < F.col("last")) & (shared | (F.col("first.own") != F.col("last.own")))
+                    | (F.col("first") == F.col("last")) & shared)
+             .withColumn("pair", F.monotonically_increasing_id()).checkpoint())
+    sides = (pairs.withColumn("block", F.explode(F.array_distinct(F.array("first", "last"))))
+             .select("pair", "key", "block", (F.col("block") != F.col("first")).alias("second")))
+    return placed.join(sides, ["key", "block"]).select("pair", "second", "node", "root")
+
+
+def links_between_groups(docs: DataFrame, texts: DataFrame, large: DataFrame, roots: DataFrame, weights) -> DataFrame:
+    """Links (a, b) that join the groups `roots` (node, root) wherever two texts of a large bucket reach the threshold."""
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("second", kind="stable")
+        weigh = weights.value
+        bags = [weigh(t) for t in rows["text"]]
+        nodes, groups = list(rows["node"]), list(rows["root"])
+        first = int((~rows["second"]).sum())
+        if first == len(bags):  # a block with itself
+            bags, nodes, groups = bags * 2, nodes * 2, groups * 2
+        total = np.array([b[1].sum() for b in bags])
+        shared = overlaps(bags, first)
+        # Rounding may hide a pair at the threshold, so the last word has `similarity`.
+        near = shared >= (THRESHOLD - 1e-4) * (total[:first, None] + total[None, first:] - shared)
+        parent = {g: g for g in groups}
+
+        def root(group: bytes) -> bytes:
+            while parent[group] != group:
+                parent[group] = group = parent[parent[group]]
+            return group
+
+        links = []
+        for a, b in np.argwhere(near):
+            b += first
+            one, other = root(groups[a]), root(groups[b])
+            if one != other and similarity(bags[a], bags[b]) >= THRESHOLD:
+                parent[one] = other
+                links.append((nodes[a], nodes[b]))
+        return pd.DataFrame(links, columns=["a", "b"])
+
+    placed = _block_pairs(large, roots).checkpoint()
+    return (placed.join(_read(docs, texts, placed.select("node").distinct()), "node")
+            .groupBy("pair").applyInPandas(compare, "a binary, b binary"))
+
+
+def _read(docs: DataFrame, texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(node, text) of the `wanted` nodes."""
     named = texts.select("node", "first_id").join(wanted, "node")
-    read = (docs.select(F.col("doc_id").cast("long").alias("first_id"), "text").join(named, "first_id")
+    return (docs.select(F.col("doc_id").cast("long").alias("first_id"), "text").join(named, "first_id")
             .where(F.unhex(F.md5(F.coalesce("text", F.lit("")))) == F.col("node")).select("node", "text"))
 
+
+def verify(docs: DataFrame, texts: DataFrame, pairs: DataFrame, weights) -> DataFrame:
+    """The pairs (a, b) whose similarity reaches the threshold, computed from the texts."""
+    read = _read(docs, texts, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         weigh = weights.value
         last_b, bag_b = None, None
@@ -251,8 +331,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     firsts = rows.groupBy("node").agg(F.min("doc_id").alias("first_id"))
     texts = (rows.join(firsts, "node").where("doc_id = first_id")
              .select("node", "first_id", "samples", "bands").dropDuplicates(["node"]).checkpoint())
-    links = verify(docs, texts, candidate_pairs(texts).checkpoint(), weights)
-    roots = components(links)
+    members = _sized(texts.select("node", F.explode("bands").alias("key")))
+    roots = components(verify(docs, texts, candidate_pairs(texts, members).checkpoint(), weights))
+    large = members.where(F.col("size") > SMALL).select("node", "key")
+    if not large.isEmpty():
+        more = links_between_groups(docs, texts, large, roots, weights).checkpoint()
+        roots = components(more.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
     named = firsts.join(roots, "node", "left").select("node", "first_id", F.coalesce("root", "node").alias("root"))
     classes = named.groupBy("root").agg(F.min("first_id").alias("class_id"))
     by_node = named.join(classes, "root").select("node", "class_id")

@@ -4,6 +4,7 @@ import hashlib
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -138,6 +139,39 @@ def test_near_duplicates_like_brute_force(documents):
     assert all(found[i] <= i for i in found)
 
 
+def test_near_duplicates_around_an_absent_original(documents, monkeypatch):
+    monkeypatch.setattr(near_dup, "BLOCK", 20)
+    rng = random.Random(13)
+
+    def edited(words, edits):
+        at = set(rng.sample(range(len(words)), edits))
+        return [f"new{rng.randrange(10**6)}" if i in at else w for i, w in enumerate(words)]
+
+    original = [f"word{rng.randrange(10**6)}" for _ in range(400)]
+    texts = []
+    for _ in range(150):
+        version = edited(original, 4)  # too far from the other versions
+        texts += [" ".join(version), " ".join(edited(version, 5))]
+    docs = documents(list(enumerate(texts)))
+    weigh = near_dup.ShingleWeights(near_dup.common_shingles(docs))
+    bags = [weigh(t) for t in texts]
+    linked = [(a, b) for a, b in combinations(range(len(texts)), 2) if near_dup.similarity(bags[a], bags[b]) >= near_dup.THRESHOLD]
+    found = {r.doc_id: r.class_id for r in near_dup.near_duplicates(docs).collect()}
+    assert len(linked) > 100 and len(set(found.values())) > 100
+    assert sum(found[a] == found[b] for a, b in linked) >= 0.99 * len(linked)
+
+
+def test_overlaps_of_weighted_sets():
+    rng = np.random.default_rng(14)
+    bags = []
+    for _ in range(9):
+        found = np.unique(rng.integers(0, 60, rng.integers(1, 50))).astype(np.uint64)
+        bags.append((found, rng.choice([0.5, 1.0, 1.7, 2.0], len(found))))
+    plain = [dict(zip(*(x.tolist() for x in b))) for b in bags]
+    expected = [[sum(min(w, b.get(s, 0)) for s, w in a.items()) for b in plain[4:]] for a in plain[:4]]
+    assert near_dup.overlaps(bags, 4) == pytest.approx(np.array(expected), abs=1e-4)
+
+
 def test_near_duplicates_of_odd_rows(odd, empty):
     found = near_dup.near_duplicates(odd).collect()
     assert len(found) == 11

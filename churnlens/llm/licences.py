@@ -1,7 +1,8 @@
 """Find licence notices in texts by the Dice coefficient over word bigrams.
 
-A text is normalised to lower-case words and compared as a whole, by paragraph and by line
-with every licence template. The coefficient, twice the shared bigrams over the sum of both
+A text is normalised to lower-case words and compared as a whole, by paragraph, by line and by
+passage with every licence template. A passage is any run of words within the size bounds below,
+so that a notice is also found inside a sentence or across lines of a longer comment. The coefficient, twice the shared bigrams over the sum of both
 counts, can only reach the threshold if the two counts are close; these size bounds rule out
 most templates before any bigram is compared. Reaching it also takes so many of a template's
 bigrams that, of any few more than may be missing, one must occur: texts without any of these
@@ -108,7 +109,8 @@ def _matches(known: Mapping[str, list[str]], threshold: float) -> Column:
                             F.lit(name).alias("licence")))
             for name, pairs in known.items()]))
 
-    hits = F.filter(F.flatten(F.transform(fitting, scores)), lambda hit: hit.score >= threshold)
+    hits = F.filter(F.concat(F.flatten(F.transform(fitting, scores)), _passages(known, bounds)),
+                    lambda hit: hit.score >= threshold)
     names = F.array_distinct(F.transform(hits, lambda hit: hit.licence))
     best = F.transform(names, lambda name: F.struct(
         name.alias("licence"),
@@ -116,3 +118,39 @@ def _matches(known: Mapping[str, list[str]], threshold: float) -> Column:
     ranked = F.array_sort(best, lambda a, b: F.when(a.score > b.score, -1).when(a.score < b.score, 1)
                           .when(a.licence < b.licence, -1).when(a.licence > b.licence, 1).otherwise(0))
     return ranked
+
+
+def _passages(known: Mapping[str, list[str]], bounds: Mapping[str, tuple[float, float]]) -> Column:
+    """Best score of each licence over all passages of `flat`.
+
+    The best passage begins and ends with bigrams of the template, since any others there
+    would only lower its score.
+    """
+    words = F.split(F.trim("flat"), " +")
+    text = F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)),
+                      lambda a, b: F.concat(a, F.lit(" "), b))
+    every = sorted({pair for pairs in known.values() for pair in pairs})
+
+    def best(name: str, pairs: list[str], text: Column, places: Column) -> Column:
+        fewest, most = math.ceil(bounds[name][0] - 1e-9), math.floor(bounds[name][1] + 1e-9)
+
+        def score(first: Column, last: Column) -> Column:
+            passage = F.slice(text, first.at + 1, last.at - first.at + 1)
+            return 2 * F.size(F.array_intersect(passage, F.lit(pairs))) / (F.size(F.array_distinct(passage)) + len(pairs))
+
+        def from_place(own: Column) -> Column:
+            return F.array_max(F.flatten(F.transform(own, lambda first, i: F.transform(
+                F.filter(F.slice(own, i + fewest, most), lambda last: last.at - first.at < most),
+                lambda last: score(first, last)))))
+
+        own = F.filter(places, lambda place: F.array_contains(F.lit(pairs), place.pair))
+        # A transform of one element computes its argument once.
+        return F.struct(F.get(F.transform(F.array(own), from_place), F.lit(0)).alias("score"), F.lit(name).alias("licence"))
+
+    def all_best(text: Column) -> Column:
+        places = F.filter(F.transform(text, lambda pair, i: F.struct(i.alias("at"), pair.alias("pair"))),
+                          lambda place: F.array_contains(F.lit(every), place.pair))
+        return F.flatten(F.transform(F.array(places), lambda places: F.array(
+            *[best(name, pairs, text, places) for name, pairs in known.items() if pairs])))
+
+    return F.flatten(F.transform(F.array(text), all_best))

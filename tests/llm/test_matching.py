@@ -94,11 +94,29 @@ def test_licences_like_brute_force(documents, odd, empty):
                 score = 2 * len(pairs & wanted) / max(1, len(pairs) + len(wanted))
                 if score >= licences.THRESHOLD:
                     best[name] = max(score, best.get(name, 0))
+        words = "".join(c if c.isalnum() else " " for c in text.lower()).split()
+        pairs = [f"{a} {b}" for a, b in zip(words, words[1:])]
+        for name, wanted in known.items():
+            for start in range(len(pairs)):
+                seen = set()
+                for pair in pairs[start:start + int(1.5 * len(wanted) + 1e-9)]:
+                    seen.add(pair)
+                    if pair in wanted:
+                        score = 2 * len(seen & wanted) / (len(seen) + len(wanted))
+                        if score >= licences.THRESHOLD:
+                            best[name] = max(score, best.get(name, 0))
         assert found[i] == pytest.approx(best)
     assert licences.find_licences(odd).where("size(licences) > 0").count() == 0
     assert licences.find_licences(odd).count() == 11 and licences.find_licences(empty).count() == 0
 
 
+def test_licences_inside_running_text(documents):
+    comment = "A tool for charts and tables.\nIt is licensed under the Apache\nLicense, Version 2.0. Have fun with it,\nand write to us."
+    docs = documents([(1, "Project Foo is released under the MIT License."), (2, comment)])
+    found = {r.doc_id: [(m.licence, m.score) for m in r.licences] for r in licences.find_licences(docs).collect()}
+    assert found == {1: [("MIT short", 1.0)], 2: [("Apache-2.0 short", 1.0)]}
+
+
 def test_components(spark):
     rng = random.Random(11)
     links = [(a, a + 1) for a in range(100, 140)] + [(7, b) for b in range(8, 40)] + [(rng.randrange(200, 300), rng.randrange(200, 300)) for _ in range(60)]

@@ -6,11 +6,14 @@ DataFrame with integer document ids.
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm import (
-    decontaminate, fuzzy_hash, language, licences, mixing, near_dup, quality, secret_scan, token_counts, token_files)
+    decontaminate, filter_audit, fuzzy_hash, language, licences, mixing, near_dup, quality, secret_scan,
+    source_divergence, token_counts, token_files, url_rules)
 from churnlens.llm.units import tokenizer_file
 from churnlens.session import ensure_checkpoint_dir, new_run_dir
 from churnlens.sources.tables import table_path
@@ -28,6 +31,10 @@ MIX_SHARE = 0.6
 MIX_EPOCHS = 3
 
 
+# Hosts with their subdomains, and starts of paths, that a crawl takes or leaves.
+URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+             ("com", "/fr/", "allow"), ("com", "/de/", "block")]
+
 # Rows handed to Python at once: whole texts are long, so fewer than Spark's default.
 BATCH_ROWS = 1000
 
@@ -143,3 +150,30 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return (docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                         counted.alias("counted"))
             .select("doc_id", "n_bytes", "counted.n_tokens", (F.col("counted.n_tokens") > TOKEN_LIMIT).alias("over_limit")))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the crawl rules allow or block each page's URL, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge(read(spark, data_dir, "pages"), rules)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five quality filters removes at each place of every order, per source."""
+    return filter_audit.audit(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"),
+                              new_run_dir(spark, "filter_audit"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and the words that mark each source."""
+    return source_divergence.divergence(read(spark, data_dir, "documents"))
+
+
+def check_sql() -> dict[str, str]:
+    """DuckDB SQL stating what the jobs with an exact answer return."""
+    folder = resources.files("churnlens.llm").joinpath("sql")
+    sql = {job: folder.joinpath(f"{name}.sql").read_text() for job, name in (
+        ("url_verdicts", "url_verdicts"), ("filter_interactions", "filter_interactions"),
+        ("source_differences", "source_divergence"))}
+    rules = ", ".join(str(rule) for rule in URL_RULES)
+    return sql | {"url_verdicts": sql["url_verdicts"].format(rules=rules)}

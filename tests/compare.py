@@ -3,16 +3,15 @@
 import datetime
 import decimal
 import math
+from pathlib import Path
 
 import duckdb
 
-TABLES = ["shop_orders", "order_items", "sellers", "products", "order_updates", "order_updates_archive"]
-
 
 def duckdb_rows(data_dir, sql):
     con = duckdb.connect()
-    for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
+    for table in Path(data_dir).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{table}')")
     rel = con.sql(sql)
     return rel.columns, rel.fetchall()
 

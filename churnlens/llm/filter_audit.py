@@ -16,7 +16,6 @@ of the others; labels that repeat count once; a document without labels is neith
 
 from __future__ import annotations
 
-import string
 from itertools import permutations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,12 +35,12 @@ def _bit(name: str, fails: Column) -> Column:
 def failures(docs: DataFrame, labels: DataFrame, path: str) -> DataFrame:
     """Counts of documents per part, text, set of failed filters A to D and labels; writes the matrix to `path`."""
     text = F.coalesce("text", F.lit(""))
-    capitals = F.length(text) - F.length(F.translate(text, string.ascii_uppercase, ""))
+    capitals = F.regexp_count(text, F.lit("[A-Z]"))
     term_matrix.write_matrix(docs, text, [
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("source", F.lit("")).alias("part"),
         F.sha2(text.cast("binary"), 256).alias("digest"),
         (_bit("C", 100 * capitals > 2 * F.length(text)) + _bit("D", text.rlike(r"[#$%&*|]"))).alias("flags")], path)
-    rows = term_matrix.row_totals(docs.sparkSession.read.parquet(f"{path}/matrix"))
+    rows = term_matrix.row_totals(docs.sparkSession, path)
     failed = (F.col("flags") + _bit("A", F.col("words") < 200)
               + _bit("B", 100 * F.col("distinct_words") < 50 * F.col("words")))
     known = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(

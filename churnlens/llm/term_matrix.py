@@ -2,11 +2,11 @@
 
 A word is a run of characters other than space, tab, line feed, vertical tab, form feed and
 carriage return. Each task packs the documents it reads into shards of about `SHARD_BYTES` of
-text, with word numbers of the shard's own. The distinct words of all shards make the global
-dictionary. A shard's numbers are then replaced by the dictionary's, which takes one row per
-shard and word instead of one per document and word: a word that every document holds costs a
-row per shard. Shards and dictionary are written to the given folder, so a lost executor repeats
-only its own tasks, and later steps read tables.
+text, whose columns are the words of the shard. The words of all shards are then numbered
+together: the global dictionary. That takes one row per shard and word instead of one per
+document and word, so a word that every document holds costs a row per shard. Shards and
+dictionary are written to the given folder, so a lost executor repeats only its own tasks, and
+later steps read tables.
 
 Defined results: a null text has no words; rows are kept as they come, repeated ones too; an
 empty table gives an empty matrix.
@@ -14,25 +14,26 @@ empty table gives an empty matrix.
 
 from __future__ import annotations
 
-import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 16 << 20
+BUCKETS = 1 << 16  # words are numbered in this many groups; ids hold the group's number above bit 40
 
 
 def words(text: bytes) -> list[bytes]:
     return text.split()  # for bytes these are exactly the six characters above
 
 
-def _shard(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    """One CSR shard of all documents in `batches`: their words by number, and each one's counts."""
+def _shard(number: int, batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """One CSR shard of all documents in `batches`: their words by column, and each one's counts."""
     docs = pa.Table.from_batches(batches).combine_chunks()
     known: dict[bytes, int] = {}
     columns, counts, starts = [], [], [0]
@@ -48,53 +49,64 @@ def _shard(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     rows = docs["document"].combine_chunks()
     rows = rows.chunk(0) if isinstance(rows, pa.ChunkedArray) else rows
     return pa.RecordBatch.from_arrays(
-        [pa.array([uuid.uuid4().hex]), whole(rows), whole(pa.array(starts, pa.int32())),
+        [pa.array([number], pa.int64()), whole(rows), whole(pa.array(starts, pa.int32())),
          whole(pa.array(np.concatenate(columns))), whole(pa.array(np.concatenate(counts))),
          whole(pa.array(list(known), pa.binary()))],
         names=["shard", "documents", "starts", "columns", "counts", "words"])
 
 
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    number = TaskContext.get().partitionId() << 32
     waiting, size = [], 0
     for batch in batches:
         if batch.num_rows:
             waiting.append(batch)
             size += batch.nbytes
         if size >= SHARD_BYTES:
-            yield _shard(waiting)
-            waiting, size = [], 0
+            yield _shard(number, waiting)
+            waiting, size, number = [], 0, number + 1
     if waiting:
-        yield _shard(waiting)
+        yield _shard(number, waiting)
 
 
 def write_matrix(docs: DataFrame, text: Column, keep: list[Column], path: str) -> None:
-    """Write the matrix of `docs` as the tables `matrix` and `dictionary` below `path`.
+    """Write the matrix of `docs` as the tables `shards` and `columns` below `path`.
 
-    `matrix` has a row per shard: `documents` (an array with the columns `keep` of each
-    document), `starts` (where each document begins in the next two, and the end), `columns`
-    (the words' ids in the dictionary) and `counts`. `dictionary` has `word` and `id`.
+    `shards` has a row per shard: `documents` (an array with the columns `keep` of each document),
+    `starts` (where each document begins in the next two, and the end), `columns` (of the
+    shard) and `counts`. `columns` gives each shard's columns (`shard`, `place`) their `id` in
+    the dictionary; its `word` stands in one row of each id.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.struct(*keep).alias("document"), text.cast("binary").alias("text"))
     schema = T.StructType([
-        T.StructField("shard", T.StringType()),
+        T.StructField("shard", T.LongType()),
         T.StructField("documents", T.ArrayType(rows.schema["document"].dataType)),
         T.StructField("starts", T.ArrayType(T.IntegerType())), T.StructField("columns", T.ArrayType(T.IntegerType())),
         T.StructField("counts", T.ArrayType(T.IntegerType())), T.StructField("words", T.ArrayType(T.BinaryType()))])
     rows.mapInArrow(_pack, schema).write.parquet(f"{path}/shards")
-    shards = spark.read.parquet(f"{path}/shards")
-    (shards.select(F.explode("words").alias("word")).distinct()
-     .select("word", F.monotonically_increasing_id().alias("id")).write.parquet(f"{path}/dictionary"))
-    numbered = (shards.select("shard", F.posexplode("words").alias("place", "word"))
-                .join(spark.read.parquet(f"{path}/dictionary"), "word")
-                .groupBy("shard").agg(F.array_sort(F.collect_list(F.struct("place", "id"))).alias("ids")))
-    ids = F.coalesce("ids.id", F.array().cast("array<long>"))
-    (shards.drop("words").join(numbered, "shard", "left")
-     .select("documents", "starts", F.transform("columns", lambda c: F.get(ids, c)).alias("columns"), "counts")
-     .write.parquet(f"{path}/matrix"))
-
-
-def row_totals(matrix: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("bucket").orderBy("word")
+    (docs.sparkSession.read.parquet(f"{path}/shards").select("shard", F.posexplode("words").alias("place", "word"))
+     .withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(BUCKETS)))
+     .select("shard", "place", (F.shiftleft("bucket", 40) + F.dense_rank().over(in_order)).alias("id"),
+             F.when(~F.col("word").eqNullSafe(F.lag("word").over(in_order)), F.col("word")).alias("word"))
+     .write.parquet(f"{path}/columns"))
+
+
+def dictionary(spark: SparkSession, path: str) -> DataFrame:
+    """All words of a written matrix: id and word."""
+    return spark.read.parquet(f"{path}/columns").where("word is not null").select("id", "word")
+
+
+def read_matrix(spark: SparkSession, path: str) -> DataFrame:
+    """The shards of a written matrix with the dictionary's ids as `columns`."""
+    ids = (spark.read.parquet(f"{path}/columns").groupBy("shard")
+           .agg(F.array_sort(F.collect_list(F.struct("place", "id"))).alias("known")))
+    known = F.coalesce("known.id", F.array().cast("array<long>"))
+    return (spark.read.parquet(f"{path}/shards").join(ids, "shard", "left")
+            .select("documents", "starts", F.transform("columns", lambda c: F.get(known, c)).alias("columns"), "counts"))
+
+
+def row_totals(spark: SparkSession, path: str) -> DataFrame:
     """The kept columns of every document with its `words` (row sum) and `distinct_words` (nonzero entries)."""
     def totals(document: Column, i: Column) -> Column:
         begin = F.get("starts", i)
@@ -102,5 +114,5 @@ def row_totals(matrix: DataFrame) -> DataFrame:
         count = F.aggregate(F.slice("counts", begin + 1, size), F.lit(0).cast("long"), lambda total, n: total + n)
         return F.struct(document.alias("document"), count.alias("words"), size.alias("distinct_words"))
 
-    return (matrix.select(F.explode(F.transform("documents", totals)).alias("row"))
+    return (spark.read.parquet(f"{path}/shards").select(F.explode(F.transform("documents", totals)).alias("row"))
             .select("row.document.*", "row.words", "row.distinct_words"))

@@ -76,21 +76,20 @@ def test_matrix_holds_every_word(odd, empty, store):
     text = F.coalesce("text", F.lit(""))
     term_matrix.write_matrix(odd, text, [F.col("doc_id"), text.alias("whole")], store + "/m")
     spark = odd.sparkSession
-    words = {r.id: bytes(r.word) for r in spark.read.parquet(store + "/m/dictionary").collect()}
+    words = {r.id: bytes(r.word) for r in term_matrix.dictionary(spark, store + "/m").collect()}
     assert len(set(words.values())) == len(words)
-    matrix = spark.read.parquet(store + "/m/matrix")
     seen = 0
-    for shard in matrix.collect():
+    for shard in term_matrix.read_matrix(spark, store + "/m").collect():
         for i, doc in enumerate(shard.documents):
             entries = slice(shard.starts[i], shard.starts[i + 1])
             rebuilt = sorted(w for c, n in zip(shard.columns[entries], shard.counts[entries]) for w in [words[c]] * n)
             assert rebuilt == sorted(doc.whole.encode().split())
             seen += 1
     assert seen == odd.count()
-    totals = {r.whole: (r.words, r.distinct_words) for r in term_matrix.row_totals(matrix).collect()}
+    totals = {r.whole: (r.words, r.distinct_words) for r in term_matrix.row_totals(spark, store + "/m").collect()}
     assert totals["long " * 30000] == (30000, 1) and totals[""] == (0, 0)
     term_matrix.write_matrix(empty, text, [F.col("doc_id")], store + "/none")
-    assert term_matrix.row_totals(spark.read.parquet(store + "/none/matrix")).count() == 0
+    assert term_matrix.row_totals(spark, store + "/none").count() == 0
 
 
 def test_interactions_of_odd_rows(spark, odd, empty, store):

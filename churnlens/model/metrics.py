@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.operators.running import running_totals
@@ -35,3 +38,39 @@ def score_metrics(scored: DataFrame, prob: str = "churn_prob", label: str = "chu
     accuracy = F.when(pairs > 0, F.col("_correct") / pairs)
     return totals.select(*keys, pairs.alias("pairs"), accuracy.cast("double").alias("accuracy"),
                          auc.cast("double").alias("auc"))
+
+
+def _poisson(uniform) -> Column:
+    """A draw from the Poisson distribution with mean 1, from a uniform number in [0, 1)."""
+    below, chance = 0.0, math.exp(-1)
+    steps = []
+    for k in range(1, 18):  # 18 or more have a chance below the precision of a double
+        below += chance
+        chance /= k
+        steps.append((uniform >= below).cast("int"))
+    return reduce(Column.__add__, steps)
+
+
+def quality_intervals(scored: DataFrame, unit: str, resamples: int = 1000, seed: int = 1) -> DataFrame:
+    """Accuracy and AUC of `scored` with the bounds of their 95% intervals, one row per metric.
+
+    Rows of one `unit` (a seller, say) belong together, so a resample draws whole units: all rows
+    of a unit count k times, with k from the Poisson distribution with mean 1. Draws come from
+    a hash of the unit, the resample and the seed, so they are the same wherever a row lies and
+    in every run. Each row meets all resamples in one pass, which keeps only counts per score.
+    """
+    if resamples < 1:
+        raise ValueError("at least one resample is required")
+    counts = scored.groupBy(unit, "churn_prob", "churned").agg(F.count(F.lit(1)).alias("n"))
+    drawn = counts.select("*", F.explode(F.sequence(F.lit(1), F.lit(resamples))).alias("resample"))
+    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "resample", F.col(unit).cast("string")), 11) * 2.0 ** -53
+    drawn = (drawn.withColumn("times", _poisson(uniform) * F.col("n")).where("times > 0")
+             .groupBy("resample", "churn_prob", "churned").agg(F.sum("times").alias("times")))
+    bounds = _by_metric(score_metrics(drawn, keys=["resample"], weight="times")).groupBy("metric").agg(
+        F.percentile("value", F.lit(0.025)).alias("low"), F.percentile("value", F.lit(0.975)).alias("high"))
+    return _by_metric(score_metrics(scored)).join(bounds, "metric", "left").select("metric", "value", "low", "high")
+
+
+def _by_metric(measured: DataFrame) -> DataFrame:
+    return measured.select(F.explode(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in ("accuracy", "auc")])).alias("m")).select("m.*")

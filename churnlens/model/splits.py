@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.model.tree import MISSING_VALUE
 from churnlens.operators.running import running_totals
 from churnlens.schema import FEATURES, LABEL
 
@@ -25,11 +26,13 @@ def best_first_split(rows: DataFrame, features=FEATURES) -> DataFrame:
 
     The threshold is the midpoint between the two neighbouring values; the
     left side holds the rows with value <= threshold. Ties in gini_decrease
-    go to the first feature by name and the smallest threshold.
+    go to the first feature by name and the smallest threshold. A null ranks
+    below every number, as it does in the fitted model.
     """
     long = rows.select(
         F.col(LABEL).cast("long").alias("_y"),
-        F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
+        F.explode(F.array(*[F.struct(F.lit(f).alias("feature"),
+                                     F.coalesce(F.col(f).cast("double"), F.lit(MISSING_VALUE)).alias("value"))
                             for f in features])).alias("_fv"))
     long = long.select("_fv.feature", "_fv.value", "_y")
     per_value = long.groupBy("feature", "value").agg(

@@ -12,21 +12,24 @@ sample of max_bins squared rows.
 
 Missing features. A ratio is null when its denominator is zero (a seller whose
 lines all lack a product has no freight per product), and a sum is null when
-every summed value is. With missing="sentinel" (the default for fitting) the
-pipeline's first stage writes such values as -1, below every real value
-(all features are counts, sums of non-negative money or ratios of them), so
-the tree can give "missing" its own branch; the stage is saved with the
-model and scoring applies the same rule. With missing="error" a null feature
-stops the job instead.
+every summed value is. Nulls stay in the training rows and rank below every
+number: the pipeline's first stage writes them as the lowest double, so the
+tree can give them a branch of their own. The stage is saved with the model,
+and scoring applies the same rule.
+
+Text features. Besides numbers the tree can split on the values of text
+columns, null among them, where rows to score may hold values that the training
+rows lack. Each may have at most max_bins - 1 different values.
 """
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,52 +40,36 @@ from churnlens.schema import FEATURES, LABEL, require_columns
 VECTOR = "features"
 PROBABILITY = "churn_prob"
 LEAF = "leaf"
-MISSING_VALUE = -1.0
+MISSING_VALUE = -sys.float_info.max
 MODEL_INPUT_SUFFIX = "__model_in"
-MISSING_POLICIES = ("sentinel", "error")
+TEXT_SUFFIX = "__text"
 
 
-def training_rows(panel: DataFrame, missing: str = "error") -> DataFrame:
-    """Panel rows the tree learns from: non-null sellers, ten features in order, and the label.
-
-    With missing="error" a known seller with a null feature stops the job
-    with an error naming the feature; it is never silently dropped. With
-    missing="sentinel" nulls pass through to the model's missing-value stage.
-    """
-    if missing not in MISSING_POLICIES:
-        raise ValueError(f"missing must be one of {MISSING_POLICIES}")
+def training_rows(panel: DataFrame) -> DataFrame:
+    """Panel rows the tree learns from: non-null sellers, ten features in order (nulls kept), and the label."""
     require_columns(panel, ["ref_date", "seller_id", *FEATURES, LABEL], "panel")
-    rows = panel.where(F.col("seller_id").isNotNull())
-    if missing == "error":
-        features = [
-            F.when(F.col(f).isNull(), F.raise_error(F.lit(f"null feature {f} for a known seller")))
-            .otherwise(F.col(f)).cast(panel.schema[f].dataType).alias(f)
-            for f in FEATURES
-        ]
-    else:
-        features = [F.col(f) for f in FEATURES]
-    return rows.select("ref_date", "seller_id", *features, F.col(LABEL).cast("int").alias(LABEL))
-
-
-def _sentinel_stage(features) -> SQLTransformer:
-    filled = ", ".join(
-        f"coalesce(CAST({f} AS DOUBLE), {MISSING_VALUE}) AS {f}{MODEL_INPUT_SUFFIX}" for f in features)
-    return SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__")
-
-
-def tree_pipeline(max_depth: int = 8, max_bins: int = 1024, seed: int = 42,
-                  missing: str = "sentinel") -> Pipeline:
-    """Missing-value stage (sentinel policy), VectorAssembler over the ten features, regression tree."""
+    return panel.where(F.col("seller_id").isNotNull()).select(
+        "ref_date", "seller_id", *FEATURES, F.col(LABEL).cast("int").alias(LABEL))
+
+
+def _input_stage(numbers, texts) -> SQLTransformer:
+    """Adds the model's inputs: numbers with nulls as the lowest double, and texts with a mark that null lacks."""
+    inputs = [f"coalesce(CAST({f} AS DOUBLE), CAST('{MISSING_VALUE!r}' AS DOUBLE)) AS {f}{MODEL_INPUT_SUFFIX}"
+              for f in numbers]
+    inputs += [f"coalesce(concat('=', {f}), '') AS {f}{TEXT_SUFFIX}" for f in texts]
+    return SQLTransformer(statement=f"SELECT *, {', '.join(inputs)} FROM __THIS__")
+
+
+def tree_pipeline(max_depth: int = 8, max_bins: int = 1024, seed: int = 42, numbers=FEATURES, texts=()) -> Pipeline:
+    """Input stage, numbering of text values, VectorAssembler over the features, regression tree."""
     if max_depth < 0:
         raise ValueError("max_depth must not be negative")
-    if missing not in MISSING_POLICIES:
-        raise ValueError(f"missing must be one of {MISSING_POLICIES}")
-    stages = []
-    inputs = list(FEATURES)
-    if missing == "sentinel":
-        stages.append(_sentinel_stage(FEATURES))
-        inputs = [f + MODEL_INPUT_SUFFIX for f in FEATURES]
-    assembler = VectorAssembler(inputCols=inputs, outputCol=VECTOR, handleInvalid="error")
+    stages = [_input_stage(numbers, texts)]
+    if texts:
+        stages.append(StringIndexer(inputCols=[f + TEXT_SUFFIX for f in texts], handleInvalid="keep",
+                                    outputCols=[f + MODEL_INPUT_SUFFIX for f in texts]))
+    assembler = VectorAssembler(inputCols=[f + MODEL_INPUT_SUFFIX for f in [*numbers, *texts]], outputCol=VECTOR,
+                                handleInvalid="error")
     tree = DecisionTreeRegressor(featuresCol=VECTOR, labelCol=LABEL, predictionCol=PROBABILITY,
                                  leafCol=LEAF, maxDepth=max_depth, maxBins=max_bins,
                                  minInstancesPerNode=1, minInfoGain=0.0, impurity="variance",
@@ -90,14 +77,14 @@ def tree_pipeline(max_depth: int = 8, max_bins: int = 1024, seed: int = 42,
     return Pipeline(stages=[*stages, assembler, tree])
 
 
-def fit_tree(rows: DataFrame, max_depth: int = 8, max_bins: int = 1024, seed: int = 42,
-             missing: str = "sentinel") -> PipelineModel:
+def fit_tree(rows: DataFrame, max_depth: int = 8, max_bins: int = 1024, seed: int = 42, numbers=FEATURES,
+             texts=()) -> PipelineModel:
     """Fit the tree on training rows; the rows are persisted for the passes MLlib makes."""
-    require_columns(rows, [*FEATURES, LABEL], "training rows")
-    data = rows.select(*FEATURES, F.col(LABEL).cast("double").alias(LABEL))
+    require_columns(rows, [*numbers, *texts, LABEL], "training rows")
+    data = rows.select(*numbers, *texts, F.col(LABEL).cast("double").alias(LABEL))
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return tree_pipeline(max_depth, max_bins, seed, missing).fit(data)
+        return tree_pipeline(max_depth, max_bins, seed, numbers, texts).fit(data)
     finally:
         data.unpersist()
 
@@ -109,8 +96,7 @@ def tree_stage(model: PipelineModel):
 def feature_names(model: PipelineModel) -> list[str]:
     """The feature names the model was fitted with, in vector order."""
     assembler = next(s for s in model.stages if isinstance(s, VectorAssembler))
-    return [c[: -len(MODEL_INPUT_SUFFIX)] if c.endswith(MODEL_INPUT_SUFFIX) else c
-            for c in assembler.getInputCols()]
+    return [c.removesuffix(MODEL_INPUT_SUFFIX) for c in assembler.getInputCols()]
 
 
 def predict(model: PipelineModel, rows: DataFrame, keep=()) -> DataFrame:

@@ -83,18 +83,14 @@ def churn_labels_at(tables: ShopTables, d, lookback: int = 6, activity: int = 3,
         F.when(zero_fill("future_orders") == 0, 1).otherwise(0).cast("int").alias("churned"))
 
 
-def silent_seller_returns(spark: SparkSession, tables: ShopTables, dates, longest: int = 12, activity: int = 3,
-                          status: str = "delivered") -> DataFrame:
-    """Per date and months of silence after it: active sellers, silent ones, and silent ones that sold again.
+def next_sales(spark: SparkSession, tables: ShopTables, dates, activity: int = 3,
+               status: str = "delivered") -> DataFrame:
+    """ref_date, next_sale and n: the sellers active at each date, counted by the day of their next order.
 
-    Sales are reduced to days per seller first. A seller is silent until its first sale on or
-    after the date, so that one day answers every length of silence. Silences that would end
-    after the last purchase of all are left out.
+    next_sale is the first day on or after the date with an order of any status, or null. Sales
+    are reduced to days per seller first.
     """
-    if longest < 1:
-        raise ValueError("the longest silence must be at least one month")
     dates = distinct_dates(dates)
-    last = tables.orders.agg(F.max(F.to_date("purchased_at"))).first()[0]
     day_map, window_map = interval_tables(spark, dates, activity)
     orders = tables.orders.where(F.col("purchased_at") >= ntz_literal(window_span(dates, activity, None)[0]))
     orders = orders.select("order_id", F.to_date("purchased_at").alias("day"),
@@ -110,8 +106,21 @@ def silent_seller_returns(spark: SparkSession, tables: ShopTables, dates, longes
         F.max("active").alias("active"), F.min("day").alias("day"))
     onwards = (Window.partitionBy("seller_id").orderBy(F.col("ref_date").desc())
                .rowsBetween(Window.unboundedPreceding, 0))
-    sellers = (per_date.select("ref_date", "active", F.min("day").over(onwards).alias("next_sale")).where("active")
-               .groupBy("ref_date", "next_sale").agg(F.count(F.lit(1)).alias("n")))
+    return (per_date.select("ref_date", "active", F.min("day").over(onwards).alias("next_sale")).where("active")
+            .groupBy("ref_date", "next_sale").agg(F.count(F.lit(1)).alias("n")))
+
+
+def silent_seller_returns(spark: SparkSession, tables: ShopTables, dates, longest: int = 12, activity: int = 3,
+                          status: str = "delivered") -> DataFrame:
+    """Per date and months of silence after it: active sellers, silent ones, and silent ones that sold again.
+
+    A seller is silent until its first sale on or after the date, so that one day answers every
+    length of silence. Silences that would end after the last purchase of all are left out.
+    """
+    if longest < 1:
+        raise ValueError("the longest silence must be at least one month")
+    last = tables.orders.agg(F.max(F.to_date("purchased_at"))).first()[0]
+    sellers = next_sales(spark, tables, dates, activity, status)
     checks = sellers.select("*", F.explode(F.sequence(F.lit(1), F.lit(longest))).alias("months"))
     end = shift_months("ref_date", F.col("months"))
     later = F.col("next_sale") >= end

@@ -26,14 +26,9 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def training_rows(spark: SparkSession, data_dir: str, start=P.PANEL_START, end=P.PANEL_END,
-                  missing: str = "error") -> DataFrame:
-    """The rows and columns the tree is fitted on, without the null seller.
-
-    By default a known seller with a null feature is an error; the fitting
-    jobs pass missing="sentinel" and let the model encode it.
-    """
-    return tree.training_rows(churn_training_table(spark, data_dir, start, end), missing)
+def training_rows(spark: SparkSession, data_dir: str, start=P.PANEL_START, end=P.PANEL_END) -> DataFrame:
+    """The rows and columns the tree is fitted on, without the null seller; null features stay null."""
+    return tree.training_rows(churn_training_table(spark, data_dir, start, end))
 
 
 def model_path(store: str) -> str:
@@ -57,8 +52,7 @@ class TrainResult:
 
 def train_from_saved_panel(spark: SparkSession, store: str, start, end, file_type: str = "table",
                            max_depth: int = P.TRAIN_DEPTH, max_bins: int = P.MAX_BINS,
-                           seed: int = P.SEED, path: str | None = None,
-                           missing: str = P.MISSING) -> TrainResult:
+                           seed: int = P.SEED, path: str | None = None) -> TrainResult:
     """Read a saved panel (table or CSV), fit the tree, save it and report importances."""
     panel_dates(start, end)
     if file_type == "table":
@@ -71,8 +65,7 @@ def train_from_saved_panel(spark: SparkSession, store: str, start, end, file_typ
         raise ValueError("file_type must be 'table' or 'csv'")
     # The saved panel is already materialised and fit_tree persists its input
     # for MLlib's passes, so no checkpoint is needed here.
-    rows = tree.training_rows(panel, missing)
-    model = tree.fit_tree(rows, max_depth, max_bins, seed, missing)
+    model = tree.fit_tree(tree.training_rows(panel), max_depth, max_bins, seed)
     path = path or model_path(store)
     tree.save_model(model, path)
     return TrainResult(model, tree.feature_importances(spark, model), path, source)
@@ -152,7 +145,7 @@ def feature_drift(spark: SparkSession, data_dir: str, start=P.PANEL_START, end=P
                   d=P.SCORE_DATE) -> DataFrame:
     """How far each feature at a scoring date has moved from the training panel: when to fit anew."""
     snapshot = features.seller_feature_snapshot(spark, load_shop_tables(spark, data_dir), d)
-    return drift.feature_drift(training_rows(spark, data_dir, start, end, P.MISSING),
+    return drift.feature_drift(training_rows(spark, data_dir, start, end),
                                snapshot.where(F.col("seller_id").isNotNull()))
 
 
@@ -167,9 +160,9 @@ def score_history(spark: SparkSession, data_dir: str, dates=None,
     return scored.select("ref_date", "seller_id", "churn_prob", LABEL)
 
 
-def _fitted(spark, data_dir, start, end, max_depth, missing=P.MISSING):
-    rows = materialize(training_rows(spark, data_dir, start, end, missing))
-    return rows, tree.fit_tree(rows, max_depth, P.MAX_BINS, P.SEED, missing)
+def _fitted(spark, data_dir, start, end, max_depth):
+    rows = materialize(training_rows(spark, data_dir, start, end))
+    return rows, tree.fit_tree(rows, max_depth, P.MAX_BINS, P.SEED)
 
 
 def predict_churn_class(spark: SparkSession, data_dir: str, start=P.PANEL_START, end=P.PANEL_END,
@@ -190,17 +183,13 @@ def leaf_churn_shares(spark: SparkSession, data_dir: str, start=P.PANEL_START, e
 
 def best_first_split(spark: SparkSession, data_dir: str, start=P.PANEL_START,
                      end=P.PANEL_END) -> DataFrame:
-    """The exact best root split over all thresholds of all ten features.
-
-    Missing features take the value -1, as they do inside the fitted model.
-    """
-    return splits.best_first_split(training_rows(spark, data_dir, start, end, P.MISSING)
-                                   .fillna(tree.MISSING_VALUE, subset=FEATURES))
+    """The exact best root split over all thresholds of all ten features."""
+    return splits.best_first_split(training_rows(spark, data_dir, start, end))
 
 
 def score_metrics(spark: SparkSession, data_dir: str, start=P.PANEL_START, end=P.PANEL_END) -> DataFrame:
     """Exact accuracy and AUC of a stand-in score, 1 - active_month_ratio * 6 / 7, against churn."""
-    rows = training_rows(spark, data_dir, start, end, P.MISSING)
+    rows = training_rows(spark, data_dir, start, end)
     stand_in = F.lit(1.0) - F.col("active_month_ratio") * F.lit(6.0) / F.lit(7.0)
     return metrics.score_metrics(rows.select(stand_in.alias("churn_prob"), LABEL))
 
@@ -215,8 +204,8 @@ def tree_depth_sweep(spark: SparkSession, data_dir: str, start=P.PANEL_START, en
     if not depths:
         raise ValueError("at least one depth is required")
     depths = sorted({int(depth) for depth in depths})
-    rows = materialize(training_rows(spark, data_dir, start, end, P.MISSING))
-    model = tree.fit_tree(rows, depths[-1], P.MAX_BINS, P.SEED, P.MISSING)
+    rows = materialize(training_rows(spark, data_dir, start, end))
+    model = tree.fit_tree(rows, depths[-1], P.MAX_BINS, P.SEED)
     root = tree.fitted_root(model)
     paths = tree.split_paths(root)
     shares = [(depth, leaf, ([root.share] + [split[-1] for split in path])[:depth + 1][-1])
@@ -240,8 +229,8 @@ def evaluate_churn_model(spark: SparkSession, data_dir: str, dates=None,
     """Base churn rate over all panel rows, and in-sample accuracy, AUC and importances of a tree."""
     dates = dates or monthly_calendar(P.PANEL_START, P.PANEL_END)
     panel = materialize(features.seller_panel(spark, load_shop_tables(spark, data_dir), dates))
-    rows = tree.training_rows(panel, P.MISSING)
-    model = tree.fit_tree(rows, max_depth, P.MAX_BINS, P.SEED, P.MISSING)
+    rows = tree.training_rows(panel)
+    model = tree.fit_tree(rows, max_depth, P.MAX_BINS, P.SEED)
     fitted = metrics.score_metrics(tree.predict(model, rows)).withColumn("_k", F.lit(0))
     rate = summary.churn_rate(panel).withColumn("_k", F.lit(0))
     joined = rate.join(fitted, "_k").select("churn_rate", "accuracy", "auc")

@@ -21,9 +21,7 @@ TRAIN_DEPTH = 8
 EVAL_DEPTH = 10
 MAX_BINS = 1024
 SEED = 42
-# How model jobs treat a null feature of a known seller: "sentinel" encodes it
-# as -1 inside the model, "error" stops the job.
-MISSING = "sentinel"
+RESAMPLES = 1000
 
 
 def window_params(d=REF_DATE, lookback: int = 6, activity: int = 3, horizon: int = 3) -> dict:

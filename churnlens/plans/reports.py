@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.operators import features, integrity, reports, summary
+from churnlens.operators import activity, features, integrity, reports, summary
 from churnlens.plans import params as P
 from churnlens.plans.panel import churn_training_table, panel_dates
+from churnlens.session import new_run_dir
+from churnlens.sources.storage import table_path
 from churnlens.sources.tables import dated_query, load_shop_tables, read_table
 
 
@@ -105,3 +107,20 @@ def seller_churn_by_state(spark: SparkSession, data_dir: str, start=P.PANEL_STAR
     """Churn rate per seller state and reference date, to see where sellers leave."""
     panel = churn_training_table(spark, data_dir, start, end)
     return summary.churn_by_state(panel, read_table(spark, data_dir, "sellers"))
+
+
+def seller_activity_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seller's unbroken runs of months with delivered sales, and the pauses between them."""
+    return activity.activity_spells(load_shop_tables(spark, data_dir))
+
+
+def time_to_next_order(spark: SparkSession, data_dir: str, start=P.PANEL_START, end=P.PANEL_END) -> DataFrame:
+    """How likely an active seller is still without a new order after so many days."""
+    return activity.time_to_next_order(spark, load_shop_tables(spark, data_dir), panel_dates(start, end))
+
+
+def sales_counts_for_spans(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Sellers, products and orders with delivered sales in every span of months, from saved monthly summaries."""
+    path = table_path(store or new_run_dir(spark, "sales_counts_for_spans"), "monthly_counts")
+    activity.save_monthly_counts(load_shop_tables(spark, data_dir), path)
+    return activity.counts_for_spans(spark, path)

@@ -1,6 +1,6 @@
 -- The exact best root split: every threshold between consecutive distinct
 -- values of every feature, by Gini decrease; ties to the first feature name
--- and the smallest threshold.
+-- and the smallest threshold. A null ranks below every number.
 WITH panel AS ({panel}),
 tr AS (SELECT * FROM panel WHERE seller_id IS NOT NULL),
 long AS (
@@ -15,8 +15,9 @@ long AS (
     UNION ALL SELECT 'freight_per_order', CAST(freight_per_order AS DOUBLE), churned FROM tr
     UNION ALL SELECT 'active_month_ratio', CAST(active_month_ratio AS DOUBLE), churned FROM tr
 ), pv AS (
-    SELECT feature, value, CAST(count(*) AS DOUBLE) AS n, CAST(sum(churned) AS DOUBLE) AS c
-    FROM long GROUP BY feature, value
+    SELECT feature, coalesce(value, -1.7976931348623157e308) AS value,
+           CAST(count(*) AS DOUBLE) AS n, CAST(sum(churned) AS DOUBLE) AS c
+    FROM long GROUP BY ALL
 ), cum AS (
     SELECT feature, value,
            sum(n) OVER w AS nl, sum(c) OVER w AS cl,

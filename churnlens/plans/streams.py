@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnlens.operators.activity import silences
 from churnlens.session import new_run_dir
 from churnlens.sources.keyed import KeyedTable
 from churnlens.sources.tables import read_table
@@ -64,3 +65,17 @@ def stream_seller_last_sale(spark: SparkSession, data_dir: str, store: str | Non
     source, pattern = fs.table_files(spark, data_dir, "order_items")
     fs.stream_seller_last_sale(spark, source, orders, table, checkpoint, pattern=pattern)
     return table.read(spark)
+
+
+def stream_silent_sellers(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Sellers who went three months without a delivered sale, from the order-line stream.
+
+    The stream keeps a table of sales per seller and month; silences are read off it, so a line
+    that arrives late withdraws the silence it breaks.
+    """
+    store = store or new_run_dir(spark, "stream_silent_sellers")
+    path, checkpoint = _paths(store, "seller_months")
+    table = KeyedTable(path, ["seller_id", "month"], fs.SELLER_MONTHS)
+    source, pattern = fs.table_files(spark, data_dir, "order_items")
+    fs.stream_seller_months(spark, source, read_table(spark, data_dir, "shop_orders"), table, checkpoint, pattern=pattern)
+    return silences(table.read(spark))

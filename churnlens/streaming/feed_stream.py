@@ -179,3 +179,32 @@ def stream_seller_last_sale(spark: SparkSession, source: str, orders: DataFrame,
     writer = (per_seller.writeStream.outputMode("update").foreachBatch(_upsert_sink(table))
               .option("checkpointLocation", checkpoint))
     return _run(writer, once)
+
+
+SELLER_MONTHS = T.StructType([
+    T.StructField("seller_id", T.LongType()),
+    T.StructField("month", T.DateType()),
+    T.StructField("first_sale_at", T.TimestampNTZType()),
+    T.StructField("last_sale_at", T.TimestampNTZType()),
+    T.StructField("latest_order_at", T.TimestampNTZType()),
+])
+
+
+def stream_seller_months(spark: SparkSession, source: str, orders: DataFrame, table: KeyedTable,
+                         checkpoint: str, status: str = "delivered",
+                         max_files_per_trigger: int | None = None, once: bool = True,
+                         pattern: str | None = None):
+    """First and last sale of each seller and month, and its latest order of any status, as lines arrive.
+
+    These are minima and maxima, so repeated lines and their order of arrival change nothing,
+    and however late a line is, it corrects its month. State is one row per seller and month.
+    """
+    lines = read_stream(spark, source, ORDER_ITEMS, max_files_per_trigger, pattern).select("order_id", "seller_id")
+    known = lines.join(orders.select("order_id", "purchased_at", "status"), "order_id")
+    sale = F.when(F.col("status") == F.lit(status), F.col("purchased_at"))
+    months = known.groupBy("seller_id", F.trunc("purchased_at", "month").alias("month")).agg(
+        F.min(sale).alias("first_sale_at"), F.max(sale).alias("last_sale_at"),
+        F.max("purchased_at").alias("latest_order_at"))
+    writer = (months.writeStream.outputMode("update").foreachBatch(_upsert_sink(table))
+              .option("checkpointLocation", checkpoint))
+    return _run(writer, once)

@@ -69,7 +69,7 @@ def test_model_save_reload_scores_equal(spark, data_dir, store):
 
 def test_leaf_shares_and_classes(spark, data_dir):
     leaves = models.leaf_churn_shares(spark, data_dir).collect()
-    rows = models.training_rows(spark, data_dir, missing="sentinel")
+    rows = models.training_rows(spark, data_dir)
     n, churned = rows.count(), rows.where(F.col("churned") == 1).count()
     assert sum(r.leaf_rows for r in leaves) == n
     assert sum(r.churners for r in leaves) == churned
@@ -83,7 +83,7 @@ def test_leaf_shares_and_classes(spark, data_dir):
 
 def test_evaluation_and_depth_sweep_laws(spark, data_dir):
     ev = models.churn_model_evaluation(spark, data_dir).collect()[0]
-    rows = models.training_rows(spark, data_dir, missing="sentinel")
+    rows = models.training_rows(spark, data_dir)
     share = rows.agg(F.avg("churned")).collect()[0][0]
     assert ev.accuracy >= max(share, 1 - share)
     assert ev.auc is None or ev.auc >= 0.5
@@ -127,7 +127,7 @@ def test_score_metrics_stand_in_law(spark, data_dir):
 
 
 def test_fitted_root_equals_the_exact_best_split(spark, data_dir):
-    rows = models.training_rows(spark, data_dir, missing="sentinel")
+    rows = models.training_rows(spark, data_dir)
     best = models.best_first_split(spark, data_dir).collect()[0]
     model = tree.fit_tree(rows, max_depth=1)
     root = tree.tree_stage(model)._call_java("rootNode")
@@ -194,7 +194,7 @@ def test_dated_query_leaves_the_views_of_the_caller_alone(spark, data_dir):
 
 def test_depth_sweep_equals_separate_fits(spark, data_dir):
     sweep = {r.max_depth: r for r in models.tree_depth_sweep(spark, data_dir, depths=(1, 3, 6)).collect()}
-    rows = models.materialize(models.training_rows(spark, data_dir, missing="sentinel"))
+    rows = models.materialize(models.training_rows(spark, data_dir))
     for depth, found in sweep.items():
         fitted = tree.fit_tree(rows, max_depth=depth)
         own = metrics.score_metrics(tree.predict(fitted, rows)).collect()[0]

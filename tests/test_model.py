@@ -109,15 +109,25 @@ def test_importances_sum_to_one_and_reload_scores_the_same(spark, store):
     assert sorted(a) == sorted(b)
 
 
-def test_missing_features_error_or_sentinel(spark):
-    rows = rows_with_x(spark, [(x, x % 2) for x in range(20)])
-    holed = rows.withColumn("freight_per_product", F.lit(None).cast("double"))
-    with pytest.raises(Exception, match="null feature"):
-        tree.training_rows(holed).collect()
-    model = tree.fit_tree(tree.training_rows(holed, "sentinel"), max_depth=3)
-    assert tree.predict(model, holed).count() == 20
-    with pytest.raises(Exception):
-        tree.fit_tree(holed, max_depth=3, missing="error")
+def test_null_features_stay_and_rank_below_every_number(spark, store):
+    rows = rows_with_x(spark, [(x, x % 2) for x in range(-10, 10)]).withColumn(
+        "freight", F.when(F.col(LABEL) == 0, F.col("freight") - 1000))
+    kept = tree.training_rows(rows)
+    assert kept.where("freight is null").count() == 10
+    model = tree.load_model(tree.save_model(tree.fit_tree(kept, max_depth=1), store + "/model"))
+    root = tree.fitted_root(model)
+    assert (root.feature, root.below.share, root.above.share) == ("freight", 1.0, 0.0) and root.threshold < -10 ** 9
+    assert tree.predict(model, kept).where(f"churn_prob <> {LABEL}").count() == 0
+    best = splits.best_first_split(kept).first()
+    assert (best.feature, best.left_rows, best.left_share) == ("freight", 10, 1.0)
+
+
+def test_text_features_split_by_value(spark):
+    rows = rows_with_x(spark, [(1, x % 2) for x in range(30)]).withColumn(
+        "state", F.when(F.col(LABEL) == 1, F.lit("")).when(F.col("seller_id") % 3 > 0, F.lit("SP")))
+    model = tree.fit_tree(rows, max_depth=1, texts=["state"])
+    assert tree.predict(model, rows).where(f"churn_prob <> {LABEL}").count() == 0
+    assert tree.predict(model, rows.withColumn("state", F.lit("unseen"))).count() == 30
 
 
 def test_null_seller_rows_are_left_out(spark):

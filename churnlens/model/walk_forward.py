@@ -55,7 +55,7 @@ def fit_each_date(rows: DataFrame, known: Mapping[date, Sequence[date]], max_dep
         return tree.fit_tree(training, max_depth, max_bins, seed, numbers, texts)
 
     with ThreadPool(FITS_AT_ONCE) as pool:
-        return dict(zip(known, pool.map(inheritable_thread_target(fit), known)))
+        return dict(zip(known, pool.map(inheritable_thread_target(rows.sparkSession)(fit), known)))
 
 
 def score_each_date(rows: DataFrame, models: Mapping[date, PipelineModel]) -> DataFrame:

@@ -33,7 +33,9 @@ An order counts as sold when its stored status is the chosen one or, where
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions.dates import month_index, parse_date, shift_months
@@ -57,14 +59,28 @@ def _tag(kind: int, value, when=None):
     return tag if when is None else F.when(when, tag).otherwise(F.array().cast("array<struct<kind:int,value:bigint>>"))
 
 
+def _match(rows: DataFrame, pairs: DataFrame, how: str) -> DataFrame:
+    """Rows with (or without) a match in all columns of `pairs`; null, the seller of orders without lines, equals null."""
+    named = pairs.select([F.col(c).alias(f"_pair_{c}") for c in pairs.columns])
+    return rows.join(named, reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_pair_{c}")) for c in pairs.columns]), how)
+
+
+def of_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    return _match(rows, pairs, "left_semi")
+
+
+def without_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    return _match(rows, pairs, "left_anti")
+
+
 def interval_summaries(tables: ShopTables, day_map: DataFrame, span, status: str = "delivered",
                        with_future: bool = True, month_rule: str = MONTH_OF_YEAR,
-                       sold_spans: DataFrame | None = None) -> DataFrame:
+                       sold_spans: DataFrame | None = None, only: DataFrame | None = None) -> DataFrame:
     """Sums, products and months of the sales of each seller in each interval of `day_map`.
 
     `span` is the first day and the end of all windows. `sold_spans` (order_id, _spans: list of
     (first, end) reference dates) replaces the status in the orders table; its spans then
-    become part of the key.
+    become part of the key. `only` (seller_id, _k) limits the summaries to some sellers and intervals.
     """
     orders = purchased_between(tables.orders, *span)
     spans = []
@@ -85,6 +101,8 @@ def interval_summaries(tables: ShopTables, day_map: DataFrame, span, status: str
     items = tables.items.select("order_id", "seller_id", "product_id", "price", "freight")
     lines = weighted_lines(order_lines(orders, items), tables)
     lines = lines.join(day_map, F.to_date("purchased_at") == F.col("_day")).drop("_day")
+    if only is not None:
+        lines = of_pairs(lines, only)
 
     # Kind 0 carries the sums, kind 1 names a product and kind 2 a month (under the year-month rule).
     sold = F.col("_sold")

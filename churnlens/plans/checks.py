@@ -76,6 +76,7 @@ def check_sql() -> dict[str, str]:
         "silent_seller_returns": P.load_sql("silent_seller_returns", start=P.PANEL_START, end=P.PANEL_END,
                                             longest=P.LONGEST_SILENCE),
         "feature_drift": P.load_sql("feature_drift", panel=panel_sql, snapshot=P.snapshot_sql(P.SCORE_DATE)),
+        "panel_from_bucketed_orders": panel_sql,
         "seller_activity_spells": P.load_sql("seller_activity_spells"),
         "time_to_next_order": P.load_sql("time_to_next_order", start=P.PANEL_START, end=P.PANEL_END),
         "stream_silent_sellers": P.load_sql("stream_silent_sellers"),

@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.model import metrics, tree, walk_forward
+from churnlens.functions.dates import parse_date, shift_months_value
+from churnlens.model import metrics, permutation, tree, walk_forward
 from churnlens.operators.running import running_totals
 from churnlens.plans import params as P
-from churnlens.plans.models import materialize
+from churnlens.plans.models import materialize, training_rows
 from churnlens.plans.panel import panel_dates, panel_status_as_of
 from churnlens.schema import LABEL
 from churnlens.session import new_run_dir
@@ -120,3 +121,16 @@ def monthly_model_renewal(spark: SparkSession, data_dir: str, start=P.PANEL_STAR
              .groupBy("ref_date").agg(F.count(F.lit(1)).alias("sellers"), F.avg("churn_prob").alias("mean_prob")))
     return routine.join(saved, "ref_date", "left").select(
         *routine.columns, F.coalesce("sellers", F.lit(0)).cast("long").alias("sellers"), "mean_prob")
+
+
+def feature_value_on_new_months(spark: SparkSession, data_dir: str, start=P.PANEL_START, end=P.VALUE_TRAIN_END,
+                                test_start=P.VALUE_TEST_START, test_end=P.PANEL_END, repeats: int = P.SHUFFLES,
+                                max_depth: int = P.TRAIN_DEPTH) -> DataFrame:
+    """How much worse the tree predicts later months once one feature's values are shuffled.
+
+    The test dates must start when the labels of all training dates are known.
+    """
+    if parse_date(test_start) < shift_months_value(end, P.HORIZON):
+        raise ValueError(f"test dates must start at least {P.HORIZON} months after the last training date")
+    model = tree.fit_tree(training_rows(spark, data_dir, start, end), max_depth, P.MAX_BINS, P.SEED)
+    return permutation.feature_values(model, materialize(training_rows(spark, data_dir, test_start, test_end)), repeats)

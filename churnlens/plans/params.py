@@ -22,6 +22,10 @@ EVAL_DEPTH = 10
 MAX_BINS = 1024
 SEED = 42
 RESAMPLES = 1000
+# Features are valued on months whose sellers the tree could not have seen.
+VALUE_TRAIN_END = "2023-05-01"
+VALUE_TEST_START = "2023-08-01"
+SHUFFLES = 10
 
 
 def window_params(d=REF_DATE, lookback: int = 6, activity: int = 3, horizon: int = 3) -> dict:

@@ -8,14 +8,14 @@ from pyspark.sql import types as T
 
 from churnlens.functions.dates import parse_date, shift_months_value
 from churnlens.model import tree
-from churnlens.operators import features, feed, summary
+from churnlens.operators import features, summary
 from churnlens.operators.windows import interval_tables, window_span
 from churnlens.plans import params as P
 from churnlens.plans.models import ensure_model, materialize, train_from_saved_panel
 from churnlens.plans.panel import churn_training_table, panel_dates
 from churnlens.schema import PANEL
 from churnlens.session import new_run_dir
-from churnlens.sources import storage
+from churnlens.sources import bucketed, storage
 from churnlens.sources.tables import ShopTables, load_shop_tables
 
 
@@ -159,25 +159,13 @@ def restartable_panel_backfill(spark: SparkSession, data_dir: str, start=P.PANEL
                           dates_per_commit=dates_per_commit)
 
 
-def refresh_panel_from_feed(spark: SparkSession, data_dir: str, start=P.PANEL_START, end=P.PANEL_END,
-                            store: str | None = None) -> DataFrame:
-    """Bring the saved panel up to date with the status feed, rewriting only the dates that change.
-
-    A panel of the range that isn't in the store yet is first saved from the orders as stored.
-    The rewritten dates are listed in the table `refreshed_dates` of the store.
-    """
-    store = store or new_run_dir(spark, "refresh_panel_from_feed")
-    path = storage.panel_table_path(store, start, end)
-    tables = load_shop_tables(spark, data_dir, with_feed=True)
-    if storage.read_parquet_table(spark, path, PANEL, missing_as_empty=True).isEmpty():
-        storage.save_panel_table(features.seller_panel(spark, tables, panel_dates(start, end)), store, start, end)
-    orders = feed.refresh_orders(tables.orders, feed.current_order_status(tables.updates))
-    refreshed = ShopTables(orders, tables.items, tables.sellers, tables.products)
-    panel = materialize(features.seller_panel(spark, refreshed, panel_dates(start, end)))
-    dates = storage.refresh_panel_dates(panel, path)
-    (spark.createDataFrame([(d,) for d in dates], "ref_date date").write.mode("overwrite")
-     .parquet(storage.table_path(store, "refreshed_dates")))
-    return storage.read_panel_table(spark, path)
+def panel_from_bucketed_orders(spark: SparkSession, data_dir: str, start=P.PANEL_START, end=P.PANEL_END,
+                               store: str | None = None, buckets: int = bucketed.BUCKETS) -> DataFrame:
+    """Store orders and lines by order, and build the panel from these tables without moving lines to their orders."""
+    store = store or new_run_dir(spark, "panel_from_bucketed_orders")
+    tables = load_shop_tables(spark, data_dir)
+    bucketed.save_by_order(tables, store, buckets)
+    return features.seller_panel(spark, bucketed.load_by_order(spark, tables), panel_dates(start, end))
 
 
 def stack_snapshot_runs(spark: SparkSession, data_dir: str, ranges=None) -> DataFrame:

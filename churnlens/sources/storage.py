@@ -105,7 +105,10 @@ def read_snapshot(spark: SparkSession, store: str, stage: str) -> DataFrame:
 
 def save_panel_table(panel: DataFrame, store: str, start, end) -> str:
     """Replace the whole panel table of the range, partitioned by ref_date."""
-    path = panel_table_path(store, start, end)
+    return write_panel(panel, panel_table_path(store, start, end))
+
+
+def write_panel(panel: DataFrame, path: str) -> str:
     (panel.select(*PANEL_COLUMNS).write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy("ref_date").parquet(path))
     return path

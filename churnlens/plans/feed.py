@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnlens.functions.flags import normalized_status
 from churnlens.operators import feed
 from churnlens.plans import params as P
-from churnlens.session import new_run_dir
+from churnlens.schema import ORDERS
+from churnlens.session import ensure_checkpoint_dir, new_run_dir
 from churnlens.sources.keyed import KeyedTable
 from churnlens.sources.tables import read_table
 
@@ -37,19 +40,30 @@ def order_status_as_of(spark: SparkSession, data_dir: str, t=P.STATUS_AS_OF) ->
     return feed.order_status_as_of(read_table(spark, data_dir, "order_updates"), t)
 
 
+def refreshed_orders_table(store: str) -> KeyedTable:
+    return KeyedTable(f"{store.rstrip('/')}/tables/orders_refreshed", ["order_id"], ORDERS)
+
+
 def refresh_orders_from_feed(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Orders with statuses refreshed from the feed, written as the refreshed orders table.
+    """Merge the feed into the refreshed orders table, and return each order's status and whether the feed changed it.
 
-    The refresh is computed from the stored orders and the whole feed and
-    replaces the table, so a rerun with the same feed writes the same table.
+    The table has all orders with their columns; only those that differ from their row there
+    are written, so a rerun with the same feed writes nothing. The raw orders stay as they are.
     """
     store = store or new_run_dir(spark, "refresh_orders_from_feed")
+    table = refreshed_orders_table(store)
     orders = read_table(spark, data_dir, "shop_orders")
-    current = feed.current_order_status(read_table(spark, data_dir, "order_updates"))
-    refreshed = feed.refresh_orders(orders, current)
-    path = f"{store.rstrip('/')}/tables/orders_refreshed"
-    refreshed.write.mode("overwrite").parquet(path)
-    return spark.read.schema(refreshed.schema).parquet(path).select("order_id", "status", "changed")
+    refreshed = feed.refresh_orders(orders, feed.current_order_status(read_table(spark, data_dir, "order_updates")))
+    saved = table.read(spark).select("order_id", F.struct(*table.values).alias("saved"))
+    ensure_checkpoint_dir(spark)
+    news = (refreshed.join(saved, "order_id", "left").where(~F.struct(*table.values).eqNullSafe(F.col("saved")))
+            .select(*ORDERS.fieldNames()).checkpoint())
+    if not news.isEmpty():
+        table.upsert(news, table.next_batch_id(spark))
+    raw = orders.select("order_id", F.col("status").alias("raw"))
+    changed = (F.col("status") != F.col("raw")) & (F.col("status") != normalized_status("raw"))
+    return table.read(spark).join(raw, "order_id").select(
+        "order_id", "status", F.coalesce(changed, F.lit(False)).alias("changed"))
 
 
 def feed_status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

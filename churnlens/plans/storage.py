@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,7 +15,7 @@ from churnlens.operators.windows import interval_tables, window_span
 from churnlens.plans import params as P
 from churnlens.plans.models import ensure_model, materialize, train_from_saved_panel
 from churnlens.plans.panel import churn_training_table, panel_dates
-from churnlens.schema import PANEL
+from churnlens.schema import PANEL, PANEL_COLUMNS
 from churnlens.session import new_run_dir
 from churnlens.sources import bucketed, storage
 from churnlens.sources.tables import ShopTables, load_shop_tables
@@ -25,7 +27,7 @@ def save_feature_snapshot(spark: SparkSession, data_dir: str, d=P.REF_DATE, stag
     store = store or new_run_dir(spark, "save_feature_snapshot")
     snapshot = features.seller_feature_snapshot(spark, load_shop_tables(spark, data_dir), d)
     storage.save_snapshot(snapshot, store, stage)
-    return storage.read_snapshot(spark, store, stage)
+    return spark.table(storage.snapshot_table_name(stage))
 
 
 def save_panel_table(spark: SparkSession, data_dir: str, start=P.PANEL_START, end=P.PANEL_END,
@@ -33,7 +35,7 @@ def save_panel_table(spark: SparkSession, data_dir: str, start=P.PANEL_START, en
     """Store the panel as the table named for its range, replacing it, and read it back by name."""
     store = store or new_run_dir(spark, "save_panel_table")
     churn_training_table(spark, data_dir, start, end, save_table=True, store=store)
-    return storage.read_panel_table(spark, storage.panel_table_path(store, start, end))
+    return spark.table(storage.panel_table_name(start, end)).select(*PANEL_COLUMNS)
 
 
 def export_panel_csv(spark: SparkSession, data_dir: str, start=P.PANEL_START, end=P.PANEL_END,
@@ -61,12 +63,15 @@ def load_panel_csv(spark: SparkSession, data_dir: str, path: str | None = None,
 
 
 def export_scores_table(spark: SparkSession, data_dir: str, d=P.SCORE_DATE, model_path: str | None = None,
-                        store: str | None = None) -> DataFrame:
-    """Create the score table of d (failing if it exists) and read it back."""
+                        store: str | None = None, name: str | None = None) -> DataFrame:
+    """Create the score table of d, failing if it exists, and read it back by name.
+
+    `name` is churn_scores followed by the name of the store's folder, unless given.
+    """
     store = store or new_run_dir(spark, "export_scores_table")
-    scores = _scores(spark, data_dir, d, model_path)
-    path = storage.create_score_table(scores, storage.score_table_path(store))
-    return storage.read_parquet_table(spark, path, scores.schema)
+    name = name or re.sub(r"\W", "_", f"churn_scores_{store.rstrip('/').rsplit('/', 1)[-1]}")
+    storage.create_score_table(_scores(spark, data_dir, d, model_path), storage.score_table_path(store), name)
+    return spark.table(name)
 
 
 def export_scores_csv(spark: SparkSession, data_dir: str, d=P.SCORE_DATE, model_path: str | None = None,

@@ -1,7 +1,8 @@
 """Sinks and saved tables: snapshots, panels, scores and CSV exports.
 
 Tables are Parquet folders below a store root inside the cluster's shared
-folder (see churnlens.session.store_root). Each sink states its overwrite
+folder (see churnlens.session.store_root), and catalog tables that SQL reads by
+name. Names last as long as the session's catalog; paths work without one. Each sink states its overwrite
 rule: stage snapshots, panels and CSV exports are replaced, a single panel
 date can be replaced on its own, and the score table is created once and a
 second create fails.
@@ -57,9 +58,7 @@ def score_table_path(store: str) -> str:
 
 
 def snapshot_table_path(store: str, stage: str) -> str:
-    if stage not in STAGES:
-        raise ValueError(f"stage must be one of {STAGES}, not {stage!r}")
-    return table_path(store, f"seller_snapshot_{stage}")
+    return table_path(store, snapshot_table_name(stage))
 
 
 def read_parquet_table(spark: SparkSession, path: str, schema: T.StructType,
@@ -87,16 +86,23 @@ def _require_fields(stored: list[str], schema: T.StructType, path: str) -> None:
         raise ValueError(f"{path} lacks the columns {', '.join(lacking)}")
 
 
-def save_named_table(rows: DataFrame, name: str, store: str) -> None:
-    """Save rows below `store` as the catalog table `name`, replacing an earlier one; SQL reads it by name."""
-    rows.write.mode("overwrite").option("path", table_path(store, name)).saveAsTable(name)
+def save_named_table(rows: DataFrame, name: str, store: str, partition_by=(), mode: str = "overwrite") -> str:
+    """Save rows below `store` as the catalog table `name`, by default replacing an earlier one; returns the path."""
+    path = table_path(store, name)
+    (rows.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+     .option("path", path).saveAsTable(name))
+    return path
+
+
+def snapshot_table_name(stage: str) -> str:
+    if stage not in STAGES:
+        raise ValueError(f"stage must be one of {STAGES}, not {stage!r}")
+    return f"seller_snapshot_{stage}"
 
 
 def save_snapshot(snapshot: DataFrame, store: str, stage: str) -> str:
     """Replace the stage's snapshot table (train or predict) and return its path."""
-    path = snapshot_table_path(store, stage)
-    snapshot.select(*SNAPSHOT_COLUMNS).write.mode("overwrite").parquet(path)
-    return path
+    return save_named_table(snapshot.select(*SNAPSHOT_COLUMNS), snapshot_table_name(stage), store)
 
 
 def read_snapshot(spark: SparkSession, store: str, stage: str) -> DataFrame:
@@ -104,11 +110,12 @@ def read_snapshot(spark: SparkSession, store: str, stage: str) -> DataFrame:
 
 
 def save_panel_table(panel: DataFrame, store: str, start, end) -> str:
-    """Replace the whole panel table of the range, partitioned by ref_date."""
-    return write_panel(panel, panel_table_path(store, start, end))
+    """Replace the whole panel table of the range, partitioned by ref_date, and return its path."""
+    return save_named_table(panel.select(*PANEL_COLUMNS), panel_table_name(start, end), store, ["ref_date"])
 
 
 def write_panel(panel: DataFrame, path: str) -> str:
+    """Replace the panel at `path`, partitioned by ref_date."""
     (panel.select(*PANEL_COLUMNS).write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy("ref_date").parquet(path))
     return path
@@ -131,6 +138,12 @@ def replace_panel_dates(panel: DataFrame, path: str, dates) -> None:
         if d not in present:
             (rows.where("false").drop("ref_date").write.mode("overwrite")
              .option("partitionOverwriteMode", "static").parquet(f"{path}/ref_date={d:%Y-%m-%d}"))
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    catalog = panel.sparkSession.catalog
+    # The catalog remembers the files and partitions of a panel saved by name.
+    if catalog.tableExists(name) and [c.name for c in catalog.listColumns(name) if c.isPartition] == ["ref_date"]:
+        catalog.recoverPartitions(name)
+        catalog.refreshTable(name)
 
 
 def refresh_panel_dates(panel: DataFrame, path: str) -> list:
@@ -206,9 +219,16 @@ def read_panel_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame
     return read_csv_checked(spark, path, PANEL)
 
 
-def create_score_table(scores: DataFrame, path: str) -> str:
-    """Create the score table; if it already exists the write fails and the table is kept."""
-    scores.select(*SCORES.fieldNames()).write.mode("errorifexists").parquet(path)
+def create_score_table(scores: DataFrame, path: str, name: str | None = None) -> str:
+    """Create the score table at `path`, and as catalog table `name` if given.
+
+    If the table or its name already exists, the write fails and the table is kept.
+    """
+    writer = scores.select(*SCORES.fieldNames()).write.mode("errorifexists")
+    if name:
+        writer.option("path", path).saveAsTable(name)
+    else:
+        writer.parquet(path)
     return path
 
 

@@ -50,6 +50,14 @@ def load_shop_tables(spark: SparkSession, data_dir: str, with_feed: bool = False
     )
 
 
+def table_names(spark: SparkSession, data_dir: str) -> list[str]:
+    """Names of the tables in a folder: its entries that end in .parquet."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(data_dir)
+    entries = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [entry.getPath().getName() for entry in entries]
+    return sorted(name.removesuffix(".parquet") for name in names if name.endswith(".parquet"))
+
+
 def scan_query(spark: SparkSession, sql: str, **args) -> DataFrame:
     """Run a parameterised Spark SQL query as a source, binding `:name` markers."""
     return spark.sql(sql, args=args or None)
@@ -58,7 +66,7 @@ def scan_query(spark: SparkSession, sql: str, **args) -> DataFrame:
 def dated_query(spark: SparkSession, data_dir: str, sql: str, dates) -> DataFrame:
     """Run SQL text written for one date `:d` for every date, and stack the results behind ref_date.
 
-    The text names the raw tables as they are called in `data_dir`. They are bound in a session
+    The text may name any table that `data_dir` holds. Those it names are bound in a session
     of their own, so views of the caller stay as they are. Each date is a query of its own,
     because a text may use its date in any way.
     """
@@ -66,8 +74,8 @@ def dated_query(spark: SparkSession, data_dir: str, sql: str, dates) -> DataFram
     for key, value in spark.conf.getAll.items():
         if session.conf.isModifiable(key):
             session.conf.set(key, value)
-    for name in TABLE_SCHEMAS:
-        if re.search(rf"\b{name}\b", sql, re.IGNORECASE):
+    for name in table_names(spark, data_dir):
+        if re.search(rf"\b{re.escape(name)}\b", sql, re.IGNORECASE):
             read_table(session, data_dir, name).createOrReplaceTempView(name)
     return reduce(DataFrame.unionAll, [scan_query(session, sql, d=d).select(F.lit(d).alias("ref_date"), "*")
                                        for d in dates])

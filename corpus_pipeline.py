@@ -20,31 +20,36 @@ MIX_SHARE = 0.8
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the compression classifier rejects."""
+    """Drop documents that the compression classifier rejects, whatever their id; empty texts are scored too."""
     model = jobs.quality_model(docs, jobs.read(spark, sf_dir, "labels"))
     return docs.where(quality.score(F.col("text"), model) >= jobs.KEEP_QUALITY)
 
 
+def _matching(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Rows of `docs` whose id and text are (or are not) among `found`."""
+    named = found.select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash")).distinct()
+    return docs.join(named, (docs["doc_id"] == named["found_id"])
+                     & (near_dup.text_hash(docs["text"]) == named["found_hash"]), how)
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near-duplicates.
 
-    Of rows that repeat this document one stays; rows without id stay as they are.
+    Different texts that share an id are documents of their own. Of rows that repeat both id and
+    text one stays; rows without id stay as they are.
     """
     jobs.prepare(spark)
-    classes = near_dup.near_duplicates(docs).checkpoint()
-    surplus = classes.where("doc_id <> class_id").select(F.col("doc_id").alias("surplus_id")).distinct()
-    kept = docs.join(surplus, docs["doc_id"] == surplus["surplus_id"], "left_anti")
-    repeated = (classes.where("doc_id = class_id").groupBy("doc_id").count().where("count > 1")
-                .select(F.col("doc_id").alias("repeated_id")))
+    classes = near_dup.near_duplicates(docs).where("doc_id is not null").checkpoint()
+    kept = _matching(docs, classes.where("not first"), "left_anti")
+    repeated = classes.where("first").groupBy("doc_id", "text_hash").count().where("count > 1")
     if repeated.isEmpty():
         return kept
-    is_repeated = kept["doc_id"] == repeated["repeated_id"]
-    return (kept.join(repeated, is_repeated, "left_anti")
-            .unionByName(kept.join(repeated, is_repeated, "left_semi").dropDuplicates(["doc_id"])))
+    return _matching(kept, repeated, "left_anti").unionByName(
+        _matching(kept, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item, edited or not."""
+    """Drop documents that hold a benchmark item, edited or not; those without text stay."""
     return docs.where(decontaminate.is_clean(F.col("text"), jobs.read(spark, sf_dir, "benchmark")))
 
 

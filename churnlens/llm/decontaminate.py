@@ -5,11 +5,14 @@ copied unchanged. So one pass with an automaton of all pieces finds every place
 hold an item, and Myers' bit-parallel distance decides there. Upper and lower case and kinds
 of white space count as equal.
 
+Items of fewer than `MIN_CHARS` characters are too short for edits: they count only where the
+text holds them exactly, as whole words.
+
 The benchmark is read in blocks of bounded size; each block is one automaton, sent to the
 executors, which reads all documents.
 
-Defined results: a null or empty text holds no item; items below `MIN_CHARS` characters
-occur by chance and are never reported; items with equal texts are each reported.
+Defined results: a null or empty text holds no item; null and blank items are never
+reported; items with equal texts are each reported.
 """
 
 from __future__ import annotations
@@ -46,7 +49,7 @@ class ItemFinder:
 
     def __init__(self, items: list[tuple[int, str]], error_rate: float = ERROR_RATE):
         self.items = [(item_id, normalise(text)) for item_id, text in items]
-        self.budget = [int(len(text) * error_rate) for _, text in self.items]
+        self.budget = [int(len(text) * error_rate) if len(text) >= MIN_CHARS else 0 for _, text in self.items]
         self.masks = [_masks(text) for _, text in self.items]
         places: dict[str, list[tuple[int, int]]] = {}
         for number, ((_, text), budget) in enumerate(zip(self.items, self.budget)):
@@ -65,7 +68,7 @@ class ItemFinder:
             return []
         text = normalise(text)
         tried: set[tuple[int, int]] = set()
-        best: dict[int, tuple[int, int, int]] = {}
+        best: dict[int, tuple[int, int]] = {}
         for last, where in self.pieces.iter(text):
             for number, end in where:
                 start = last + 1 - end
@@ -73,17 +76,28 @@ class ItemFinder:
                     continue
                 tried.add((number, start))
                 item, budget = self.items[number][1], self.budget[number]
+                if len(item) < MIN_CHARS:
+                    if not (text[start - 1:start].isalnum() or text[last + 1:last + 2].isalnum()):
+                        best[number] = (0, last + 1)
+                    continue
                 low = max(0, start - budget)
                 edits, stop = search(item, text[low:start + len(item) + budget], self.masks[number])
                 if edits <= budget and (number not in best or edits < best[number][0]):
-                    best[number] = (edits, max(0, low + stop - len(item)), low + stop)
-        return [(self.items[number][0], *found) for number, found in best.items()]
+                    best[number] = (edits, low + stop)
+        return [(self.items[number][0], edits, self._start(number, text, edits, end), end)
+                for number, (edits, end) in best.items()]
+
+    def _start(self, number: int, text: str, edits: int, end: int) -> int:
+        """Where the copy that ends at `end` begins: the search run backwards from there."""
+        item = self.items[number][1]
+        before = text[max(0, end - len(item) - edits):end]
+        return end - search(item[::-1], before[::-1])[1] if edits else end - len(item)
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     """The benchmark's items in lists of at most BLOCK_CHARS characters (or one item)."""
     rows = (benchmark.select(F.col("item_id").cast("long"), "text")
-            .where(F.length("text") >= MIN_CHARS).dropDuplicates())
+            .where(F.col("text").rlike(r"\S")).dropDuplicates())
     block, size = [], 0
     for item_id, text in rows.toLocalIterator():
         if block and size + len(text) > BLOCK_CHARS:

@@ -140,16 +140,17 @@ def benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near-duplicates that each document belongs to, named by its least id."""
-    return near_dup.near_duplicates(read(spark, data_dir, "documents"))
+    return near_dup.near_duplicates(read(spark, data_dir, "documents")).select("doc_id", "class_id")
 
 
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bytes and tokens of every document, and whether it exceeds the token limit."""
+    """Bytes and tokens of every document, whether it exceeds the token limit, and how many characters fit into it."""
     docs = read(spark, data_dir, "documents")
-    counted = token_counts.prefix_counts(spark, F.col("text"), tokenizer_file(TOKENIZER))
+    counted = token_counts.prefix_counts(spark, F.col("text"), tokenizer_file(TOKENIZER), TOKEN_LIMIT)
     return (docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                         counted.alias("counted"))
-            .select("doc_id", "n_bytes", "counted.n_tokens", (F.col("counted.n_tokens") > TOKEN_LIMIT).alias("over_limit")))
+            .select("doc_id", "n_bytes", "counted.n_tokens", (F.col("counted.n_tokens") > TOKEN_LIMIT).alias("over_limit"),
+                    F.col("counted.fitting").alias("chars_in_limit")))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -298,7 +298,7 @@ def _read(docs: DataFrame, texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """(node, text) of the `wanted` nodes."""
     named = texts.select("node", "first_id").join(wanted, "node")
     return (docs.select(F.col("doc_id").cast("long").alias("first_id"), "text").join(named, "first_id")
-            .where(F.unhex(F.md5(F.coalesce("text", F.lit("")))) == F.col("node")).select("node", "text"))
+            .where(text_hash(F.col("text")) == F.col("node")).select("node", "text"))
 
 
 def verify(docs: DataFrame, texts: DataFrame, pairs: DataFrame, weights) -> DataFrame:
@@ -321,10 +321,16 @@ def verify(docs: DataFrame, texts: DataFrame, pairs: DataFrame, weights) -> Data
             .mapInPandas(check, "a binary, b binary"))
 
 
+def text_hash(text: Column) -> Column:
+    """The 128-bit hash by which texts are told apart."""
+    return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """doc_id and class_id of every row; class_id is the least doc_id of its group.
+    """doc_id, class_id, text_hash and first of every row; class_id is the least doc_id of its group.
 
-    `docs` needs doc_id and text; other columns are ignored.
+    `text_hash` (see `text_hash`) tells different texts with one doc_id apart. `first` is true for
+    the text that stands for its group. `docs` needs doc_id and text; other columns are ignored.
     """
     weights = docs.sparkSession.sparkContext.broadcast(ShingleWeights(common_shingles(docs)))
     rows = sketch(docs, weights).checkpoint()
@@ -338,6 +344,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         more = links_between_groups(docs, texts, large, roots, weights).checkpoint()
         roots = components(more.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
     named = firsts.join(roots, "node", "left").select("node", "first_id", F.coalesce("root", "node").alias("root"))
-    classes = named.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    by_node = named.join(classes, "root").select("node", "class_id")
-    return rows.select("doc_id", "node").join(by_node, "node").select("doc_id", "class_id")
+    has_id = F.col("first_id").isNotNull()
+    classes = named.groupBy("root").agg(F.min(F.when(has_id, F.struct("first_id", "node"))).alias("least"))
+    by_node = named.join(classes, "root").select("node", "least")
+    first = (F.col("node") == F.col("least.node")) & (F.col("doc_id") == F.col("least.first_id"))
+    return rows.select("doc_id", "node").join(by_node, "node").select(
+        "doc_id", F.col("least.first_id").alias("class_id"), F.col("node").alias("text_hash"),
+        F.coalesce(first, F.lit(False)).alias("first"))

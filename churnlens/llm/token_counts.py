@@ -138,13 +138,17 @@ def longest_within(changes: bytes, budget: int) -> int:
     return int(fitting[-1]) + 1 if len(fitting) else 0
 
 
-def prefix_counts(spark: SparkSession, text: Column, definition: str) -> Column:
-    """Struct of `n_tokens` and `prefix_changes` (see `count_at`, `longest_within`)."""
+def prefix_counts(spark: SparkSession, text: Column, definition: str, budget: int = 512) -> Column:
+    """Struct of `n_tokens`, `fitting` (characters of the longest start within `budget` tokens) and `prefix_changes`.
+
+    `prefix_changes` answers the same for any other budget or place (see `count_at`, `longest_within`).
+    """
     tokenizer = spark.sparkContext.broadcast(definition)  # a vocabulary file: a few MB
 
-    @F.pandas_udf("n_tokens long, prefix_changes binary")
+    @F.pandas_udf("n_tokens long, fitting long, prefix_changes binary")
     def counted(texts: pd.Series) -> pd.DataFrame:
         changes = [counter(tokenizer.value).changes(t) for t in texts]
-        return pd.DataFrame({"n_tokens": [count_at(c, len(c)) for c in changes], "prefix_changes": changes})
+        return pd.DataFrame({"n_tokens": [count_at(c, len(c)) for c in changes],
+                             "fitting": [longest_within(c, budget) for c in changes], "prefix_changes": changes})
 
     return counted(text)

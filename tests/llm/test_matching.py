@@ -71,8 +71,13 @@ def test_benchmark_items_with_edits(documents, spark, odd, empty, monkeypatch):
     found = decontaminate.find_items(docs, benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i, _ in items}
     assert all(r.distance <= r.doc_id % 12 for r in found)
+    held = dict(within)
+    assert all(edits.distance(items[r.item_id][1], held[r.doc_id][r.start:r.end].lower()) == r.distance for r in found)
     clean = docs.where(decontaminate.is_clean(F.col("text"), benchmark))
     assert {r.doc_id for r in clean.collect()} == set(range(100, 120))
+    short = documents([(1, "This is TOO short, he said"), (2, "too shortly"), (3, "tattoo short"), (4, "x too short")])
+    assert sorted((r.doc_id, r.item_id, r.start, r.end) for r in decontaminate.find_items(short, benchmark).collect()) == [
+        (1, 99, 8, 17), (4, 99, 2, 11)]
     assert decontaminate.find_items(odd, benchmark).count() == 0
     assert decontaminate.find_items(docs, benchmark.limit(0)).count() == decontaminate.find_items(empty, benchmark).count() == 0
 

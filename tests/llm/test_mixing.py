@@ -72,6 +72,13 @@ def test_stages_keep_columns_and_clean_documents(spark, odd, empty):
     assert sorted(r.doc_id or 0 for r in one_of_each) == [0, 1, 3, 4, 6, 7, 8, 9]
 
 
+def test_different_texts_with_one_id_are_kept(spark, documents):
+    first, second, third = ("".join(f"{a}{i} " for i in range(40)) for a in "abc")
+    docs = documents([(1, first), (2, second), (2, third), (2, third), (3, second), (4, first)])
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, sf_dir("sf0.001")).collect()
+    assert sorted((r.doc_id, r.text[0]) for r in kept) == [(1, "a"), (2, "b"), (2, "c")]
+
+
 def test_pipeline_and_jobs_cover_their_table(spark):
     data_dir = sf_dir("sf0.001")
     count = spark.read.parquet(f"{data_dir}/documents.parquet").count()

@@ -53,6 +53,9 @@ def test_counts_of_odd_rows(spark, definition, odd, empty):
     counted = token_counts.prefix_counts(spark, F.col("text"), definition)
     rows = odd.select("text", counted.alias("c")).collect()
     assert [r.c.n_tokens for r in rows] == [len(i) for i in ids_of(definition, [r.text or "" for r in rows])]
+    for r in rows:
+        fits, more = ids_of(definition, [(r.text or "")[:r.c.fitting], (r.text or "")[:r.c.fitting + 1]])
+        assert len(fits) <= 512 and (len(more) > 512 or r.c.fitting == len(r.text or ""))
     assert empty.select(counted).count() == 0
 
 

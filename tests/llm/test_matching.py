@@ -84,32 +84,31 @@ def test_benchmark_items_with_edits(documents, spark, odd, empty, monkeypatch):
 
 def test_licences_like_brute_force(documents, odd, empty):
     rng = random.Random(10)
-    templates = licences.TEMPLATES
-    texts = []
-    for text in templates.values():
+    notices = [(name, t) for name, texts in sorted(licences.TEMPLATES.items()) for t in texts]
+    alone = [t for _, t in notices]
+    texts = list(alone)
+    for text in alone:
         words = text.split()
-        texts += [f"{prose(rng)}\n{text}", " ".join(words[:-1]), " ".join(words[len(words) // 2:]), f"{prose(rng)}\n\n{text}\n\nend"]
-    known = {n: set(licences.template_bigrams(t)) for n, t in templates.items()}
+        texts += [f"{prose(rng)}\n{text}", " ".join(words[:-1]), " ".join(words[len(words) // 2:]),
+                  f"{prose(rng)}\n\n{text}\n\n{rng.choice(alone)}"]
+    known = [(n, set(licences.template_bigrams(t))) for n, t in notices]
     found = {r.doc_id: {m.licence: m.score for m in r.licences} for r in licences.find_licences(documents(list(enumerate(texts)))).collect()}
+    assert [list(found[i]) for i in range(len(alone))] == [[name] for name, _ in notices]
+
+    def dice(passage, wanted):
+        return 2 * len(passage & wanted) / (len(passage) + len(wanted))
+
     for i, text in enumerate(texts):
-        best = {}
-        for part in [text.replace("\n", " "), *text.split("\n")]:
-            pairs = set(licences.template_bigrams(part))
-            for name, wanted in known.items():
-                score = 2 * len(pairs & wanted) / max(1, len(pairs) + len(wanted))
-                if score >= licences.THRESHOLD:
-                    best[name] = max(score, best.get(name, 0))
         words = "".join(c if c.isalnum() else " " for c in text.lower()).split()
         pairs = [f"{a} {b}" for a, b in zip(words, words[1:])]
-        for name, wanted in known.items():
-            for start in range(len(pairs)):
-                seen = set()
-                for pair in pairs[start:start + int(1.5 * len(wanted) + 1e-9)]:
-                    seen.add(pair)
-                    if pair in wanted:
-                        score = 2 * len(seen & wanted) / (len(seen) + len(wanted))
-                        if score >= licences.THRESHOLD:
-                            best[name] = max(score, best.get(name, 0))
+        best = {}
+        for name, wanted in known:
+            passages = [(dice(set(pairs[a:b + 1]), wanted), a, b) for a in range(len(pairs)) if pairs[a] in wanted
+                        for b in range(a, min(len(pairs), a + int(1.5 * len(wanted) + 1e-9))) if pairs[b] in wanted]
+            score, a, b = max(passages, default=(0, 0, 0))
+            rivals = [(-dice(set(pairs[a:b + 1]), other), n) for n, other in known if n != name]
+            if score >= licences.THRESHOLD and (-score, name) < min(rivals):
+                best[name] = max(score, best.get(name, 0))
         assert found[i] == pytest.approx(best)
     assert licences.find_licences(odd).where("size(licences) > 0").count() == 0
     assert licences.find_licences(odd).count() == 11 and licences.find_licences(empty).count() == 0
@@ -119,7 +118,7 @@ def test_licences_inside_running_text(documents):
     comment = "A tool for charts and tables.\nIt is licensed under the Apache\nLicense, Version 2.0. Have fun with it,\nand write to us."
     docs = documents([(1, "Project Foo is released under the MIT License."), (2, comment)])
     found = {r.doc_id: [(m.licence, m.score) for m in r.licences] for r in licences.find_licences(docs).collect()}
-    assert found == {1: [("MIT short", 1.0)], 2: [("Apache-2.0 short", 1.0)]}
+    assert found == {1: [("MIT", 1.0)], 2: [("Apache-2.0", 1.0)]}
 
 
 def test_components(spark):

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.dates import parse_date, shift_months_value
 from churnlens.model import metrics, permutation, tree, walk_forward
+from churnlens.operators import feed, profile
 from churnlens.operators.running import running_totals
 from churnlens.plans import params as P
 from churnlens.plans.models import materialize, training_rows
 from churnlens.plans.panel import panel_dates, panel_status_as_of
-from churnlens.schema import LABEL
+from churnlens.schema import FEATURES, LABEL
 from churnlens.session import new_run_dir
 from churnlens.sources import storage
+from churnlens.sources.tables import load_shop_tables, read_table
 
 
 def known_panel(spark: SparkSession, data_dir: str, start, end, store: str) -> DataFrame:
@@ -134,3 +136,29 @@ def feature_value_on_new_months(spark: SparkSession, data_dir: str, start=P.PANE
         raise ValueError(f"test dates must start at least {P.HORIZON} months after the last training date")
     model = tree.fit_tree(training_rows(spark, data_dir, start, end), max_depth, P.MAX_BINS, P.SEED)
     return permutation.feature_values(model, materialize(training_rows(spark, data_dir, test_start, test_end)), repeats)
+
+
+def added_features_test(spark: SparkSession, data_dir: str, start=P.PANEL_START, end=P.PANEL_END,
+                        max_depth: int = P.TRAIN_DEPTH, store: str | None = None) -> DataFrame:
+    """Whether late deliveries, state and category improve the prediction of new months.
+
+    Per date, two trees with the same training and test rows: one on the ten features, one on
+    these and the seller's sale profile.
+    """
+    store = store or new_run_dir(spark, "added_features_test")
+    tables = load_shop_tables(spark, data_dir, with_feed=True)
+    dates = panel_dates(start, end)
+    spans = feed.status_spans(tables.updates, read_table(spark, data_dir, "order_updates_archive"), dates)
+    profiles = profile.sale_profiles(spark, tables, spans, dates, P.LOOKBACK)
+    rows = materialize(known_panel(spark, data_dir, start, end, store).join(profiles, ["ref_date", "seller_id"], "left"))
+    known, _ = _tested_dates(rows, start, end)
+
+    def measured(prefix: str, **features) -> DataFrame:
+        models = walk_forward.fit_each_date(rows, known, max_depth, P.MAX_BINS, P.SEED, **features)
+        return metrics.score_metrics(walk_forward.score_each_date(rows, models), keys=["ref_date"]).select(
+            "ref_date", F.col("pairs").alias(f"{prefix}rows"), F.col("auc").alias(f"{prefix}auc"),
+            F.col("accuracy").alias(f"{prefix}accuracy"))
+
+    more = measured("more_", numbers=[*FEATURES, *profile.PROFILE_NUMBERS], texts=profile.PROFILE_TEXTS)
+    return measured("").join(more, "ref_date").select(
+        "ref_date", F.col("rows").alias("test_rows"), "auc", "more_auc", "accuracy", "more_accuracy")

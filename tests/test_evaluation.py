@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlens.model import metrics, permutation, tree, walk_forward
+from churnlens.operators.profile import sale_profiles
 from churnlens.plans import evaluation
 from churnlens.schema import FEATURES, LABEL
 from churnlens.sources import storage
 from tests.conftest import sf_dir
+from tests.fixtures import make_tables
 from tests.test_model import rows_with_x
 
 START, D = "2023-01-01", date(2023, 5, 1)
@@ -130,3 +132,29 @@ def test_only_features_in_splits_lose_value(spark):
 def test_training_and_test_months_must_not_meet(spark):
     with pytest.raises(ValueError, match="3 months"):
         evaluation.feature_value_on_new_months(spark, sf_dir("sf0.01"), START, "2023-06-01", "2023-08-01", "2023-09-01")
+
+
+def test_sale_profiles_of_hand_made_sales(spark):
+    on_time, late = ("2021-03-09 00:00:00", "2021-03-10 00:00:00"), ("2021-03-10 00:00:01", "2021-03-10 00:00:00")
+    orders = [(1, "2021-03-01 00:00:00", *late), (2, "2021-03-31 23:59:59", *on_time), (3, "2021-04-10 00:00:00", None, None),
+              (4, "2020-09-30 23:59:59", *late), (5, "2021-03-05 00:00:00", *late)]
+    tables = make_tables(spark, [(i, "shipped", *times) for i, *times in orders],
+                         [(1, 7, 11, 5, 0), (1, 7, 12, 5, 0), (2, 7, 13, 3, 0), (3, 7, 13, 8, 0), (4, 7, 11, 99, 0), (5, 7, 11, 99, 0),
+                          (1, 8, 14, 4, 0), (1, 8, 11, 4, 0)],
+                         [(7, "SP"), (7, "SP")], [(11, "toys"), (12, "books"), (13, None)])
+    april, may, june = date(2021, 4, 1), date(2021, 5, 1), date(2021, 6, 1)
+    # Order 1 is known to be delivered until May, order 5 never.
+    known = [(1, [(april, june)]), (2, [(april, date(2021, 7, 1))]), (3, [(may, date(2021, 7, 1))]), (4, [(april, june)])]
+    spans = spark.createDataFrame(known, "order_id long, _spans array<struct<first:date,end:date>>")
+    got = sorted(tuple(r) for r in sale_profiles(spark, tables, spans, [april, may, june]).collect())
+    assert got == [(april, 7, 0.5, "SP", "books"), (april, 8, 1.0, None, "toys"), (may, 7, pytest.approx(1 / 3), "SP", None),
+                   (may, 8, 1.0, None, "toys"), (june, 7, 0.0, "SP", None)]
+
+
+def test_added_features_share_rows_with_the_plain_test(spark, store):
+    folder = sf_dir("sf0.01")
+    plain = evaluation.walk_forward_evaluation(spark, folder, start=START, end="2023-05-01", store=store + "/a").collect()
+    more = evaluation.added_features_test(spark, folder, start=START, end="2023-05-01", store=store + "/b").collect()
+    assert sorted((r.ref_date, r.test_rows, r.auc, r.accuracy) for r in more) == sorted(
+        (r.ref_date, r.test_rows, r.auc, r.accuracy) for r in plain)
+    assert all(0 <= r.more_auc <= 1 for r in more)

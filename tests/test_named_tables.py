@@ -3,7 +3,6 @@
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from churnlens.operators import features, feed
 from churnlens.plans import feed as feed_jobs

@@ -99,6 +99,21 @@ def test_viterbi_equals_trying_all_tags():
     assert model.tags(features) == list(best)
 
 
+def test_tag_probabilities_equal_sums_over_all_tags():
+    rng = np.random.default_rng(5)
+    moves, scores = rng.normal(size=(3, 3)), rng.normal(size=(4, 3))
+    single, pairs, total = np.zeros((4, 3)), np.zeros((3, 3)), 0.0
+    for tags in np.ndindex(*[3] * 4):
+        path = [secret_scan.OUTSIDE, *tags]
+        weight = np.exp(sum(moves[a, b] for a, b in zip(path, path[1:])) + sum(scores[i, t] for i, t in enumerate(tags)))
+        total += weight
+        single[range(4), tags] += weight
+        for a, b in zip(tags, tags[1:]):
+            pairs[a, b] += weight
+    found = secret_scan._expected(scores, moves)
+    assert np.allclose(found[0], single / total) and np.allclose(found[1], pairs / total)
+
+
 def test_model_finds_secrets_under_other_names(documents, odd, empty):
     rng = random.Random(4)
 
@@ -110,6 +125,10 @@ def test_model_finds_secrets_under_other_names(documents, odd, empty):
     hidden = f'some credential = "{SECRET.upper()}" here'  # no pattern knows the name or the capitals
     assert [s[0] for s in secret_scan.all_spans(hidden, model)] == ["model"]
     assert secret_scan.all_spans("call 555123456789 now", model) == []
+    for made_up, value in (('db_pass = "CorrectHorseBattery"', "CorrectHorseBattery"),
+                           ("signing key: QwErTyUiOpAsDfGh", "QwErTyUiOpAsDfGh"), ("pwd: hunter2", "hunter2")):
+        assert [made_up[a:b] for _, a, b in secret_scan.all_spans(made_up, model)] == [value]
+    assert secret_scan.all_spans("the password is on the table near the door", model) == []
     rows = odd.select(F.size(secret_scan.find_secrets(F.col("text"), model)).alias("n")).collect()
     assert len(rows) == 11 and all(r.n >= 0 for r in rows)
     assert secret_scan.fit(empty).tags([[1]]) is not None

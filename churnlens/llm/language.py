@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.samples import sample
+from churnlens.llm.samples import piece, sample_each
 
 WINDOW = 96
 UNKNOWN = "und"
@@ -170,16 +170,18 @@ def train(texts: list[str], languages: list[str], hidden: int = 8, steps: int =
     return ByteTagger(names, params)
 
 
-def fit(labelled: DataFrame, sample_rows: int = 2000, sample_chars: int = 4000, seed: int = 1,
+def fit(labelled: DataFrame, sample_rows: int = 500, sample_chars: int = 4000, seed: int = 1,
         **training) -> ByteTagger:
     """Train on `labelled` (doc_id, text, lang; other columns are ignored).
 
-    At most `sample_rows` texts reach the driver, each cut to `sample_chars` characters: the
-    bound of the training sample. Prediction reads whole texts.
+    At most `sample_rows` texts of each language reach the driver, so that rare languages are
+    learnt too. Of a longer text they bring `sample_chars` characters from a seeded place.
+    Prediction reads whole texts.
     """
     usable = labelled.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & (F.length("text") > 0))
-    rows = (sample(usable, sample_rows, seed)
-            .select("doc_id", F.substring("text", 1, sample_chars).alias("text"), "lang").orderBy("doc_id", "text").collect())
+    rows = (sample_each(usable, "lang", sample_rows, seed)
+            .select("doc_id", piece(F.col("text"), sample_chars, seed).alias("text"), "lang")
+            .orderBy("doc_id", "lang", "text").collect())
     return train([r.text for r in rows], [r.lang for r in rows], seed=seed, **training)
 
 

@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.samples import sample
+from churnlens.llm.samples import piece, sample
 
 BLOCK_BYTES = 512
 LEVEL = 9
@@ -69,13 +69,15 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
                                     write_checksum=False, write_dict_id=False)
 
 
-def _dictionary(texts: list[str], size: int) -> bytes:
-    """A dictionary of at most `size` bytes whose content is drawn evenly from all the texts."""
+def _dictionary(texts: list[str], size: int, seed: int) -> bytes:
+    """A dictionary of at most `size` bytes: from each text as much, from a seeded place."""
+    rng = np.random.default_rng(seed)
     blocks = [t.encode("utf-8", "replace") for t in texts if t]
     if not blocks:
         return b""
     share = max(64, size // len(blocks))
-    return b"\n".join(b[:share] for b in blocks)[-size:]
+    starts = [rng.integers(max(1, len(b) - share + 1)) for b in blocks]
+    return b"\n".join(b[at:at + share] for b, at in zip(blocks, starts))[-size:]
 
 
 def _logistic(rows: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -93,24 +95,26 @@ def _logistic(rows: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000,
-        dictionary_bytes: int = 256 * 1024, seed: int = 1) -> CompressionClassifier:
+        sample_chars: int = 10_000, dictionary_bytes: int = 256 * 1024, seed: int = 1) -> CompressionClassifier:
     """Fit on the texts of `docs` (doc_id, text) that `labels` (doc_id, label 0/1) marks.
 
-    At most `sample_rows` texts of each label reach the driver. Half of them fill the
-    dictionaries, the other half place the curve.
+    At most `sample_rows` texts of each label reach the driver, and of longer ones
+    `sample_chars` characters from a seeded place. Half of them fill the dictionaries, the
+    other half place the curve.
     """
     labels = labels.select("doc_id", "label").where(F.col("label").isin(0, 1))
     counts = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
     chosen = reduce(DataFrame.unionByName, [sample(labels.where(F.col("label") == n), sample_rows, seed) for n in (0, 1)])
     texts = (docs.select("doc_id", "text").where(F.length("text") > 0).join(F.broadcast(chosen), "doc_id")
-             .orderBy(F.xxhash64(F.lit(seed), "doc_id")).collect())
+             .select("doc_id", "label", piece(F.col("text"), sample_chars, seed).alias("text"))
+             .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "text").collect())
     picked = {label: [r.text for r in texts if r.label == label] for label in (0, 1)}
     bad, good = counts.get(0, 0), counts.get(1, 0)
     prior = math.log((good + 0.5) / (bad + 0.5))
     if not picked[0] or not picked[1]:
         return CompressionClassifier(b"", b"", (0.0, 0.0, prior if bad or good else 0.0))
-    model = CompressionClassifier(_dictionary(picked[1][::2], dictionary_bytes),
-                                  _dictionary(picked[0][::2], dictionary_bytes), (0.0, 0.0, 0.0))
+    model = CompressionClassifier(_dictionary(picked[1][::2], dictionary_bytes, seed),
+                                  _dictionary(picked[0][::2], dictionary_bytes, seed), (0.0, 0.0, 0.0))
     held = {label: picked[label][1::2] or picked[label] for label in (0, 1)}
     rows = np.array([(*model.measure(t), 1.0) for label in (0, 1) for t in held[label]])
     weights = _logistic(rows, np.repeat([0.0, 1.0], [len(held[0]), len(held[1])]))

@@ -5,7 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from churnlens.llm import language, quality, secret_scan
+from churnlens.llm import language, quality, samples, secret_scan
 
 WORDS = {"en": "the of and with thing over light water house green".split(),
          "de": "der und nicht schön über straße haus wasser grün licht".split(),
@@ -45,6 +45,24 @@ def test_language_of_held_out_text(documents, odd, empty):
     assert odd.select(language.predict(F.col("text"), untrained).alias("p")).where("p.lang_pred <> 'und'").count() == 0
 
 
+def test_rare_languages_are_learnt(documents):
+    rng = random.Random(6)
+    docs = documents([(i, prose(rng, "de" if i % 100 == 7 else "en")) for i in range(1000)],
+                     lang=F.when(F.col("doc_id") % 100 == 7, "de").otherwise("en"))
+    model = language.fit(docs, sample_rows=8, steps=60)
+    assert model.languages == ("de", "en")
+    assert model.document_probabilities([prose(rng, "de")])[0].argmax() == 0
+    drawn = samples.sample_each(docs.unionByName(docs), "lang", 8).collect()
+    assert sorted(r.lang for r in drawn) == ["de"] * 8 + ["en"] * 8 and len({r.doc_id for r in drawn}) == 16
+
+
+def test_pieces_come_from_the_whole_text(documents):
+    docs = documents([(i, "".join(chr(97 + n // 10) for n in range(200))) for i in range(300)] + [(300, "short"), (301, None)])
+    found = [r.p for r in docs.orderBy("doc_id").select(samples.piece(F.col("text"), 10).alias("p")).collect()]
+    assert found[300:] == ["short", None] and all(len(p) == 10 for p in found[:300])
+    assert {p[0] for p in found[:300]} == {chr(97 + n) for n in range(20)}
+
+
 def test_gradient_of_the_network():
     rng = np.random.default_rng(0)
     model = language.train(["ab", "cd"], ["a", "b"], hidden=3, steps=1)

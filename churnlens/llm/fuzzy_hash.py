@@ -91,11 +91,12 @@ def _with_following(docs: DataFrame, work, schema: str) -> DataFrame:
     """
     spark = docs.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    count = partitions * RANGES_PER_PARTITION
     ids = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("key"))
-    shares = F.array(*[F.lit(i / count) for i in range(1, count)])
-    cuts = ids.agg(F.percentile_approx("key", shares, 20 * count)).first()[0]
-    cuts = np.unique(np.array(cuts if cuts is not None else [], np.int64))
+    # Every partition of sorted ids names its own cuts, so that no task sees the ids of others.
+    shares = F.array(*[F.lit(i / RANGES_PER_PARTITION) for i in range(1, RANGES_PER_PARTITION + 1)])
+    named = (ids.repartitionByRange(partitions, "key").withColumn("part", F.spark_partition_id())
+             .groupBy("part").agg(F.percentile_approx("key", shares, 1000).alias("cuts")).collect())
+    cuts = np.unique(np.array([c for r in named for c in r.cuts], np.int64))[:-1]
 
     @F.pandas_udf("int")
     def range_of(keys: pd.Series) -> pd.Series:

@@ -7,13 +7,15 @@ cannot use goes back to the node's own siblings. Each source then reads its docu
 passes ("epochs"), each in its own seeded order: whole passes first, and of the last pass
 the longest start that fits the budget.
 
-Everything is aggregates, windows over sums and one small join: the texts themselves are
-never shuffled. A source's order is cut into `BLOCKS` blocks by key, sums per block find the
+Everything is aggregates, windows over sums and joins with the plan, which has a row per
+source and is broadcast up to `MOST_SOURCES` of them: then the texts themselves are never
+shuffled, and a source that holds most documents stays spread over all tasks. A source's order is cut into `BLOCKS` blocks by key, sums per block find the
 block where the budget ends, and only its rows are put in order.
 
 Defined results: null or absent levels count as "unknown"; a document without text has no
 tokens and comes with any start that reaches it; rows with one doc_id come or go together;
-nodes of weight 0 get nothing; an empty table gives an empty result.
+nodes of weight 0 get nothing; an empty table gives an empty result; columns of the documents
+named `mix`, `mix_leaf` or `mix_end` are replaced or dropped.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 
 BLOCKS = 4096
 BYTES_PER_TOKEN = 4
+MOST_SOURCES = 100_000
 
 
 def token_estimate(text: Column) -> Column:
@@ -32,6 +35,11 @@ def token_estimate(text: Column) -> Column:
     return F.coalesce(F.ceil(F.octet_length(text) / BYTES_PER_TOKEN), F.lit(0)).cast("long")
 
 
+def _small(plan: DataFrame) -> DataFrame:
+    """`plan`, which must be cheap to count, marked for broadcast if it has at most MOST_SOURCES rows."""
+    return F.broadcast(plan) if plan.limit(MOST_SOURCES + 1).count() <= MOST_SOURCES else plan
+
+
 def share_budget(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tuple[str, ...], float],
                  total: Column) -> DataFrame:
     """Add `budget` to `leaves` (the level columns and `capacity`, one row each).
@@ -66,13 +74,15 @@ def _order_key(seed: int, epoch: Column) -> Column:
 
 
 def plan_mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[tuple[str, ...], float],
-             budget_share: float, epochs: int, seed: int = 1) -> DataFrame:
+             budget_share: float, epochs: int, seed: int = 1, tokens: Column | None = None) -> DataFrame:
     """One row per source: its levels, tokens, budget, whole passes and the cut in the last one.
 
-    `budget_share` is the budget as a share of all tokens there are.
+    `budget_share` is the budget as a share of all tokens there are. `tokens` gives each
+    document's exact token count where it is known; by default it is estimated from the bytes.
     """
+    tokens = token_estimate(F.col("text")) if tokens is None else F.coalesce(tokens.cast("long"), F.lit(0))
     names = list(levels)
-    rows = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), token_estimate(F.col("text")).alias("tokens"),
+    rows = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), tokens.alias("tokens"),
                         *[c.alias(n) for n, c in levels.items()]).checkpoint())
     leaves = rows.groupBy(*names).agg(F.sum("tokens").alias("available"))
     total = leaves.agg((F.sum("available") * budget_share).alias("total")).first()[0] or 0.0
@@ -81,7 +91,7 @@ def plan_mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[tup
             .withColumn("passes", F.coalesce(F.floor(F.col("budget") / F.nullif("available", F.lit(0))), F.lit(0)))
             .withColumn("left", F.col("budget") - F.col("passes") * F.col("available"))
             .drop("capacity").checkpoint())
-    keyed = (rows.join(plan.where("left > 0").select(*names, "passes", "left"), names)
+    keyed = (rows.join(_small(plan.where("left > 0").select(*names, "passes", "left")), names)
              .withColumn("key", _order_key(seed, F.col("passes")))
              .withColumn("block", F.pmod(F.shiftright("key", 40), F.lit(BLOCKS))))
     in_order = Window.partitionBy(*names).orderBy("block")
@@ -89,13 +99,13 @@ def plan_mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[tup
                   .withColumn("until", F.sum("tokens").over(in_order))
                   .where("until > left")
                   .groupBy(*names).agg(F.min(F.struct("block", F.expr("until - tokens").alias("before"))).alias("end"))
-                  .select(*names, "end.block", "end.before"))
+                  .select(*names, "end.block", "end.before").checkpoint())
     by_key = Window.partitionBy(*names).orderBy("key")
-    cut = (keyed.join(last_block, [*names, "block"])
+    cut = (keyed.join(_small(last_block), [*names, "block"])
            .withColumn("until", F.col("before") + F.sum("tokens").over(by_key))
            .where("until <= left").groupBy(*names).agg(F.max("key").alias("last_key")))
     return (plan.join(last_block.select(*names, F.col("block").alias("last_block")), names, "left")
-            .join(cut, names, "left"))
+            .join(cut, names, "left").checkpoint())
 
 
 def draw(docs: DataFrame, plan: DataFrame, levels: Mapping[str, Column], seed: int = 1) -> DataFrame:
@@ -109,6 +119,6 @@ def draw(docs: DataFrame, plan: DataFrame, levels: Mapping[str, Column], seed: i
         (block == F.col("mix_end.last_block")) & (key <= F.col("mix_end.last_key")))
     copies = F.col("mix_end.passes") + F.coalesce(in_last, F.lit(False)).cast("int")
     return (docs.withColumn("mix_leaf", F.struct(*[c.alias(n) for n, c in levels.items()]))
-            .join(sources, "mix_leaf")
+            .join(_small(sources), "mix_leaf")
             .withColumn("mix", F.struct("mix_leaf.*", copies.cast("int").alias("copies")))
             .drop("mix_leaf", "mix_end"))

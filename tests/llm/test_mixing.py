@@ -55,6 +55,19 @@ def test_budgets_and_draws(documents, levels, share, epochs):
         assert rooms[source] >= used[source].n
 
 
+def test_known_token_counts_set_the_budget(documents, levels, monkeypatch):
+    docs = documents([(i, "word") for i in range(400)], source=F.concat(F.lit("s"), (F.col("doc_id") % 4).cast("string")),
+                     n_chars=F.col("doc_id") % 4 * 10)
+    plans = []
+    for most in (mixing.MOST_SOURCES, 0):  # with the plan broadcast, and joined as a table of any size
+        monkeypatch.setattr(mixing, "MOST_SOURCES", most)
+        plan = mixing.plan_mix(docs, levels, {}, 0.5, 1, tokens=F.col("n_chars"))
+        drawn = mixing.draw(docs, plan, levels).where("mix.copies > 0")
+        plans.append((sorted(plan.collect()), sorted(r.doc_id for r in drawn.select("doc_id").collect())))
+    assert plans[0] == plans[1]
+    assert {r.origin: r.available for r in plans[0][0]} == {"s0": 0, "s1": 1000, "s2": 2000, "s3": 3000}
+
+
 def test_mix_of_odd_rows(odd, empty, levels):
     plan = mixing.plan_mix(odd, levels, {}, 1.0, 1)
     assert mixing.draw(odd, plan, levels).where("mix.copies = 1").count() == 11

@@ -14,10 +14,11 @@ together. Then every pair of the bucket that isn't in one group yet is compared,
 about `BLOCK` texts. So a group around one text costs rows in proportion to its texts, only
 texts that stay apart cost their pairs, and no task ever holds a group.
 
-Document shares are counted over all documents for every shingle in at least `COMMON_SHARE`
-of them; rarer ones weigh as if in just that share. A block of documents only reports
-shingles in a quarter of that share of its rows, so a count is short by less than that, and
-the list is bounded by the mean shingles of a text over the share.
+Document shares are counted over all documents, exactly, for every shingle in at least
+`COMMON_SHARE` of them; rarer ones weigh as if in just that share. To find them, each block of
+documents reports the shingles in a quarter of that share of its rows. What a shingle lacks
+in these reports is less than that quarter, so all that reach three quarters of the share are
+counted in a second pass. The list is bounded by the mean shingles of a text over the share.
 
 Defined results: a null text counts as empty, and empty texts are equal to each other; a text
 of fewer than five words is one shingle; rows without doc_id get the class of their text if
@@ -45,7 +46,8 @@ SAMPLES = BANDS * ROWS
 SMALL = 16
 BLOCK = 128
 COMMON_SHARE = 0.01
-BLOCK_DOCS = 4000
+# Documents, and shingles, that are counted together; fewer documents than PART_DOCS get no task of their own.
+BLOCK_DOCS, BLOCK_SHINGLES, PART_DOCS = 4000, 8_000_000, 500
 # Share of equal samples below which a pair cannot plausibly reach the threshold: five
 # standard deviations of the estimate.
 FAR = THRESHOLD - 5 * (THRESHOLD * (1 - THRESHOLD) / SAMPLES) ** 0.5
@@ -159,23 +161,44 @@ def common_shingles(docs: DataFrame) -> dict[int, float]:
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[np.ndarray] = []
+        size = 0
         for batch in batches:
             for text in batch["text"]:
                 held.append(np.unique(shingle_hashes(text)))
-                if len(held) == BLOCK_DOCS:
+                size += len(held[-1])
+                if len(held) == BLOCK_DOCS or size > BLOCK_SHINGLES:
                     yield frequent(held)
-                    held = []
+                    held, size = [], 0
         if held:
             yield frequent(held)
 
     def frequent(held: list[np.ndarray]) -> pd.DataFrame:
         found, counts = np.unique(np.concatenate(held), return_counts=True)
-        often = counts >= max(2, COMMON_SHARE / 4 * len(held))
+        often = counts >= COMMON_SHARE / 4 * len(held)
         return pd.DataFrame({"shingle": found[often].view(np.int64), "docs": counts[often]})
 
     total = docs.count()
-    rows = (docs.select("text").mapInPandas(blocks, "shingle long, docs long")
-            .groupBy("shingle").agg(F.sum("docs").alias("docs"))
+    # Small partitions are read together: a block of few documents would report all it has.
+    texts = docs.select("text")
+    likely = (texts.coalesce(max(1, total // PART_DOCS)).mapInPandas(blocks, "shingle long, docs long")
+              .groupBy("shingle").agg(F.sum("docs").alias("docs"))
+              .where(F.col("docs") >= 0.75 * COMMON_SHARE * total).select("shingle").collect())
+    if not likely:
+        return {}
+    wanted = docs.sparkSession.sparkContext.broadcast(np.sort(np.array([r.shingle for r in likely], np.int64).view(np.uint64)))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        among = wanted.value
+        held = np.zeros(len(among), np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                found = shingle_hashes(text)
+                at = np.minimum(np.searchsorted(among, found), len(among) - 1)
+                held[np.unique(at[among[at] == found])] += 1
+        there = held > 0
+        yield pd.DataFrame({"shingle": among[there].view(np.int64), "docs": held[there]})
+
+    rows = (texts.mapInPandas(count, "shingle long, docs long").groupBy("shingle").agg(F.sum("docs").alias("docs"))
             .where(F.col("docs") >= COMMON_SHARE * total).collect())
     return {r.shingle: r.docs / total for r in rows}
 

@@ -183,6 +183,22 @@ def test_near_duplicates_around_an_absent_original(documents, monkeypatch):
     assert sum(found[a] == found[b] for a, b in linked) >= 0.99 * len(linked)
 
 
+def test_common_shingles_are_counted_exactly(documents):
+    rng = random.Random(15)
+    phrases = [prose(rng, 5) for _ in range(60)]
+    # Phrases in about 0.3% to 3% of the texts.
+    texts = [". ".join([prose(rng, 12), *(p for i, p in enumerate(phrases) if rng.random() < 0.0005 * (i + 5))]) for _ in range(1500)]
+    docs = documents(list(enumerate(texts)))
+    counts = {}
+    for text in texts:
+        for shingle in np.unique(near_dup.shingle_hashes(text)).view(np.int64).tolist():
+            counts[shingle] = counts.get(shingle, 0) + 1
+    expected = {s: n / 1500 for s, n in counts.items() if n >= 15}
+    assert len(expected) > 10
+    for parts in (1, 40):
+        assert near_dup.common_shingles(docs.repartition(parts)) == expected
+
+
 def test_overlaps_of_weighted_sets():
     rng = np.random.default_rng(14)
     bags = []

@@ -10,9 +10,11 @@ the threshold are joined into groups.
 Equal texts are one text here, however many rows hold them. In a band's bucket of up to
 `SMALL` texts all pairs are candidates. In a larger one, all texts are first compared with its
 most central text (the one with most company in all its buckets), which ties most of a group
-together. Then every pair of the bucket that isn't in one group yet is compared, by blocks of
-about `BLOCK` texts. So a group around one text costs rows in proportion to its texts, only
-texts that stay apart cost their pairs, and no task ever holds a group.
+together. Texts of a bucket that are still in different groups meet next by their rarest
+shingles (see `rare_shingles`), of which any two texts at the threshold share one. Texts that
+have only a common passage in each other's company share none, so they cost no pairs. Where more
+than `SMALL` texts of several groups share a rarest shingle, the pairs of these texts in their
+buckets are compared by blocks of about `BLOCK` texts. No task ever holds a group.
 
 Document shares are counted over all documents, exactly, for every shingle in at least
 `COMMON_SHARE` of them; rarer ones weigh as if in just that share. To find them, each block of
@@ -38,6 +40,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.components import components
+from churnlens.llm.rare_shingles import by_rarest
 from churnlens.llm.shingles import mix, shingle_hashes
 
 THRESHOLD = 0.8
@@ -230,7 +233,7 @@ def _alike(a: str, b: str) -> Column:
 
 
 def _pairs_in_small(members: DataFrame) -> DataFrame:
-    """All pairs within buckets of at most SMALL texts."""
+    """All pairs of nodes within buckets of at most SMALL texts."""
     together = members.groupBy("key").agg(F.sort_array(F.collect_set("node")).alias("nodes"))
     return (together.select("nodes", F.posexplode("nodes").alias("at", "a"))
             .select("a", F.explode(F.slice("nodes", F.col("at") + 2, SMALL)).alias("b")))
@@ -244,18 +247,44 @@ def _sized(members: DataFrame) -> DataFrame:
 
 def candidate_pairs(texts: DataFrame, members: DataFrame) -> DataFrame:
     """Pairs (a, b) of `texts` that may be near-duplicates: all of small buckets, those with the centre of large ones."""
-    samples = texts.select("node", "samples")
     large = members.where(F.col("size") > SMALL)
     company = large.groupBy("node").agg(F.sum("size").alias("company"))
     centres = large.join(company, "node").groupBy("key").agg(F.max_by("node", F.struct("company", "node")).alias("b"))
     # A centre stands second, so that its text is read once for all its company.
     with_centre = large.join(centres, "key").where("node <> b").select(F.col("node").alias("a"), "b")
-    return (_pairs_in_small(members.where(F.col("size") <= SMALL)).unionByName(with_centre).distinct()
+    return _plausible(texts, _pairs_in_small(members.where(F.col("size") <= SMALL)).unionByName(with_centre))
+
+
+def _plausible(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The distinct `pairs` (a, b) whose samples don't rule out that they reach the threshold."""
+    samples = texts.select("node", "samples")
+    return (pairs.distinct()
             .join(samples.select(F.col("node").alias("a"), F.col("samples").alias("samples_a")), "a")
             .join(samples.select(F.col("node").alias("b"), F.col("samples").alias("samples_b")), "b")
             .where(_alike("samples_a", "samples_b") >= FAR).select("a", "b"))
 
 
+def _apart(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """(key, node, root) of the buckets that hold texts of several groups."""
+    named = members.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+    group = F.xxhash64("root")
+    several = named.groupBy("key").agg(F.min(group).alias("least"), F.max(group).alias("most")).where("least <> most")
+    return named.join(several.select("key"), "key")
+
+
+def links_in_large(docs: DataFrame, texts: DataFrame, large: DataFrame, roots: DataFrame, weights) -> DataFrame:
+    """Links (a, b) between the groups `roots` (node, root) that share buckets of `large` (node, key)."""
+    apart = _apart(large, roots).select("node").distinct().checkpoint()
+    rare = _sized(_apart(by_rarest(_read(docs, texts, apart), weights, THRESHOLD), roots))
+    met = _pairs_in_small(rare.where(F.col("size") <= SMALL).select("key", F.struct("node", "root").alias("node")))
+    pairs = _plausible(texts, met.where("a.root <> b.root").select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
+    links = verify(docs, texts, pairs.checkpoint(), weights)
+    crowded = large.join(rare.where(F.col("size") > SMALL).select("node").distinct(), "node").checkpoint()
+    if crowded.isEmpty():
+        return links
+    return links.unionByName(links_between_groups(docs, texts, crowded, roots, weights))
+
+
 def _block_pairs(large: DataFrame, roots: DataFrame) -> DataFrame:
     """(pair, second, node, root): the texts of every two blocks of a bucket that hold different groups.
 
@@ -364,7 +393,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     roots = components(verify(docs, texts, candidate_pairs(texts, members).checkpoint(), weights))
     large = members.where(F.col("size") > SMALL).select("node", "key")
     if not large.isEmpty():
-        more = links_between_groups(docs, texts, large, roots, weights).checkpoint()
+        more = links_in_large(docs, texts, large, roots, weights).checkpoint()
         roots = components(more.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
     named = firsts.join(roots, "node", "left").select("node", "first_id", F.coalesce("root", "node").alias("root"))
     has_id = F.col("first_id").isNotNull()

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from churnlens.llm import components, decontaminate, edits, fuzzy_hash, licences, near_dup
+from churnlens.llm import components, decontaminate, edits, fuzzy_hash, licences, near_dup, rare_shingles
 
 
 def table_distance(a, b):
@@ -183,6 +183,38 @@ def test_near_duplicates_around_an_absent_original(documents, monkeypatch):
     assert sum(found[a] == found[b] for a, b in linked) >= 0.99 * len(linked)
 
 
+def test_texts_with_a_common_passage_cost_no_pairs(documents, monkeypatch):
+    rng = random.Random(16)
+    passage = prose(rng, 340)
+    texts = [f"{passage} {prose(rng, 60)}" for _ in range(400)]
+    texts += [f"{t} more" for t in texts[:10]]
+    met = []
+    monkeypatch.setattr(near_dup, "by_rarest", lambda *given: met.append(given[0].count()) or rare_shingles.by_rarest(*given))
+    monkeypatch.setattr(near_dup, "links_between_groups", lambda *given: pytest.fail("compares all pairs"))
+    found = {r.doc_id: r.class_id for r in near_dup.near_duplicates(documents(list(enumerate(texts)))).collect()}
+    assert met[0] > 100  # texts that share large buckets
+    assert found == {i: i % 400 for i in range(410)}
+
+
+def test_sets_at_the_threshold_share_a_rarest_shingle():
+    rng = np.random.default_rng(17)
+    universe = np.unique(rng.integers(0, 1 << 63, 300, dtype=np.uint64) * np.uint64(2))
+    sets = []
+    for _ in range(30):
+        base = rng.choice(len(universe), 60, replace=False)
+        for _ in range(6):
+            kept = np.unique(np.concatenate([base[rng.random(60) > 0.07], rng.integers(0, len(universe), 3)]))
+            sets.append((universe[kept], rng.choice([1.0, 1.7, 2.0], len(universe))[kept] if rng.random() < 0.3 else np.ones(len(kept))))
+    held = np.zeros(rare_shingles.CELLS, np.int64)
+    for found, _ in sets:
+        held[np.unique(rare_shingles.cells(found))] += 1
+    first = [set(rare_shingles.rarest(*s, held, 0.8).tolist()) for s in sets]
+    near = [(a, b) for a, b in combinations(range(len(sets)), 2) if near_dup.similarity(sets[a], sets[b]) >= 0.8]
+    assert len(near) > 30
+    assert all(first[a] & first[b] for a, b in near)
+    assert np.mean([len(f) for f in first]) < 20
+
+
 def test_common_shingles_are_counted_exactly(documents):
     rng = random.Random(15)
     phrases = [prose(rng, 5) for _ in range(60)]

@@ -274,15 +274,16 @@ def _apart(members: DataFrame, roots: DataFrame) -> DataFrame:
 
 def links_in_large(docs: DataFrame, texts: DataFrame, large: DataFrame, roots: DataFrame, weights) -> DataFrame:
     """Links (a, b) between the groups `roots` (node, root) that share buckets of `large` (node, key)."""
-    apart = _apart(large, roots).select("node").distinct().checkpoint()
-    rare = _sized(_apart(by_rarest(_read(docs, texts, apart), weights, THRESHOLD), roots))
+    # Read once, so that the other documents are shuffled once.
+    apart = _read(docs, texts, _apart(large, roots).select("node").distinct()).checkpoint()
+    rare = _sized(_apart(by_rarest(apart, weights, THRESHOLD), roots))
     met = _pairs_in_small(rare.where(F.col("size") <= SMALL).select("key", F.struct("node", "root").alias("node")))
     pairs = _plausible(texts, met.where("a.root <> b.root").select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
-    links = verify(docs, texts, pairs.checkpoint(), weights)
+    links = verify(apart, pairs.checkpoint(), weights)
     crowded = large.join(rare.where(F.col("size") > SMALL).select("node").distinct(), "node").checkpoint()
     if crowded.isEmpty():
         return links
-    return links.unionByName(links_between_groups(docs, texts, crowded, roots, weights))
+    return links.unionByName(links_between_groups(apart, crowded, roots, weights))
 
 
 def _block_pairs(large: DataFrame, roots: DataFrame) -> DataFrame:
@@ -310,8 +311,11 @@ def _block_pairs(large: DataFrame, roots: DataFrame) -> DataFrame:
     return placed.join(sides, ["key", "block"]).select("pair", "second", "node", "root")
 
 
-def links_between_groups(docs: DataFrame, texts: DataFrame, large: DataFrame, roots: DataFrame, weights) -> DataFrame:
-    """Links (a, b) that join the groups `roots` (node, root) wherever two texts of a large bucket reach the threshold."""
+def links_between_groups(read: DataFrame, large: DataFrame, roots: DataFrame, weights) -> DataFrame:
+    """Links (a, b) that join the groups `roots` (node, root) wherever two texts of a large bucket reach the threshold.
+
+    `read` (node, text) holds at least the texts of `large` (node, key).
+    """
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("second", kind="stable")
@@ -342,7 +346,7 @@ def links_between_groups(docs: DataFrame, texts: DataFrame, large: DataFrame, ro
         return pd.DataFrame(links, columns=["a", "b"])
 
     placed = _block_pairs(large, roots).checkpoint()
-    return (placed.join(_read(docs, texts, placed.select("node").distinct()), "node")
+    return (placed.join(read, "node")
             .groupBy("pair").applyInPandas(compare, "a binary, b binary"))
 
 
@@ -353,9 +357,8 @@ def _read(docs: DataFrame, texts: DataFrame, wanted: DataFrame) -> DataFrame:
             .where(text_hash(F.col("text")) == F.col("node")).select("node", "text"))
 
 
-def verify(docs: DataFrame, texts: DataFrame, pairs: DataFrame, weights) -> DataFrame:
-    """The pairs (a, b) whose similarity reaches the threshold, computed from the texts."""
-    read = _read(docs, texts, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+def verify(read: DataFrame, pairs: DataFrame, weights) -> DataFrame:
+    """The pairs (a, b) whose similarity reaches the threshold, computed from their texts in `read` (node, text)."""
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         weigh = weights.value
@@ -390,7 +393,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = (rows.join(firsts, "node").where("doc_id = first_id")
              .select("node", "first_id", "samples", "bands").dropDuplicates(["node"]).checkpoint())
     members = _sized(texts.select("node", F.explode("bands").alias("key")))
-    roots = components(verify(docs, texts, candidate_pairs(texts, members).checkpoint(), weights))
+    pairs = candidate_pairs(texts, members).checkpoint()
+    read = _read(docs, texts, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    roots = components(verify(read, pairs, weights))
     large = members.where(F.col("size") > SMALL).select("node", "key")
     if not large.isEmpty():
         more = links_in_large(docs, texts, large, roots, weights).checkpoint()

@@ -51,21 +51,30 @@ def _poisson(uniform) -> Column:
     return reduce(Column.__add__, steps)
 
 
+def counts_by_score(scored: DataFrame, unit: str) -> DataFrame:
+    """Rows per unit, score and label, dealt so that a task gets few scores, however many rows there are."""
+    parts = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (scored.groupBy(F.col(unit).cast("string").alias("unit"), "churn_prob", "churned").agg(F.count(F.lit(1)).alias("n"))
+            .repartitionByRange(parts, "churn_prob", "unit"))
+
+
 def quality_intervals(scored: DataFrame, unit: str, resamples: int = 1000, seed: int = 1) -> DataFrame:
     """Accuracy and AUC of `scored` with the bounds of their 95% intervals, one row per metric.
 
     Rows of one `unit` (a seller, say) belong together, so a resample draws whole units: all rows
     of a unit count k times, with k from the Poisson distribution with mean 1. Draws come from
     a hash of the unit, the resample and the seed, so they are the same wherever a row lies and
-    in every run. Each row meets all resamples in one pass, which keeps only counts per score.
+    in every run. Each row meets all resamples in one pass, which keeps only counts per score; as a
+    task gets few scores, these counts fit in its memory.
     """
     if resamples < 1:
         raise ValueError("at least one resample is required")
-    counts = scored.groupBy(unit, "churn_prob", "churned").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts_by_score(scored, unit)
     drawn = counts.select("*", F.explode(F.sequence(F.lit(1), F.lit(resamples))).alias("resample"))
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "resample", F.col(unit).cast("string")), 11) * 2.0 ** -53
-    drawn = (drawn.withColumn("times", _poisson(uniform) * F.col("n")).where("times > 0")
-             .groupBy("resample", "churn_prob", "churned").agg(F.sum("times").alias("times")))
+    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "resample", "unit"), 11) * 2.0 ** -53
+    # Units that aren't drawn add 0: a filter on the draw would compute it once per comparison.
+    drawn = (drawn.groupBy("resample", "churn_prob", "churned").agg(F.sum(_poisson(uniform) * F.col("n")).alias("times"))
+             .where("times > 0"))
     bounds = _by_metric(score_metrics(drawn, keys=["resample"], weight="times")).groupBy("metric").agg(
         F.percentile("value", F.lit(0.025)).alias("low"), F.percentile("value", F.lit(0.975)).alias("high"))
     return _by_metric(score_metrics(scored)).join(bounds, "metric", "left").select("metric", "value", "low", "high")

@@ -117,6 +117,14 @@ def test_intervals_against_plain_resampling(spark):
     assert [r.low for r in metrics.quality_intervals(scored.limit(0), "seller_id", 5).collect()] == [None, None]
 
 
+def test_a_task_resamples_few_scores(spark):
+    rows = spark.range(4000).selectExpr("id % 500 as seller_id", "(id * 7919 % 64) / 64D as churn_prob", "int(id % 3 = 0) as churned")
+    dealt = metrics.counts_by_score(rows, "seller_id").withColumn("task", F.spark_partition_id())
+    assert dealt.agg(F.sum("n")).first()[0] == 4000
+    per_task = dealt.groupBy("task").agg(F.countDistinct("churn_prob").alias("scores")).collect()
+    assert len(per_task) == 8 and max(r.scores for r in per_task) <= 16
+
+
 def test_only_features_in_splits_lose_value(spark):
     rows = rows_with_x(spark, [(x, int(x > 30)) for x in range(60)]).withColumn(
         "freight", F.when(F.col("seller_id") % 4 > 0, F.col("seller_id").cast("double")))

@@ -14,34 +14,38 @@ empty table gives an empty matrix.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SHARD_BYTES = 16 << 20
-BUCKETS = 1 << 16  # words are numbered in this many groups; ids hold the group's number above bit 40
+# Words are numbered in this many groups; ids hold the group's number above bit 40. With a few words
+# in each group, sorting compares numbers more often than words.
+BUCKETS = 1 << 22
 
 
-def words(text: bytes) -> list[bytes]:
-    return text.split()  # for bytes these are exactly the six characters above
+def words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """All words of an array of UTF-8 texts in order: the place of their text, and the words."""
+    found = pc.ascii_split_whitespace(pc.fill_null(texts, b"").view(pa.string()))  # splits at exactly the six characters above
+    text, word = pc.list_parent_indices(found), pc.list_flatten(found).view(pa.binary())
+    some = pc.greater(pc.binary_length(word), 0)  # texts that start or end with a space have an empty part there
+    return text.filter(some).to_numpy(), word.filter(some)
 
 
 def _shard(number: int, batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     """One CSR shard of all documents in `batches`: their words by column, and each one's counts."""
     docs = pa.Table.from_batches(batches).combine_chunks()
-    known: dict[bytes, int] = {}
-    columns, counts, starts = [], [], [0]
-    for text in docs["text"].to_pylist():
-        found = Counter(words(text or b""))
-        columns.append(np.fromiter((known.setdefault(w, len(known)) for w in found), np.int32, len(found)))
-        counts.append(np.fromiter(found.values(), np.int32, len(found)))
-        starts.append(starts[-1] + len(found))
+    text, word = words(docs["text"].chunk(0))
+    coded = word.dictionary_encode()
+    width = max(1, len(coded.dictionary))
+    entries, counts = np.unique(text * width + coded.indices.to_numpy(), return_counts=True)
+    starts = np.searchsorted(entries, np.arange(docs.num_rows + 1) * width)
 
     def whole(values: pa.Array) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
@@ -49,9 +53,9 @@ def _shard(number: int, batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     rows = docs["document"].combine_chunks()
     rows = rows.chunk(0) if isinstance(rows, pa.ChunkedArray) else rows
     return pa.RecordBatch.from_arrays(
-        [pa.array([number], pa.int64()), whole(rows), whole(pa.array(starts, pa.int32())),
-         whole(pa.array(np.concatenate(columns))), whole(pa.array(np.concatenate(counts))),
-         whole(pa.array(list(known), pa.binary()))],
+        [pa.array([number], pa.int64()), whole(rows), whole(pa.array(starts.astype(np.int32))),
+         whole(pa.array((entries % width).astype(np.int32))), whole(pa.array(counts.astype(np.int32))),
+         whole(coded.dictionary)],
         names=["shard", "documents", "starts", "columns", "counts", "words"])
 
 

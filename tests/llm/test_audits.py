@@ -2,10 +2,12 @@
 
 import os
 import random
+import re
 
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,6 +74,14 @@ def test_longest_rule_decides(spark):
     assert url_rules.judge(pages.limit(0), rules).count() == 0
 
 
+def test_words_are_split_at_six_characters():
+    texts = [bytes([65, i, 66, i, i, 67, i]) for i in range(256)] + [None, b"", b" \t ", "é b  c\x85d \x1c 日".encode()]
+    found = [[] for _ in texts]
+    for at, word in zip(*(part.tolist() for part in term_matrix.words(pa.array(texts, pa.binary())))):
+        found[at].append(word)
+    assert found == [[w for w in re.split(rb"[ \t-\r]+", t or b"") if w] for t in texts]
+
+
 def test_matrix_holds_every_word(odd, empty, store):
     text = F.coalesce("text", F.lit(""))
     term_matrix.write_matrix(odd, text, [F.col("doc_id"), text.alias("whole")], store + "/m")

@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import lru_cache, reduce
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.samples import piece, sample
+from churnlens.llm.worker_memory import remember
 
 BLOCK_BYTES = 512
 LEVEL = 9
@@ -43,7 +44,7 @@ class CompressionClassifier:
         data = (text or "").encode("utf-8", "replace")
         if not data or not self.good or not self.bad:
             return 0.0, 0.0
-        good, bad = _compressor(self.good), _compressor(self.bad)
+        good, bad = remember(("compressors", self.good, self.bad), lambda: (_compressor(self.good), _compressor(self.bad)))
         by_good = by_bad = 0
         for start in range(0, len(data), BLOCK_BYTES):
             block = data[start:start + BLOCK_BYTES]
@@ -60,9 +61,8 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
 
 
-@lru_cache(maxsize=8)
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
-    """One compressor per dictionary and process, without headers that say nothing of the text."""
+    """A compressor with a dictionary, without headers that say nothing of the text."""
     data = zstandard.ZstdCompressionDict(dictionary)
     data.precompute_compress(level=LEVEL)
     return zstandard.ZstdCompressor(dict_data=data, write_content_size=False,

@@ -16,6 +16,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
+from churnlens.llm.worker_memory import remember
+
 # Unicode's White_Space characters, which the tokenizer's split pattern calls \s.
 WHITE_SPACE = ("\\t-\\r\\x20\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000")
 UNIT = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
@@ -92,7 +94,6 @@ class UnitEncoder:
                 for e in self.tokenizer.encode_batch_fast(units, add_special_tokens=False)]
 
 
-@lru_cache(maxsize=2)
 def encoder(definition: str) -> UnitEncoder:
-    """One encoder per definition and process, so that what it knows outlives a task."""
-    return UnitEncoder(definition)
+    """One encoder per process, so that what it knows outlives a task."""
+    return remember(("units", definition), lambda: UnitEncoder(definition))

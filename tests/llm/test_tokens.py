@@ -1,6 +1,7 @@
 """Token files and prefix counts against the tokenizer itself."""
 
 import random
+import weakref
 import zlib
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from churnlens.llm import token_counts, token_files, units
+from churnlens.llm import quality, token_counts, token_files, units
 
 PARTS = ["a", "b", " ", "  ", "\n", "\t", "'s", "'ll", "'re", "'", "1", "²", "é", "　", "\x1c", "<|endoftext|>",
          "<|", "!", "_", "ſ", "日本", "́", "\x85", "\xa0", "the", "thing", "-----", "😀"]
@@ -92,3 +93,13 @@ def test_files_give_back_every_document(spark, definition, odd, store):
 def test_no_documents_no_tokens(spark, definition, empty, store):
     token_files.write_shards(empty, f"{store}/none", definition)
     assert token_files.read_documents(spark, f"{store}/none").count() == 0
+
+
+def test_a_process_remembers_one_model_at_a_time():
+    encoder = units.encoder(units.tokenizer_file("byte_bpe_50k.json"))
+    assert units.encoder(units.tokenizer_file("byte_bpe_50k.json")) is encoder
+    gone = weakref.ref(encoder)
+    del encoder
+    model = quality.CompressionClassifier(b"good words " * 50, b"bad letters " * 50, (1.0, 0.0, 0.0))
+    first = model.measure("good words")
+    assert gone() is None and first[0] > 0 and model.measure("good words") == first

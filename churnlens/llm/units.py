@@ -4,6 +4,9 @@ A byte-level tokenizer splits a text into pieces before it merges, and never joi
 stands on two sides of a white-space run's start. So a text can be cut there into units,
 each unit encoded once by the tokenizer itself, and the ids put together again: equal to
 encoding the whole text, at a fraction of the work, since most units repeat.
+
+Punctuation after a letter or digit starts a new piece too. `UnitEncoder` also cuts there, so
+that it learns a word once and not again with each mark that follows it.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 from functools import lru_cache
 
 import numpy as np
@@ -22,6 +26,8 @@ from churnlens.llm.worker_memory import remember
 WHITE_SPACE = ("\\t-\\r\\x20\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000")
 UNIT = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 WHITE_RUN = re.compile(f"[{WHITE_SPACE}]*")
+# Digits and Latin letters.
+LETTERS = "0-9A-Za-z\\xc0-\\xd6\\xd8-\\xf6\\xf8-\\u024f"
 
 # Units remembered per process. Frequent units come early and stay; the rest are encoded
 # again when they return, so the limit bounds memory and never changes a result.
@@ -50,6 +56,13 @@ def load(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def finer_units(added: list[str]) -> re.Pattern:
+    """Like UNIT, but also cuts between a letter and punctuation that no added token holds."""
+    marks = re.escape("".join(c for c in string.punctuation if not any(c in t for t in added)))
+    cut = f"(?=[{marks}])|" if marks else ""
+    return re.compile(f"[{WHITE_SPACE}]*[{LETTERS}]+(?:{cut}[^{WHITE_SPACE}]*)|{UNIT.pattern}")
+
+
 class UnitEncoder:
     """Encodes texts to ids, packed as little-endian integers of `dtype`."""
 
@@ -57,13 +70,18 @@ class UnitEncoder:
         self.tokenizer = load(definition)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
-        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.special]
-        self.separator = special[0] if special else None
-        self.separator_id = self.tokenizer.token_to_id(special[0]) if special else None
+        added = {i: t.content for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.cut = finer_units(list(added.values())).findall
+        # Bytes of text that each id stands for; a byte-level vocabulary writes one character per byte.
+        vocabulary = self.tokenizer.get_vocab()
+        self.lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.lengths[list(vocabulary.values())] = [len(t) for t in vocabulary]
+        for i, content in added.items():
+            self.lengths[i] = len(content.encode())
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The packed ids of each text; a null text has none."""
-        parts = [UNIT.findall(t) if t else [] for t in texts]
+        parts = [self.cut(t) if t else [] for t in texts]
         known = self.known
         packed = [list(map(known.get, units)) for units in parts]
         gaps = [(row, [i for i, found in enumerate(row) if found is None], units)
@@ -79,19 +97,25 @@ class UnitEncoder:
         return [b"".join(row) for row in packed]
 
     def _encode_units(self, units: list[str]) -> list[bytes]:
-        """Encode distinct units, many to a string, kept apart by a special token where there is one."""
-        if self.separator and not any(self.separator in u for u in units):
-            texts = [self.separator.join(units[i:i + 2000]) for i in range(0, len(units), 2000)]
-            out: list[bytes] = []
-            for text in texts:
-                ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
-                cuts = np.flatnonzero(ids == self.separator_id) * self.dtype.itemsize
+        """Encode distinct units; those that start with white space are encoded many at a time, as one text."""
+        out: dict[str, bytes] = {}
+        joint = [u for u in units if u[0] in " \n" and not u[-1].isspace()]
+        for at in range(0, len(joint), 2000):
+            some = joint[at:at + 2000]
+            ids = np.array(self._ids(["".join(some)])[0], self.dtype)
+            token_ends = np.cumsum(self.lengths[ids])
+            unit_ends = np.cumsum([len(u.encode()) for u in some])
+            # Unequal if the tokenizer drops characters: then these units are encoded one by one.
+            if token_ends[-1:].tolist() == unit_ends[-1:].tolist():
+                cuts = ((np.searchsorted(token_ends, unit_ends) + 1) * self.dtype.itemsize).tolist()
                 packed = ids.tobytes()
-                starts = [0, *(cuts + self.dtype.itemsize).tolist()]
-                out += [packed[a:b] for a, b in zip(starts, [*cuts.tolist(), len(packed)])]
-            return out
-        return [np.array(e.ids, self.dtype).tobytes()
-                for e in self.tokenizer.encode_batch_fast(units, add_special_tokens=False)]
+                out.update(zip(some, [packed[a:b] for a, b in zip([0, *cuts], cuts)]))
+        rest = [u for u in units if u not in out]
+        out.update(zip(rest, [np.array(ids, self.dtype).tobytes() for ids in self._ids(rest)]))
+        return [out[u] for u in units]
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def encoder(definition: str) -> UnitEncoder:

@@ -35,6 +35,13 @@ def test_units_encode_like_the_whole_text(definition, texts):
     assert [np.frombuffer(p, "<u2").tolist() for p in packed] == ids_of(definition, texts)
 
 
+def test_a_word_is_learnt_once_whatever_mark_follows(definition):
+    encoder = units.UnitEncoder(definition)
+    texts = ["a word, a word. (a word) a wörd! 1.5 a word<|endoftext|>! a word--- word's", "a word; word?! word—. word"]
+    assert [np.frombuffer(p, "<u2").tolist() for p in encoder.encode(texts)] == ids_of(definition, texts)
+    assert {u for u in encoder.known if u.startswith(" word")} == {" word", " word<|endoftext|>!", " word—."}
+
+
 def test_results_do_not_depend_on_what_is_remembered(definition, texts, monkeypatch):
     monkeypatch.setattr(units, "CAPACITY", 3)
     packed = units.UnitEncoder(definition).encode(texts[:200])

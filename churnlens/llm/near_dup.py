@@ -42,6 +42,7 @@ from pyspark.sql import functions as F
 from churnlens.llm.components import components
 from churnlens.llm.rare_shingles import by_rarest
 from churnlens.llm.shingles import mix, shingle_hashes
+from churnlens.session import shuffles_freed
 
 THRESHOLD = 0.8
 BANDS, ROWS = 16, 5
@@ -387,6 +388,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     `text_hash` (see `text_hash`) tells different texts with one doc_id apart. `first` is true for
     the text that stands for its group. `docs` needs doc_id and text; other columns are ignored.
     """
+    with shuffles_freed(docs.sparkSession):
+        return _classes(docs)
+
+
+def _classes(docs: DataFrame) -> DataFrame:
     weights = docs.sparkSession.sparkContext.broadcast(ShingleWeights(common_shingles(docs)))
     rows = sketch(docs, weights).checkpoint()
     firsts = rows.groupBy("node").agg(F.min("doc_id").alias("first_id"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from churnlens.llm import decontaminate, jobs, mixing, near_dup, quality, token_files
 from churnlens.llm.units import tokenizer_file
-from churnlens.session import new_run_dir
+from churnlens.session import new_run_dir, shuffles_freed
 
 # The mix reads each document at most once, since copies were removed before.
 MIX_SHARE = 0.8
@@ -39,10 +39,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     text one stays; rows without id stay as they are.
     """
     jobs.prepare(spark)
-    classes = near_dup.near_duplicates(docs).where("doc_id is not null").checkpoint()
+    with shuffles_freed(spark):
+        classes = near_dup.near_duplicates(docs).where("doc_id is not null").checkpoint()
+        repeated = classes.where("first").groupBy("doc_id", "text_hash").count().where("count > 1")
+        none_repeated = repeated.isEmpty()
     kept = _matching(docs, classes.where("not first"), "left_anti")
-    repeated = classes.where("first").groupBy("doc_id", "text_hash").count().where("count > 1")
-    if repeated.isEmpty():
+    if none_repeated:
         return kept
     return _matching(kept, repeated, "left_anti").unionByName(
         _matching(kept, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -2,7 +2,9 @@
 
 import hashlib
 import random
+import time
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -248,3 +250,18 @@ def test_near_duplicates_of_odd_rows(odd, empty):
     classes = {r.doc_id: r.class_id for r in found}
     assert classes == {None: None, 1: 1, 2: 1, 3: 3, 4: 4, 5: 4, 6: 6, 7: 7, 8: 8, 9: 9}
     assert near_dup.near_duplicates(empty).count() == 0
+
+
+def test_near_duplicates_free_the_shuffles_of_their_steps(spark, documents):
+    def shuffles():
+        return {f.name.split("_")[1] for top in disk.localDirs() for f in Path(top.getPath()).rglob("shuffle_*")}
+
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    docs = documents([(i, f"these words of an invented text number {i // 2} are here {i // 2} twice") for i in range(40)])
+    before = shuffles()
+    near_dup.near_duplicates(docs)
+    until = time.monotonic() + 5  # files are deleted in the background
+    while len(shuffles() - before) > 3 and time.monotonic() < until:
+        time.sleep(0.2)
+    # A shuffle that adaptive execution no longer needed may end after its action, and stay.
+    assert len(shuffles() - before) <= 3

@@ -11,12 +11,16 @@ The counts are kept as one signed byte per character, the change from the prefix
 Their sum is the token count of the whole text, and with them a cut to a token budget needs
 no further encoding (`count_at`, `longest_within`).
 
+Texts repeat most of their words, so the changes within a word are worked out once, whatever
+punctuation follows it. The last token is sought only among the tokens that end at a position.
+
 Defined results: a null or empty text has no tokens. Strings of special tokens inside a text
 are special tokens, as the tokenizer reads them by default.
 """
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 from itertools import accumulate
 
@@ -25,11 +29,33 @@ import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm.units import UNIT, WHITE_RUN, load
+from churnlens.llm.units import LATIN, UNIT, WHITE_RUN, load, plain_marks
 
 # Units, and pairs of tokens, remembered per process; the limit never changes a result.
 CAPACITY = 1_500_000
 
+# The characters by which a byte-level vocabulary writes bytes: visible Latin-1 ones stand for themselves.
+VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_ALPHABET = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in VISIBLE)}
+
+
+def tokens_at_ends(vocabulary: set[str]) -> dict[str, tuple[str, ...]]:
+    """For each start of a token, the tokens that it ends with, longest first."""
+    found: dict[str, tuple[str, ...]] = {"": ()}
+    for start in sorted({t[:n] for t in vocabulary for n in range(1, len(t) + 1)}, key=len):
+        shorter = start[1:]
+        while shorter not in found:
+            shorter = shorter[1:]
+        found[start] = ((start,) if start in vocabulary else ()) + found[shorter]
+    return found
+
+
+def at_characters(counts: list[int], text: str) -> list[int]:
+    """Counts after each character of a text, from those after 0, 1, ... of its bytes."""
+    if len(counts) == len(text) + 1:
+        return counts[1:]
+    return [counts[end] for end in accumulate(len(c.encode("utf-8")) for c in text)]
+
 
 class PrefixCounter:
     """Token counts of all prefixes, with what was worked out for frequent units."""
@@ -38,11 +64,9 @@ class PrefixCounter:
         self.tokenizer = load(definition)
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.special = [t.content for t in added]
-        self.vocabulary = {t for t in self.tokenizer.get_vocab() if t not in self.special}
-        # The longest token for each last three characters: how far back a last token can reach.
-        self.reach: dict[str, int] = {}
-        for token in self.vocabulary:
-            self.reach[token[-3:]] = max(self.reach.get(token[-3:], 2), len(token))
+        self.ending = tokens_at_ends({t for t in self.tokenizer.get_vocab() if t not in self.special})
+        # A word that is one piece, since the unit ends there or a mark follows (no unit has a line end after a word).
+        self.word = re.compile(f" ?[{LATIN}]+(?![^\\n{plain_marks(self.special)}])")
         self.known: dict[str, bytes] = {}
         self.beside = lru_cache(maxsize=CAPACITY)(self._beside)
 
@@ -54,15 +78,19 @@ class PrefixCounter:
     def piece(self, piece: str) -> list[int]:
         """Token counts at the prefixes of a piece, given in the tokenizer's byte alphabet."""
         counts, last = [0], [""]
-        vocabulary, reach, beside = self.vocabulary, self.reach, self.beside
-        for end in range(1, len(piece) + 1):
-            for size in range(min(end, reach.get(piece[max(0, end - 3):end], 2)), 0, -1):
-                token = piece[end - size:end]
-                if token in vocabulary and beside(last[end - size], token):
+        ending, beside = self.ending, self.beside
+        reached = ""  # the longest start of a token that ends here
+        for end, character in enumerate(piece, 1):
+            reached += character
+            while reached not in ending:
+                reached = reached[1:]
+            for token in ending[reached]:
+                before = end - len(token)
+                if beside(last[before], token):
                     break
             else:
                 raise ValueError("the tokenizer lacks a token for a single byte")
-            counts.append(counts[end - size] + 1)
+            counts.append(counts[before] + 1)
             last.append(token)
         return counts
 
@@ -71,11 +99,7 @@ class PrefixCounter:
         out, before = [], 0
         for piece, (start, end) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text):
             counts = self.piece(piece)
-            if len(piece) == end - start:
-                out += [before + c for c in counts[1:]]
-            else:
-                ends = accumulate(len(c.encode("utf-8")) for c in text[start:end])
-                out += [before + counts[e] for e in ends]
+            out += [before + c for c in at_characters(counts, text[start:end])]
             before += counts[-1]
         return out
 
@@ -100,20 +124,33 @@ class PrefixCounter:
         # last character goes with that text or stands alone.
         return self._pieces(unit[:spaces]) + self._pieces(unit)[spaces:]
 
+    def _unit_changes(self, unit: str) -> bytes:
+        """The changes within a unit, remembered for it and for the word it starts with."""
+        found = self.known.get(unit)
+        if found is None:
+            word = self.word.match(unit)
+            if word and word.end() < len(unit):
+                found = self._unit_changes(word[0]) + self._unit_changes(unit[word.end():])
+            else:
+                if word:
+                    piece = unit.encode("utf-8").decode("latin-1").translate(BYTE_ALPHABET)
+                    counts = at_characters(self.piece(piece), unit)
+                else:
+                    counts = self.unit(unit)
+                found = bytes([(b - a) & 255 for a, b in zip([0, *counts], counts)])
+            if len(self.known) < CAPACITY:
+                self.known[unit] = found
+        return found
+
     def changes(self, text: str | None) -> bytes:
         """The change of the count at each character, one signed byte each."""
         if not text:
             return b""
-        known, out = self.known, []
-        for unit in UNIT.findall(text):
-            found = known.get(unit)
-            if found is None:
-                counts = self.unit(unit)
-                found = bytes([(b - a) & 255 for a, b in zip([0, *counts], counts)])
-                if len(known) < CAPACITY:
-                    known[unit] = found
-            out.append(found)
-        return b"".join(out)
+        units = UNIT.findall(text)
+        found = list(map(self.known.get, units))
+        if None in found:
+            found = [self._unit_changes(u) if f is None else f for u, f in zip(units, found)]
+        return b"".join(found)
 
 
 @lru_cache(maxsize=2)
@@ -147,7 +184,8 @@ def prefix_counts(spark: SparkSession, text: Column, definition: str, budget: in
 
     @F.pandas_udf("n_tokens long, fitting long, prefix_changes binary")
     def counted(texts: pd.Series) -> pd.DataFrame:
-        changes = [counter(tokenizer.value).changes(t) for t in texts]
+        prefixes = counter(tokenizer.value)  # once per batch: each task compares another copy of the definition
+        changes = [prefixes.changes(t) for t in texts]
         return pd.DataFrame({"n_tokens": [count_at(c, len(c)) for c in changes],
                              "fitting": [longest_within(c, budget) for c in changes], "prefix_changes": changes})
 

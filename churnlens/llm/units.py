@@ -26,8 +26,8 @@ from churnlens.llm.worker_memory import remember
 WHITE_SPACE = ("\\t-\\r\\x20\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000")
 UNIT = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 WHITE_RUN = re.compile(f"[{WHITE_SPACE}]*")
-# Digits and Latin letters.
-LETTERS = "0-9A-Za-z\\xc0-\\xd6\\xd8-\\xf6\\xf8-\\u024f"
+# Latin letters.
+LATIN = "A-Za-z\\xc0-\\xd6\\xd8-\\xf6\\xf8-\\u024f"
 
 # Units remembered per process. Frequent units come early and stay; the rest are encoded
 # again when they return, so the limit bounds memory and never changes a result.
@@ -56,11 +56,16 @@ def load(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def plain_marks(added: list[str]) -> str:
+    """Punctuation that no added token holds, escaped for a set in a pattern."""
+    return re.escape("".join(c for c in string.punctuation if not any(c in t for t in added)))
+
+
 def finer_units(added: list[str]) -> re.Pattern:
-    """Like UNIT, but also cuts between a letter and punctuation that no added token holds."""
-    marks = re.escape("".join(c for c in string.punctuation if not any(c in t for t in added)))
+    """Like UNIT, but also cuts between a letter or digit and punctuation that no added token holds."""
+    marks = plain_marks(added)
     cut = f"(?=[{marks}])|" if marks else ""
-    return re.compile(f"[{WHITE_SPACE}]*[{LETTERS}]+(?:{cut}[^{WHITE_SPACE}]*)|{UNIT.pattern}")
+    return re.compile(f"[{WHITE_SPACE}]*[0-9{LATIN}]+(?:{cut}[^{WHITE_SPACE}]*)|{UNIT.pattern}")
 
 
 class UnitEncoder:

@@ -57,6 +57,17 @@ def test_count_at_every_prefix(definition, texts):
         assert token_counts.longest_within(changes, 3) == max([i for i, n in enumerate(wanted, 1) if n <= 3], default=0)
 
 
+def test_a_word_is_counted_once_whatever_mark_follows(definition):
+    counter = token_counts.PrefixCounter(definition)
+    sought, piece = [], counter.piece
+    counter.piece = lambda p: sought.append(p) or piece(p)
+    text = "a wörding, a wörding. a wörding's wörding?! a wörding a wörding1 a wörding<|endoftext|>, wördinǵ"
+    wanted = [len(ids) for ids in ids_of(definition, [text[:i] for i in range(1, len(text) + 1)])]
+    assert token_counts.counts_at_prefixes(counter.changes(text[:50])).tolist() == wanted[:50]
+    assert sought.count("ĠwÃ¶rding") == 1
+    assert token_counts.counts_at_prefixes(counter.changes(text)).tolist() == wanted
+
+
 def test_counts_of_odd_rows(spark, definition, odd, empty):
     counted = token_counts.prefix_counts(spark, F.col("text"), definition)
     rows = odd.select("text", counted.alias("c")).collect()
